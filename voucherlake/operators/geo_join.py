@@ -109,3 +109,84 @@ def circle_cells(df: DataFrame, lat: str, lon: str, radius_km: Column, grid: Gri
             .withColumn("_lon_cell", F.explode(lon_cells))
             .withColumn(name, grid.cell_id(F.col("_lat_cell"), F.col("_lon_cell")))
             .drop("_lat_cell", "_lon_cell"))
+
+
+def _guaranteed_km(lat: Column, lon: Column, grid: Grid) -> Column:
+    """Distance from a point to the outside of its 3 x 3 block of cells, in km.
+
+    Any site within this distance lies inside the block. Leaving the block
+    means crossing a bounding parallel, which is at least the latitude
+    difference away, or one of the two bounding meridians, which is at
+    least the distance to that meridian's great circle,
+    ``asin(|sin(dlon)| cos(lat))``.
+    """
+    cd = grid.cell_deg
+    lat_idx = grid.lat_index(lat)
+    south = (lat_idx - 1) * cd - 90.0
+    north = (lat_idx + 2) * cd - 90.0
+    d_south = F.when(lat_idx - 1 <= 0, F.lit(float("inf"))).otherwise(F.radians(lat - south) * EARTH_RADIUS_KM)
+    d_north = F.when(lat_idx + 1 >= grid.n_lat - 1, F.lit(float("inf"))).otherwise(
+        F.radians(north - lat) * EARTH_RADIUS_KM)
+    lon_idx = F.floor((lon + 180.0) / cd)
+    west = lon - ((lon_idx - 1) * cd - 180.0)
+    east = ((lon_idx + 2) * cd - 180.0) - lon
+    span = F.least(F.least(west, east), F.lit(180.0))
+    cos_lat = F.cos(F.radians(lat))
+    d_meridian = F.when(F.lit(grid.n_lon <= 3), F.lit(float("inf"))).otherwise(
+        F.asin(F.abs(F.sin(F.radians(span))) * cos_lat) * EARTH_RADIUS_KM)
+    return F.least(d_south, d_north, d_meridian)
+
+
+def nearest_points(points: DataFrame, sites: DataFrame, key: str = "event_id", first_cell_deg: float = 0.5,
+                   checkpoint: bool = True) -> DataFrame:
+    """For each point, the nearest site by great-circle distance in kilometres.
+
+    ``points`` needs ``key``, ``lat`` and ``lon`` (finite numbers); ``sites``
+    needs ``store_id``, ``latitude`` and ``longitude``. Exact ties go to the
+    lower ``store_id``. Levels of doubling cell size are tried in turn: a
+    point looks at the sites of its 3 x 3 block, and is settled when the
+    best one is no farther than the block's guaranteed radius. Unsettled
+    points move to the next, coarser level; the last level has cells of 180
+    degrees, whose block is the whole sphere, so every point is settled. Each
+    level's unsettled points are checkpointed to keep the plan short.
+    Returns ``key``, ``store_id`` and ``distance_km``.
+    """
+    from voucherlake.functions.geo import haversine
+    st = sites.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+                      & ~F.isnan("latitude") & ~F.isnan("longitude")).select(
+        F.col("store_id").alias("_sid"), F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"))
+    pending = points.select(key, "lat", "lon").withColumns({
+        "_clat": canonical_latitude(F.col("lat")), "_clon": canonical_longitude(F.col("lat"), F.col("lon"))})
+    settled = []
+    cell = first_cell_deg
+    while True:
+        grid = Grid(min(cell, 180.0))
+        last = grid.cell_deg >= 180.0
+        sc = st.select("*", grid.lat_index(canonical_latitude(F.col("_slat"))).alias("_la"),
+                       grid.lon_index(canonical_longitude(F.col("_slat"), F.col("_slon"))).alias("_lo"))
+        la = grid.lat_index(F.col("_clat"))
+        lo = F.floor((F.col("_clon") + 180.0) / grid.cell_deg).cast("long")
+        block = F.array_distinct(F.flatten(F.transform(
+            F.array(la - 1, la, la + 1), lambda a: F.transform(
+                F.array(lo - 1, lo, lo + 1),
+                lambda b: F.struct(a.alias("la"), F.pmod(b, F.lit(grid.n_lon)).alias("lo"))))))
+        probe = pending.select("*", F.explode(block).alias("_c")).select(
+            "*", F.col("_c.la").alias("_pla"), F.col("_c.lo").alias("_plo")).drop("_c")
+        dist = haversine(F.col("lat"), F.col("lon"), F.col("_slat"), F.col("_slon"), 1.0)
+        joined = probe.join(sc, (probe._pla == sc._la) & (probe._plo == sc._lo), "inner")
+        best = joined.groupBy(key).agg(F.min(F.struct(dist.alias("d"), F.col("_sid").alias("s"))).alias("_b"))
+        rated = pending.join(best, key, "left").withColumn("_g", _guaranteed_km(F.col("_clat"), F.col("_clon"), grid))
+        ok = F.col("_b").isNotNull() & (F.lit(last) | (F.col("_b.d") <= F.col("_g")))
+        settled.append(rated.filter(ok).select(key, F.col("_b.s").alias("store_id"), F.col("_b.d").alias("distance_km")))
+        if last:
+            break
+        pending = rated.filter(~ok).drop("_b", "_g")
+        if checkpoint:
+            pending = pending.checkpoint()
+            if pending.isEmpty():
+                break
+        cell *= 2.0
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out

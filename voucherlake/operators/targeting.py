@@ -178,6 +178,25 @@ def category_lookup(slots: DataFrame, age_lo: int, age_hi: int, use_gender: bool
         F.min(_candidate(F.col("slot"), F.col("store_id"), F.col("store_name"))).alias("cat_hit"))
 
 
+def domain_counts(slots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Number of distinct known stores targeting each non-empty domain."""
+    usable = pairs.filter(F.col("domain").isNotNull() & (F.col("domain") != "")).select(
+        F.col("store_id").alias("_pair_store"), F.col("domain").alias("_dom"))
+    s = slots.select("slot", "store_id")
+    joined = usable.join(s, usable._pair_store == s.store_id, "inner")
+    return joined.groupBy(F.col("_dom").alias("dom_key")).agg(F.countDistinct("slot").alias("n_domain"))
+
+
+def category_counts(slots: DataFrame, age_lo: int, age_hi: int) -> DataFrame:
+    """Number of stores per (category, age) whose category and band accept it."""
+    first = F.greatest(F.col("min_age"), F.lit(age_lo))
+    last = F.least(F.col("max_age"), F.lit(age_hi))
+    banded = (slots.filter(F.col("min_age").isNotNull() & F.col("max_age").isNotNull() & (first <= last))
+              .select(F.col("target_category").alias("cat_key"),
+                      F.explode(F.sequence(first, last)).alias("age_key"), "slot"))
+    return banded.groupBy("cat_key", "age_key").agg(F.count(F.lit(1)).alias("n_category"))
+
+
 def location_matches(events: DataFrame, slots: DataFrame, divisor: float, grid: Grid,
                      use_gender: bool = False, bound: str | None = None,
                      keys: list[str] | None = None) -> DataFrame:

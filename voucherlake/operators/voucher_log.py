@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voucherlake.operators.keyed import table_exists
 
@@ -27,7 +28,7 @@ def append_vouchers(df: DataFrame, path: str, commit_no: int, keys: Sequence[str
     spark = df.sparkSession
     rows = df
     if table_exists(spark, path):
-        earlier = (spark.read.schema(df.schema.add(COMMIT_NO, "int")).parquet(path)
+        earlier = (spark.read.schema(_with_commit(df.schema)).parquet(path)
                    .filter(F.col(COMMIT_NO) < F.lit(int(commit_no))).select(*keys).distinct())
         rows = rows.join(earlier, list(keys), "left_anti")
     out = rows.withColumn(COMMIT_NO, F.lit(int(commit_no)).cast("int"))
@@ -35,8 +36,10 @@ def append_vouchers(df: DataFrame, path: str, commit_no: int, keys: Sequence[str
      .partitionBy(COMMIT_NO).parquet(path))
 
 
-def read_voucher_log(spark, path: str, schema) -> DataFrame:
+def _with_commit(schema: T.StructType) -> T.StructType:
+    return T.StructType([f for f in schema.fields if f.name != COMMIT_NO] + [T.StructField(COMMIT_NO, T.IntegerType())])
+
+
+def read_voucher_log(spark, path: str, schema: T.StructType) -> DataFrame:
     """All logged vouchers, with the commit that wrote each."""
-    from pyspark.sql import types as T
-    full = T.StructType(list(schema.fields) + [T.StructField(COMMIT_NO, T.IntegerType())])
-    return spark.read.schema(full).parquet(path)
+    return spark.read.schema(_with_commit(schema)).parquet(path)

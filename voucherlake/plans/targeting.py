@@ -110,3 +110,66 @@ def campaign_reach_by_rule(spark: SparkSession, root: str) -> DataFrame:
     vouchers = target(spark, root).vouchers
     return (vouchers.groupBy("store_id", "type_ad")
             .agg(F.count(F.lit(1)).alias("vouchers"), F.countDistinct("msisdn").alias("subscribers")))
+
+
+def match_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Every (event, campaign) pair whose true-km geofence and age band hold the event."""
+    events, subs, campaigns = read_inputs(spark, root, "dpi_events", "subscribers", "campaigns")
+    prepared = tg.prepare_events(events, subs).filter("eligible")
+    slots = tg.campaign_slots(campaigns)
+    grid = tg.grid_for_radii(tg.max_radius_km(slots, 1.0))
+    pairs = tg.location_matches(prepared, slots, 1.0, grid)
+    return pairs.select("event_id", "store_id", F.col("distance").alias("distance_km"))
+
+
+def event_match_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per eligible event, how many campaigns match it by location, domain and category.
+
+    Domain and category counts come from small per-key lookups; the location
+    count aggregates the grid join's matches per event right after the join.
+    """
+    events, subs, campaigns, pairs = targeting_inputs(spark, root)
+    prepared = tg.prepare_events(events, subs).filter("eligible")
+    slots = tg.campaign_slots(campaigns)
+    lo, hi = tg.subscriber_age_range(subs)
+    dom_n = tg.domain_counts(slots, pairs)
+    cat_n = tg.category_counts(slots, lo, hi)
+    grid = tg.grid_for_radii(tg.max_radius_km(slots, 100.0))
+    loc_n = (tg.location_matches(prepared, slots, 100.0, grid).groupBy("event_id")
+             .agg(F.count(F.lit(1)).alias("n_location")))
+    ev = prepared.select("event_id", "domain", "new_category", "age")
+    ev = ev.join(dom_n, ev.domain == dom_n.dom_key, "left")
+    ev = ev.join(cat_n, ev.new_category.eqNullSafe(cat_n.cat_key) & (ev.age == cat_n.age_key), "left")
+    ev = ev.join(loc_n, "event_id", "left")
+    return ev.select("event_id", F.coalesce("n_location", F.lit(0)).cast("long").alias("n_location"),
+                     F.coalesce("n_domain", F.lit(0)).cast("long").alias("n_domain"),
+                     F.coalesce("n_category", F.lit(0)).cast("long").alias("n_category"))
+
+
+def nearest_store(spark: SparkSession, root: str) -> DataFrame:
+    """For each event with numeric coordinates, the nearest campaign store in km."""
+    from voucherlake.operators.geo_join import nearest_points
+    events = read_input(spark, root, "dpi_events").dropDuplicates(["event_id"])
+    located = tg.parse_event_fields(events).filter(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
+    return nearest_points(located, read_input(spark, root, "campaigns"))
+
+
+def append_vouchers_idempotent(spark: SparkSession, root: str, runs: int = 3, retried: int = 1) -> DataFrame:
+    """Log vouchers in ``runs`` separate commits and retry one; the table afterwards.
+
+    Run ``k`` targets the events with ``event_id % runs == k`` and appends its
+    vouchers as commit ``k``. Re-running commit ``retried`` replaces that
+    commit's partition only, so every voucher stays logged exactly once.
+    """
+    events, subs, campaigns, pairs = targeting_inputs(spark, root)
+    slots = tg.campaign_slots(campaigns)
+    log_path = os.path.join(job_dir(spark, "voucher_log"), "vouchers")
+    age_range = tg.subscriber_age_range(subs)
+    schema = None
+    for k in list(range(runs)) + [retried]:
+        part = events.filter(F.pmod(F.col("event_id"), F.lit(runs)) == k)
+        vouchers = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range).vouchers
+        append_vouchers(vouchers, log_path, k)
+        schema = vouchers.schema
+    return read_voucher_log(spark, log_path, schema)

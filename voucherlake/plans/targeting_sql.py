@@ -86,3 +86,79 @@ FIRST_MATCH_VOUCHERS_TRUE_KM_SQL = _FIRST_MATCH.format(divisor="1.0", gender_rul
 FIRST_MATCH_VOUCHERS_BY_GENDER_SQL = _FIRST_MATCH.format(divisor="100.0", gender_rule=_GENDER_RULE,
                                                          slots=_ALL_SLOTS)
 FIRST_MATCH_VOUCHERS_SHADOWED_SQL = _FIRST_MATCH.format(divisor="100.0", gender_rule="", slots=_SHADOWED_SLOTS)
+
+# Vouchers and distinct subscribers per (store, rule) of a first-match run.
+REACH_BY_RULE_SQL = ("SELECT store_id, type_ad, count(*) AS vouchers, count(DISTINCT msisdn) AS subscribers FROM ("
+                     + FIRST_MATCH_VOUCHERS_SQL + ") v GROUP BY store_id, type_ad")
+
+# One outcome per distinct event, in the order the rules are checked.
+OUTCOME_COUNTS_SQL = r"""
+WITH """ + _PREPARED_EVENTS + r""",
+v AS (""" + FIRST_MATCH_VOUCHERS_SQL + r"""),
+o AS (
+  SELECT CASE WHEN NOT p.known THEN 'unknown_subscriber'
+              WHEN p.age IS NULL THEN 'no_age'
+              WHEN p.lat IS NULL OR p.lon IS NULL THEN 'rejected'
+              WHEN v.event_id IS NULL THEN 'no_match'
+              ELSE 'voucher_type_' || v.type_ad END AS outcome
+  FROM parsed p LEFT JOIN v ON p.event_id = v.event_id
+)
+SELECT outcome, count(*) AS events FROM o GROUP BY outcome
+"""
+
+# Share of distinct events earning a voucher per delivered category.
+GRANT_RATE_SQL = r"""
+WITH """ + _PREPARED_EVENTS + r""",
+v AS (""" + FIRST_MATCH_VOUCHERS_SQL + r""")
+SELECT p.new_category, count(*) AS events, count(v.event_id) AS granted, count(v.event_id) / count(*) AS grant_rate
+FROM parsed p LEFT JOIN v ON p.event_id = v.event_id GROUP BY p.new_category
+"""
+
+_HAVERSINE_KM = r"""(6371 * 2 * atan2(sqrt(pow(sin((radians(c.latitude) - radians(p.lat)) / 2), 2)
+            + cos(radians(p.lat)) * cos(radians(c.latitude)) * pow(sin((radians(c.longitude) - radians(p.lon)) / 2), 2)),
+          sqrt(1 - (pow(sin((radians(c.latitude) - radians(p.lat)) / 2), 2)
+            + cos(radians(p.lat)) * cos(radians(c.latitude)) * pow(sin((radians(c.longitude) - radians(p.lon)) / 2), 2)))))"""
+
+# Every (eligible event, store) pair inside a true-km geofence and age band.
+LOCATION_PAIRS_TRUE_KM_SQL = r"""
+WITH """ + _PREPARED_EVENTS + r"""
+SELECT p.event_id, c.store_id, """ + _HAVERSINE_KM + r""" AS distance_km
+FROM parsed p, campaigns c
+WHERE p.known AND p.age IS NOT NULL AND p.lat IS NOT NULL AND p.lon IS NOT NULL
+  AND NOT isnan(p.lat) AND NOT isnan(p.lon)
+  AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL AND c.target_radius IS NOT NULL
+  AND NOT isnan(c.target_radius)
+  AND """ + _HAVERSINE_KM + r""" <= c.target_radius
+  AND p.age BETWEEN c.min_age AND c.max_age
+"""
+
+# Nearest store to every event with numeric, non-NaN coordinates.
+NEAREST_STORE_SQL = r"""
+WITH """ + _PREPARED_EVENTS + r""",
+d AS (
+  SELECT p.event_id, c.store_id, """ + _HAVERSINE_KM + r""" AS distance_km
+  FROM parsed p, campaigns c
+  WHERE p.lat IS NOT NULL AND p.lon IS NOT NULL AND NOT isnan(p.lat) AND NOT isnan(p.lon)
+    AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL
+)
+SELECT event_id, arg_min(store_id, (distance_km, store_id)) AS store_id, min(distance_km) AS distance_km
+FROM d GROUP BY event_id
+"""
+
+# Counts of stores meeting each rule, per eligible event, ignoring store order.
+MATCH_COUNTS_SQL = r"""
+WITH """ + _PREPARED_EVENTS + r""",
+pair_dom AS (
+  SELECT DISTINCT d.store_id, d.domain FROM campaign_domains d JOIN campaigns c ON c.store_id = d.store_id
+  WHERE d.domain IS NOT NULL AND d.domain <> ''
+),
+e AS (SELECT * FROM parsed WHERE known AND age IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)
+SELECT p.event_id,
+  (SELECT count(*) FROM campaigns c WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL
+     AND c.target_radius IS NOT NULL AND NOT isnan(c.target_radius) AND NOT isnan(p.lat) AND NOT isnan(p.lon)
+     AND """ + _HAVERSINE_KM + r""" / 100.0 <= c.target_radius AND p.age BETWEEN c.min_age AND c.max_age) AS n_location,
+  (SELECT count(*) FROM pair_dom d WHERE d.domain = p.domain) AS n_domain,
+  (SELECT count(*) FROM campaigns c WHERE p.new_category IS NOT DISTINCT FROM c.target_category
+     AND p.age BETWEEN c.min_age AND c.max_age) AS n_category
+FROM e p
+"""

@@ -25,3 +25,19 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_inputs(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     """Read several input tables in the given order."""
     return [read_input(spark, root, n) for n in names]
+
+
+def stream_input(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """Read a Parquet file or folder as a stream with the given schema.
+
+    A file source watches folders, so a single file is read as its folder
+    filtered to that file name.
+    """
+    import os
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if path.endswith(".parquet") and not os.path.isdir(path):
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
