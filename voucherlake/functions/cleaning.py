@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Outer white space, Unicode-aware, as a text-to-number reader strips it.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# White space stripped around a number before it is read: the ASCII white
+# space and separator controls, NEL, NO-BREAK SPACE, OGHAM SPACE MARK, the
+# EN QUAD..HAIR SPACE range, LINE and PARAGRAPH SEPARATOR, NARROW NO-BREAK
+# SPACE, MEDIUM MATHEMATICAL SPACE and IDEOGRAPHIC SPACE.
+WHITE_SPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+# Not-a-number in any letter case, with an optional sign.
+_NAN = r"^[+-]?[nN][aA][nN]$"
 # A decimal number with optional sign, fraction and exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Not-a-number, in any letter case.
-_NAN = r"^(?i)[+-]?nan$"
 
 
 def blank_to_null(c: Column, dtype: T.DataType | None = None) -> Column:
@@ -35,8 +40,16 @@ def blank_to_null_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: blank_to_null(F.col(c), types[c]) for c in columns})
 
 
-def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+def trimmed(text: Column) -> Column:
+    """Text without outer white space (see ``WHITE_SPACE``)."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
+def number_from_trimmed(t: Column) -> Column:
+    """Read already-trimmed text as a double: a decimal with optional sign and
+    exponent, or ``nan`` in any case; anything else gives null."""
+    return (F.when(t.rlike(_NAN), F.lit(float("nan")))
+            .when(t.rlike(_DECIMAL), t.try_cast("double")))
 
 
 def parse_coordinate(text: Column) -> Column:
@@ -46,9 +59,14 @@ def parse_coordinate(text: Column) -> Column:
     is read as a number and ``nan`` in any case as NaN. Anything else,
     including null and empty text, gives null.
     """
-    t = _trimmed(text)
-    return (F.when(t.rlike(_NAN), F.lit(float("nan")))
-            .when(t.rlike(_DECIMAL), t.try_cast("double")))
+    return number_from_trimmed(trimmed(text))
+
+
+def reject_reason_from(lat_t: Column, lon_t: Column, lat: Column, lon: Column) -> Column:
+    """Reject reason from trimmed texts and their parsed values."""
+    missing = lat_t.isNull() | lon_t.isNull() | (lat_t == "") | (lon_t == "")
+    return (F.when(missing, F.lit("missing_coordinate"))
+            .when(lat.isNull() | lon.isNull(), F.lit("bad_coordinate")))
 
 
 def coordinate_reject_reason(lat_text: Column, lon_text: Column) -> Column:
@@ -57,11 +75,8 @@ def coordinate_reject_reason(lat_text: Column, lon_text: Column) -> Column:
     ``missing_coordinate`` when either side is null or empty after trimming,
     otherwise ``bad_coordinate`` when either side is not a number.
     """
-    lat_t, lon_t = _trimmed(lat_text), _trimmed(lon_text)
-    missing = lat_t.isNull() | lon_t.isNull() | (lat_t == "") | (lon_t == "")
-    bad = parse_coordinate(lat_text).isNull() | parse_coordinate(lon_text).isNull()
-    return (F.when(missing, F.lit("missing_coordinate"))
-            .when(bad, F.lit("bad_coordinate")))
+    lat_t, lon_t = trimmed(lat_text), trimmed(lon_text)
+    return reject_reason_from(lat_t, lon_t, number_from_trimmed(lat_t), number_from_trimmed(lon_t))
 
 
 def age_in_band(age: Column, lo: Column, hi: Column) -> Column:

@@ -64,11 +64,16 @@ def angular_radius_deg(radius_km: Column) -> Column:
 
 
 def grid_for_radii(max_radius_km: float | None) -> Grid:
-    """A grid whose cells are half the largest geofence radius on a side."""
+    """A grid whose cells are a quarter of the largest geofence radius on a side.
+
+    Smaller cells fit the circles more tightly (fewer candidate pairs) at the
+    cost of more cells per store; a quarter radius keeps a store under about
+    a hundred cells.
+    """
     if max_radius_km is None or not math.isfinite(max_radius_km) or max_radius_km <= 0:
         return Grid(1.0)
     deg = math.degrees(max_radius_km / EARTH_RADIUS_KM)
-    return Grid(min(max(deg / 2.0, _MIN_CELL_DEG), 90.0))
+    return Grid(min(max(deg / 4.0, _MIN_CELL_DEG), 90.0))
 
 
 def point_cell(df: DataFrame, lat: str, lon: str, grid: Grid, name: str = "cell_id") -> DataFrame:

@@ -25,13 +25,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voucherlake.functions.cleaning import (age_in_band, blank_to_null, coordinate_reject_reason,
-                                            gender_matches, parse_coordinate)
+from voucherlake.functions.cleaning import (age_in_band, blank_to_null, gender_matches, number_from_trimmed,
+                                            reject_reason_from, trimmed)
 from voucherlake.functions.geo import haversine, within_radius
 from voucherlake.operators.geo_join import Grid, circle_cells, grid_for_radii, point_cell
+from voucherlake.operators.skew import SALT, broadcast_small, hot_keys, replicate_hot, salt_rows
 
 # Rule priority inside one store, and the voucher type each rule logs.
 LOCATION, DOMAIN, CATEGORY = 0, 1, 2
@@ -45,11 +46,13 @@ SLOT_COLUMNS = ["slot", "store_id", "store_name", "latitude", "longitude", "targ
 # --------------------------------------------------------------------------- subscribers
 
 def first_subscriber_rows(subscribers: DataFrame) -> DataFrame:
-    """One row per exact msisdn: the earliest delivered, least (load_id, line_no)."""
-    cols = subscribers.columns
-    return (subscribers.groupBy("msisdn")
-            .agg(F.min_by(F.struct(*cols), F.struct("load_id", "line_no")).alias("_r"))
-            .select("_r.*"))
+    """One row per exact msisdn: the earliest delivered, least (load_id, line_no).
+
+    A row-number filter of 1 is planned as a group limit, so each map task
+    forwards one row per number before the shuffle.
+    """
+    w = Window.partitionBy("msisdn").orderBy("load_id", "line_no")
+    return subscribers.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def latest_subscriber_rows(subscribers: DataFrame) -> DataFrame:
@@ -115,12 +118,16 @@ def store_domain_sets(pairs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- events
 
 def parse_event_fields(events: DataFrame) -> DataFrame:
-    """Read the coordinate texts as doubles and record why unreadable ones fail."""
-    return events.withColumns({
-        "lat": parse_coordinate(F.col("latitude")),
-        "lon": parse_coordinate(F.col("longitude")),
-        "reject_reason": coordinate_reject_reason(F.col("latitude"), F.col("longitude")),
-    })
+    """Read the coordinate texts as doubles and record why unreadable ones fail.
+
+    Each text is trimmed and matched once; the value and the reason are
+    derived from those intermediate columns.
+    """
+    c = F.col
+    out = events.withColumns({"_lat_t": trimmed(c("latitude")), "_lon_t": trimmed(c("longitude"))})
+    out = out.withColumns({"lat": number_from_trimmed(c("_lat_t")), "lon": number_from_trimmed(c("_lon_t"))})
+    out = out.withColumn("reject_reason", reject_reason_from(c("_lat_t"), c("_lon_t"), c("lat"), c("lon")))
+    return out.drop("_lat_t", "_lon_t")
 
 
 def prepare_events(events: DataFrame, subscribers: DataFrame, key: str | list[str] = "event_id",
@@ -257,10 +264,29 @@ def max_radius_km(slots: DataFrame, divisor: float) -> float | None:
     return None if row is None or row["r"] is None else float(row["r"]) * float(divisor)
 
 
+def _slot_lookups(slots: DataFrame, pairs: DataFrame, age_lo: int, age_hi: int, use_gender: bool):
+    """Earliest slot per targeted domain and per (category, age[, gender])."""
+    usable = pairs.filter(F.col("domain").isNotNull() & (F.col("domain") != "")).select(
+        F.col("store_id").alias("_pair_store"), F.col("domain").alias("dom_key"))
+    s = slots.select("slot", "store_id")
+    doms = (usable.join(s, usable._pair_store == s.store_id, "inner")
+            .groupBy("dom_key").agg(F.min("slot").alias("dom_slot")))
+    first = F.greatest(F.col("min_age"), F.lit(age_lo))
+    last = F.least(F.col("max_age"), F.lit(age_hi))
+    cols = [F.col("target_category").alias("cat_key"), F.explode(F.sequence(first, last)).alias("age_key")]
+    keys = ["cat_key", "age_key"]
+    if use_gender:
+        cols.append(F.col("target_gender").alias("gender_key"))
+        keys.append("gender_key")
+    cats = (slots.filter(F.col("min_age").isNotNull() & F.col("max_age").isNotNull() & (first <= last))
+            .select(*cols, "slot").groupBy(*keys).agg(F.min("slot").alias("cat_slot")))
+    return doms, cats
+
+
 def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame, pairs: DataFrame,
                     divisor: float = 100.0, use_gender: bool = False, key: str | list[str] = "event_id",
                     keep_all: bool = False, age_range: tuple[int, int] | None = None,
-                    grid: Grid | None = None) -> Targeting:
+                    grid: Grid | None = None, hot: list | None = None, salts: int = 32) -> Targeting:
     """First-match targeting of ``events`` against campaign ``slots``.
 
     ``slots`` comes from ``campaign_slots`` (or ``shadowed_slots``); ``pairs``
@@ -268,59 +294,85 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     ``divisor`` scales haversine kilometres before the radius test (100 is
     the system's km/100 unit, 1 true kilometres). With ``use_gender`` the
     location and category rules also honour ``target_gender``.
+
+    Plan: events are joined to the first subscriber row per number, salted
+    on hot numbers (``hot``, found from a sample when not given) so that a
+    very busy line is spread over ``salts`` tasks. The domain and category
+    lookups add their candidate slots as columns; the grid join yields the
+    earliest location slot per event, aggregated right after the join. The
+    events are hash-partitioned once on (msisdn, salt); the subscriber join,
+    the location aggregate, its join back and the final de-duplication of
+    replayed copies all reuse that partitioning, so the wide event rows are
+    shuffled exactly once whether the subscriber side is broadcast or not.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    prepared = prepare_events(events, subscribers, keys, keep_all=keep_all)
     lo, hi = age_range if age_range is not None else subscriber_age_range(subscribers)
     grid = grid or grid_for_radii(max_radius_km(slots, divisor))
+    if hot is None:
+        hot = hot_keys(events, "msisdn")
 
-    doms = domain_lookup(slots, pairs)
-    cats = category_lookup(slots, lo, hi, use_gender)
-    elig = F.col("eligible")
+    subs = first_subscriber_rows(subscribers).select("msisdn", "age", "gender", F.lit(True).alias("known"))
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ev = salt_rows(events, "msisdn", hot, salts, keys).repartition(parts, "msisdn", SALT)
+    ev = ev.join(replicate_hot(subs, "msisdn", hot, salts), ["msisdn", SALT], "left" if keep_all else "inner")
+    ev = parse_event_fields(ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
+    elig = F.col("known") & F.col("age").isNotNull() & F.col("reject_reason").isNull()
 
-    ev = prepared.withColumn("_dom", F.when(elig, F.col("domain")))
+    doms, cats = _slot_lookups(slots, pairs, lo, hi, use_gender)
+    c = F.col
+    st = circle_cells(
+        slots.select(*[c(x).alias(f"s_{x}") for x in
+                       ["slot", "latitude", "longitude", "target_radius", "min_age", "max_age", "target_gender"]]),
+        "s_latitude", "s_longitude", c("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
+    names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
+    doms, cats, st, names = broadcast_small([doms, cats, st, names])
+    ev = ev.withColumn("_dom", F.when(elig, F.col("domain")))
     ev = ev.join(doms, ev._dom == doms.dom_key, "left").drop("dom_key", "_dom")
-    ev = ev.withColumn("_cat_age", F.when(elig, F.col("age")))
+    ev = ev.withColumn("_age", F.when(elig, F.col("age")))
+    cat_match = lambda t: ev.new_category.eqNullSafe(t.cat_key) & (ev._age == t.age_key)
     if use_gender:
-        any_gender = cats.filter(F.col("gender_key").isNull()).drop("gender_key")
-        ev = ev.join(any_gender, ev.new_category.eqNullSafe(any_gender.cat_key) & (ev._cat_age == any_gender.age_key),
-                     "left").drop("cat_key", "age_key")
-        by_gender = (cats.filter(F.col("gender_key").isNotNull())
-                     .withColumnRenamed("cat_hit", "cat_hit_g"))
-        ev = ev.join(by_gender, ev.new_category.eqNullSafe(by_gender.cat_key) & (ev._cat_age == by_gender.age_key)
-                     & (ev.gender == by_gender.gender_key), "left").drop("cat_key", "age_key", "gender_key")
-        ev = ev.withColumn("cat_hit", F.least("cat_hit", "cat_hit_g")).drop("cat_hit_g")
+        anyone = cats.filter(F.col("gender_key").isNull()).drop("gender_key")
+        ev = ev.join(anyone, cat_match(anyone), "left").drop("cat_key", "age_key")
+        targeted = cats.filter(F.col("gender_key").isNotNull()).withColumnRenamed("cat_slot", "_cat_g")
+        ev = ev.join(targeted, cat_match(targeted) & (ev.gender == targeted.gender_key), "left").drop(
+            "cat_key", "age_key", "gender_key")
+        ev = ev.withColumn("cat_slot", F.least("cat_slot", "_cat_g")).drop("_cat_g")
     else:
-        ev = ev.join(cats, ev.new_category.eqNullSafe(cats.cat_key) & (ev._cat_age == cats.age_key),
-                     "left").drop("cat_key", "age_key")
-    ev = ev.drop("_cat_age").withColumn("_bound", F.least(F.col("dom_hit.slot"), F.col("cat_hit.slot")))
-
-    loc = location_matches(ev.filter(elig), slots, divisor, grid, use_gender, "_bound", keys)
-    loc_best = loc.groupBy(*keys).agg(
-        F.min(_candidate(F.col("slot"), F.col("store_id"), F.col("store_name"))).alias("loc_hit"))
-    ev = ev.join(loc_best, keys, "left")
-
-    def ranked(hit: str, prio: int) -> Column:
-        return F.when(F.col(hit).isNotNull(), F.struct(
-            F.col(f"{hit}.slot").alias("slot"), F.lit(prio).alias("prio"),
-            F.col(f"{hit}.store_id").alias("store_id"), F.col(f"{hit}.store_name").alias("store_name")))
-
-    best = F.least(ranked("loc_hit", LOCATION), ranked("dom_hit", DOMAIN), ranked("cat_hit", CATEGORY))
-    type_ad = (F.when(best.prio == LOCATION, F.lit(TYPE_AD[LOCATION]))
-               .when(best.prio == DOMAIN, F.lit(TYPE_AD[DOMAIN]))
-               .when(best.prio == CATEGORY, F.lit(TYPE_AD[CATEGORY])))
-    outcome = (F.when(~F.col("known"), F.lit("unknown_subscriber"))
-               .when(F.col("age").isNull(), F.lit("no_age"))
-               .when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
-               .when(best.isNull(), F.lit("no_match"))
+        ev = ev.join(cats, cat_match(cats), "left").drop("cat_key", "age_key")
+    ev = ev.drop("_age").withColumn("_bound", F.least("dom_slot", "cat_slot"))
+
+    ekeys = ["msisdn", SALT, *keys]
+    probe = point_cell(ev.filter(elig).select(*ekeys, "lat", "lon", "age", "gender", "_bound"),
+                       "lat", "lon", grid, "_cell")
+    cond = ((c("_cell") == c("_scell")) & (c("_bound").isNull() | (c("s_slot") <= c("_bound")))
+            & age_in_band(c("age"), c("s_min_age"), c("s_max_age")))
+    if use_gender:
+        cond = cond & gender_matches(c("gender"), c("s_target_gender"))
+    dist = haversine(c("lat"), c("lon"), c("s_latitude"), c("s_longitude"), divisor)
+    cond = cond & within_radius(dist, c("s_target_radius"))
+    loc = probe.join(st, cond, "inner").groupBy(*ekeys).agg(F.min("s_slot").alias("loc_slot"))
+
+    scored = ev.drop("_bound").join(loc, ekeys, "left").distinct()
+
+    def ranked(slot: str, prio: int) -> Column:
+        return F.when(c(slot).isNotNull(), F.struct(c(slot).alias("slot"), F.lit(prio).alias("prio")))
+
+    best = F.least(ranked("loc_slot", LOCATION), ranked("dom_slot", DOMAIN), ranked("cat_slot", CATEGORY))
+    scored = scored.withColumn("_best", best).withColumn("_win_slot", c("_best.slot"))
+    scored = scored.join(names, "_win_slot", "left")
+    type_ad = (F.when(c("_best.prio") == LOCATION, F.lit(TYPE_AD[LOCATION]))
+               .when(c("_best.prio") == DOMAIN, F.lit(TYPE_AD[DOMAIN]))
+               .when(c("_best.prio") == CATEGORY, F.lit(TYPE_AD[CATEGORY])))
+    outcome = (F.when(~c("known"), F.lit("unknown_subscriber"))
+               .when(c("age").isNull(), F.lit("no_age"))
+               .when(c("reject_reason").isNotNull(), F.lit("rejected"))
+               .when(c("_best").isNull(), F.lit("no_match"))
                .otherwise(F.concat(F.lit("voucher_type_"), type_ad.cast("string"))))
-    scored = (ev.withColumn("_best", best)
-              .withColumns({"store_id": F.col("_best.store_id"), "store_name": F.col("_best.store_name"),
-                            "type_ad": F.when(F.col("_best").isNotNull(), type_ad), "outcome": outcome})
-              .drop("_best", "loc_hit", "dom_hit", "cat_hit", "_bound"))
+    scored = (scored.withColumns({"type_ad": F.when(c("_best").isNotNull(), type_ad), "outcome": outcome})
+              .drop("_best", "_win_slot", "loc_slot", "dom_slot", "cat_slot", SALT))
 
-    vouchers = voucher_rows(scored.filter(F.col("type_ad").isNotNull()), keys)
-    rejected = scored.filter(F.col("known") & F.col("age").isNotNull() & F.col("reject_reason").isNotNull())
+    vouchers = voucher_rows(scored.filter(c("type_ad").isNotNull()), keys)
+    rejected = scored.filter(c("known") & c("age").isNotNull() & c("reject_reason").isNotNull())
     return Targeting(events=scored, vouchers=vouchers, rejected=rejected)
 
 

@@ -33,14 +33,23 @@ def target(spark: SparkSession, root: str, divisor: float = 100.0, use_gender: b
 
 
 def _grant_and_log(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
-    """Target, log the vouchers as one commit and quarantine rejected events."""
-    result = target(spark, root, **options)
+    """Target, log the vouchers as one commit and quarantine rejected events.
+
+    The per-event outcomes are written once, partitioned by outcome; the
+    voucher commit and the quarantine table are both read from that table,
+    so the targeting plan runs a single time.
+    """
+    result = target(spark, root, keep_all=False, **options)
     out = job_dir(spark, name)
-    log_path = os.path.join(out, "voucher_log")
-    result.rejected.select("event_id", "latitude", "longitude", "reject_reason").write.mode(
+    outcomes = os.path.join(out, "outcomes")
+    result.events.write.mode("overwrite").partitionBy("outcome").parquet(outcomes)
+    scored = spark.read.schema(result.events.schema).parquet(outcomes)
+    scored.filter(F.col("outcome") == "rejected").select("event_id", "latitude", "longitude", "reject_reason").write.mode(
         "overwrite").parquet(os.path.join(out, "quarantine"))
-    append_vouchers(result.vouchers, log_path, 0)
-    return read_voucher_log(spark, log_path, result.vouchers.schema).select(*VOUCHER_COLUMNS)
+    vouchers = tg.voucher_rows(scored.filter(F.col("type_ad").isNotNull()))
+    log_path = os.path.join(out, "voucher_log")
+    append_vouchers(vouchers, log_path, 0)
+    return read_voucher_log(spark, log_path, vouchers.schema).select(*VOUCHER_COLUMNS)
 
 
 def grant_vouchers(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,10 @@ JOB_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Let a join reuse a partitioning on a subset of its keys (the targeting
+    # job partitions events by number and salt, then joins on those plus the
+    # event key) instead of shuffling the wide rows again.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
