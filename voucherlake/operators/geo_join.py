@@ -143,7 +143,7 @@ def _guaranteed_km(lat: Column, lon: Column, grid: Grid) -> Column:
 
 
 def nearest_points(points: DataFrame, sites: DataFrame, key: str = "event_id", first_cell_deg: float = 0.5,
-                   checkpoint: bool = True) -> DataFrame:
+                   checkpoint: bool = True, direct_pairs: int = 2_000_000) -> DataFrame:
     """For each point, the nearest site by great-circle distance in kilometres.
 
     ``points`` needs ``key``, ``lat`` and ``lon`` (finite numbers); ``sites``
@@ -153,13 +153,16 @@ def nearest_points(points: DataFrame, sites: DataFrame, key: str = "event_id", f
     best one is no farther than the block's guaranteed radius. Unsettled
     points move to the next, coarser level; the last level has cells of 180
     degrees, whose block is the whole sphere, so every point is settled. Each
-    level's unsettled points are checkpointed to keep the plan short.
+    level's unsettled points are checkpointed to keep the plan short; once
+    the unsettled points times the sites is at most ``direct_pairs``, they go
+    straight to the last level.
     Returns ``key``, ``store_id`` and ``distance_km``.
     """
     from voucherlake.functions.geo import haversine
     st = sites.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
                       & ~F.isnan("latitude") & ~F.isnan("longitude")).select(
         F.col("store_id").alias("_sid"), F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"))
+    n_sites = st.count()
     pending = points.select(key, "lat", "lon").withColumns({
         "_clat": canonical_latitude(F.col("lat")), "_clon": canonical_longitude(F.col("lat"), F.col("lon"))})
     settled = []
@@ -186,11 +189,14 @@ def nearest_points(points: DataFrame, sites: DataFrame, key: str = "event_id", f
         if last:
             break
         pending = rated.filter(~ok).drop("_b", "_g")
+        cell *= 2.0
         if checkpoint:
             pending = pending.checkpoint()
-            if pending.isEmpty():
+            left = pending.count()
+            if left == 0:
                 break
-        cell *= 2.0
+            if left * n_sites <= direct_pairs:
+                cell = 180.0
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

@@ -33,6 +33,7 @@ from voucherlake.functions.cleaning import (age_in_band, blank_to_null, gender_m
 from voucherlake.functions.geo import haversine, within_radius
 from voucherlake.operators.geo_join import Grid, circle_cells, grid_for_radii, point_cell
 from voucherlake.operators.skew import SALT, broadcast_small, hot_keys, replicate_hot, salt_rows
+from voucherlake.session import checkpoint_root
 
 # Rule priority inside one store, and the voucher type each rule logs.
 LOCATION, DOMAIN, CATEGORY = 0, 1, 2
@@ -131,20 +132,24 @@ def parse_event_fields(events: DataFrame) -> DataFrame:
 
 
 def prepare_events(events: DataFrame, subscribers: DataFrame, key: str | list[str] = "event_id",
-                   keep_all: bool = False) -> DataFrame:
+                   keep_all: bool = False, hot: list | None = None, salts: int = 32) -> DataFrame:
     """Distinct events with subscriber, age and parsed coordinates.
 
-    Events are joined to the first subscriber row per msisdn, then replays are
-    removed on ``key``; doing the join first leaves the rows hash-partitioned
-    by the event key, which every later per-event step reuses without another
-    shuffle. ``eligible`` marks events that a rule may consider: a known
+    Events are hash-partitioned once on (msisdn, salt), hot numbers salted,
+    joined to the first subscriber row per number and de-duplicated on all
+    their columns (replayed copies are identical), all within that one
+    partitioning. ``eligible`` marks events a rule may consider: a known
     subscriber with an age and readable coordinates.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    subs = first_subscriber_rows(subscribers)
-    enriched = enrich_subscriber(events, subs, "left" if keep_all else "inner")
-    distinct = enriched.dropDuplicates(keys)
-    parsed = parse_event_fields(distinct)
+    if hot is None:
+        hot = hot_keys(events, "msisdn")
+    subs = first_subscriber_rows(subscribers).select("msisdn", "age", "gender", F.lit(True).alias("known"))
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ev = salt_rows(events, "msisdn", hot, salts, keys).repartition(parts, "msisdn", SALT)
+    ev = ev.join(replicate_hot(subs, "msisdn", hot, salts), ["msisdn", SALT], "left" if keep_all else "inner")
+    ev = ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))).distinct()
+    parsed = parse_event_fields(ev)
     return parsed.withColumn("eligible", F.col("known") & F.col("age").isNotNull()
                              & F.col("reject_reason").isNull())
 
@@ -340,6 +345,12 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     else:
         ev = ev.join(cats, cat_match(cats), "left").drop("cat_key", "age_key")
     ev = ev.drop("_age").withColumn("_bound", F.least("dom_slot", "cat_slot"))
+    # Both the location probe and the final rows read these prepared events.
+    # A reliable checkpoint (in the shared checkpoint folder) computes them
+    # once, keeps their partitioning and cuts the lineage, so a lost
+    # executor does not recompute the joins.
+    checkpoint_root(ev.sparkSession)
+    ev = ev.checkpoint(eager=True)
 
     ekeys = ["msisdn", SALT, *keys]
     probe = point_cell(ev.filter(elig).select(*ekeys, "lat", "lon", "age", "gender", "_bound"),

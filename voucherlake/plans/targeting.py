@@ -175,10 +175,12 @@ def append_vouchers_idempotent(spark: SparkSession, root: str, runs: int = 3, re
     slots = tg.campaign_slots(campaigns)
     log_path = os.path.join(job_dir(spark, "voucher_log"), "vouchers")
     age_range = tg.subscriber_age_range(subs)
+    grid = tg.grid_for_radii(tg.max_radius_km(slots, 100.0))
+    hot = tg.hot_keys(events, "msisdn")
     schema = None
     for k in list(range(runs)) + [retried]:
         part = events.filter(F.pmod(F.col("event_id"), F.lit(runs)) == k)
-        vouchers = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range).vouchers
+        vouchers = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range, grid=grid, hot=hot).vouchers
         append_vouchers(vouchers, log_path, k)
         schema = vouchers.schema
     return read_voucher_log(spark, log_path, schema)
