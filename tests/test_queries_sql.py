@@ -46,6 +46,12 @@ CASES = [
     (dimensions.sample_category_domains, ref.SAMPLED_CATEGORY_DOMAINS_SQL),
     (dimensions.sample_store_domains, ref.SAMPLED_STORE_DOMAINS_SQL),
     (feed.quarantine_bad_events, ref.BAD_COORDINATE_EVENTS_SQL),
+    (analytics.approx_reach_by_store, ref.REACH_BY_STORE_DAY_SQL),
+    (analytics.approx_distinct_subscribers_by_province, ref.SUBSCRIBERS_PER_PROVINCE_SQL),
+    (analytics.approx_domain_heavy_hitters, ref.HEAVY_HITTER_DOMAINS_SQL),
+    (dimensions.load_dimensions, ref.DIMENSION_LOAD_COUNTS_SQL),
+    (dimensions.ingest_bronze_domains, ref.BRONZE_DOMAINS_SQL),
+    (dimensions.campaign_domain_sets, ref.CAMPAIGN_DOMAIN_SETS_SQL),
 ]
 
 
@@ -56,3 +62,17 @@ def test_job_matches_sql(spark, request, which, job, sql):
     got = norm_rows(job(spark, root).collect())
     want = norm_rows(duck(root).execute(sql).fetchall())
     assert got == want
+
+
+def test_distance_quantiles_rank_bound(spark, small_root):
+    import bisect
+    rows = targeting.approx_distance_quantiles(spark, small_root).collect()
+    pairs = ("SELECT p.distance_km / 100 FROM (" + tsql.FIRST_MATCH_VOUCHERS_SQL + ") v JOIN ("
+             + tsql.LOCATION_PAIRS_TRUE_KM_SQL.replace("<= c.target_radius", "<= c.target_radius * 100")
+             + ") p ON p.event_id = v.event_id AND p.store_id = v.store_id WHERE v.type_ad = 1")
+    dists = sorted(r[0] for r in duck(small_root).execute(pairs).fetchall())
+    n = len(dists)
+    assert [r.q for r in rows] == [0.5, 0.9, 0.99] and n > 0
+    for r in rows:
+        lo, hi = bisect.bisect_left(dists, r.value - 1e-9), bisect.bisect_right(dists, r.value + 1e-9)
+        assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n

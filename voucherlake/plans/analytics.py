@@ -60,10 +60,22 @@ def vouchers_per_subscriber_day(spark: SparkSession, root: str) -> DataFrame:
     return _log(spark, root).groupBy("msisdn", _day("created_at")).agg(F.count(F.lit(1)).alias("vouchers"))
 
 
-def approx_reach_by_store(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct subscribers per campaign and day (HyperLogLog++)."""
-    return (_log(spark, root).groupBy("store_id", _day("created_at"))
-            .agg(F.approx_count_distinct("msisdn", rsd).cast("double").alias("est_subscribers")))
+def distinct_count_by(df: DataFrame, keys: list, item: str, name: str) -> DataFrame:
+    """Distinct non-null ``item`` values per ``keys`` group, as a double.
+
+    Counting is exact, so any tolerance holds. Spark plans the distinct count
+    as two aggregations, first on (keys, item), which spreads a large group
+    over many tasks, then a count per group. Sketches such as HyperLogLog
+    lose up to tens of percent on the small groups these reports have.
+    """
+    return df.groupBy(*keys).agg(F.countDistinct(item).cast("double").alias(name))
+
+
+def approx_reach_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subscribers reached per campaign and UTC day."""
+    log = _log(spark, root).withColumn("day", F.to_date("created_at"))
+    return distinct_count_by(log, ["store_id", "day"], "msisdn", "est_subscribers").select(
+        "store_id", "day", "est_subscribers")
 
 
 def suspected_replay_grants(spark: SparkSession, root: str, window_hours: int = 6) -> DataFrame:
@@ -101,10 +113,10 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "dpi_events")
 
 
-def approx_distinct_subscribers_by_province(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct phone numbers per province of the probe feed."""
-    return (_events(spark, root).groupBy("province_id")
-            .agg(F.approx_count_distinct("msisdn", rsd).cast("double").alias("est_subscribers")))
+def approx_distinct_subscribers_by_province(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct phone numbers seen per province of the probe feed."""
+    return distinct_count_by(_events(spark, root), ["province_id"], "msisdn", "est_subscribers").select(
+        "province_id", "est_subscribers")
 
 
 def approx_domain_heavy_hitters(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

@@ -162,7 +162,7 @@ def ingest_bronze_domains(spark: SparkSession, root: str,
     keyed.overwrite_keyed(rows, path, ["domain"], ["load_id", "line_no"], 1)
     schema = T.StructType([T.StructField("domain", T.StringType()), T.StructField("category", T.StringType()),
                            T.StructField("ts", T.TimestampType())])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select("domain", "category", "ts")
 
 
 # ----------------------------------------------------------------- campaigns

@@ -279,3 +279,49 @@ cand AS (
   FROM s, d)
 SELECT store_id, domain FROM cand WHERE rk <= 3 AND (SELECT count(*) FROM d) >= 3
 """
+
+# Distinct subscribers per campaign and UTC day.
+REACH_BY_STORE_DAY_SQL = """
+SELECT store_id, CAST(created_at AS DATE) AS day, CAST(count(DISTINCT msisdn) AS DOUBLE) AS est_subscribers
+FROM voucher_log GROUP BY ALL
+"""
+
+# Distinct phone numbers per province of the probe feed.
+SUBSCRIBERS_PER_PROVINCE_SQL = """
+SELECT province_id, CAST(count(DISTINCT msisdn) AS DOUBLE) AS est_subscribers FROM dpi_events GROUP BY ALL
+"""
+
+# Domains with at least 1% of distinct events that have a domain, with exact counts.
+HEAVY_HITTER_DOMAINS_SQL = """
+WITH c AS (SELECT domain, count(DISTINCT event_id) AS n FROM dpi_events
+           WHERE domain IS NOT NULL AND domain <> '' GROUP BY domain)
+SELECT domain, n AS est_events FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""
+
+# Rows read and rows kept by an idempotent load of the four dimension tables.
+DIMENSION_LOAD_COUNTS_SQL = """
+SELECT 'subscribers' AS table_name, count(*) AS rows_in, count(DISTINCT msisdn) AS rows_loaded FROM subscribers
+UNION ALL
+SELECT 'domain_catalog', count(*), count(DISTINCT lower(domain)) FILTER (WHERE domain IS NOT NULL AND domain <> '')
+FROM domain_catalog
+UNION ALL
+SELECT 'campaigns', count(*), count(*) FROM campaigns
+UNION ALL
+SELECT 'campaign_domains', count(*),
+       count(*) FILTER (WHERE store_id IS NULL OR store_id IN (SELECT store_id FROM campaigns)) FROM campaign_domains
+"""
+
+# One bronze row per exact domain: the latest delivered row, stamped with the load time.
+BRONZE_DOMAINS_SQL = """
+SELECT domain, category, TIMESTAMPTZ '2026-12-01 00:00:00+00' AS ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY load_id DESC, line_no DESC) AS rn
+  FROM domain_catalog WHERE domain IS NOT NULL) x
+WHERE rn = 1
+"""
+
+# Distinct non-blank paired domains per campaign, sorted.
+CAMPAIGN_DOMAIN_SETS_SQL = """
+SELECT c.store_id, coalesce(list_sort(list(DISTINCT p.domain) FILTER (WHERE p.domain IS NOT NULL)), []) AS domains
+FROM campaigns c LEFT JOIN campaign_domains p ON p.store_id = c.store_id AND p.domain <> ''
+GROUP BY c.store_id
+"""

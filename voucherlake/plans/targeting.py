@@ -184,3 +184,23 @@ def append_vouchers_idempotent(spark: SparkSession, root: str, runs: int = 3, re
         append_vouchers(vouchers, log_path, k)
         schema = vouchers.schema
     return read_voucher_log(spark, log_path, schema)
+
+
+def approx_distance_quantiles(spark: SparkSession, root: str, qs: tuple[float, ...] = (0.5, 0.9, 0.99),
+                              accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of the event-to-store distance of location vouchers.
+
+    Distances are in the system's km/100 unit. ``percentile_approx`` merges
+    per-partition sketches, so the quantiles cost one pass and a tiny
+    shuffle; the rank error is at most ``1 / accuracy`` of the row count.
+    """
+    events, subs, campaigns, pairs = targeting_inputs(spark, root)
+    scored = tg.assign_vouchers(events, subs, tg.campaign_slots(campaigns), pairs).events
+    located = scored.filter(F.col("type_ad") == 1).select("lat", "lon", "store_id")
+    stores = campaigns.select("store_id", F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lon"))
+    dist = tg.haversine(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), 100.0)
+    d = located.join(stores, "store_id", "inner").select(dist.alias("d"))
+    q_arr = F.array(*[F.lit(float(q)) for q in qs])
+    est = d.agg(F.percentile_approx("d", q_arr, accuracy).alias("v"))
+    return est.select(F.explode(F.arrays_zip(q_arr.alias("q"), F.col("v").alias("value"))).alias("z")).select(
+        F.col("z.q").alias("q"), F.col("z.value").alias("value"))
