@@ -155,7 +155,7 @@ def late_event_report(spark: SparkSession, root: str, late_after_s: int = 3600)
     event time lies behind the latest event time seen before it.
     """
     ev = (_events(spark, root).filter(F.col("event_time").isNotNull())
-          .select("event_id", "event_time").dropDuplicates(["event_id"]))
+          .select("event_id", "event_time").distinct())
     ev = ev.withColumn("_t", F.unix_micros("event_time"))
     seen = prior_running_max(ev, "event_id", "_t", name="_prior")
     lateness = F.greatest(F.col("_prior") - F.col("_t"), F.lit(0))

@@ -122,7 +122,7 @@ def current_subscribers(spark: SparkSession, root: str) -> DataFrame:
 def subscriber_changes(spark: SparkSession, root: str) -> DataFrame:
     """Each delivery row whose (age, gender) differs from the number's previous row."""
     from pyspark.sql import Window
-    subs = read_input(spark, root, "subscribers").dropDuplicates(["line_no"])
+    subs = read_input(spark, root, "subscribers").distinct()
     w = Window.partitionBy("msisdn").orderBy("load_id", "line_no")
     prev = subs.withColumns({"old_age": F.lag("age").over(w), "old_gender": F.lag("gender").over(w),
                              "_has_prev": F.lag("line_no").over(w).isNotNull()})

@@ -30,8 +30,12 @@ def publish_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_message_rows(messages: DataFrame) -> DataFrame:
-    """Distinct messages by position, decoded into the seven probe fields and a status."""
-    distinct = messages.dropDuplicates(["topic_partition", "msg_offset"])
+    """Distinct messages by position, decoded into the seven probe fields and a status.
+
+    Repeated messages are exact copies, so a hash distinct over all columns
+    removes them.
+    """
+    distinct = messages.distinct()
     return distinct.select("topic_partition", "msg_offset", "received_at",
                            decode_events(F.col("payload")).alias("_m")).select(
         "topic_partition", "msg_offset", "received_at", "_m.status", *[f"_m.{f}" for f in EVENT_FIELDS])
@@ -49,7 +53,7 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def bad_coordinate_events(events: DataFrame) -> DataFrame:
     """Distinct events whose latitude or longitude cannot be read, with a reason."""
-    distinct = events.dropDuplicates(["event_id"])
+    distinct = events.select("event_id", "latitude", "longitude").distinct()
     reason = coordinate_reject_reason(F.col("latitude"), F.col("longitude"))
     return distinct.select("event_id", "latitude", "longitude", reason.alias("reason")).filter(
         F.col("reason").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from voucherlake.operators import targeting as tg
 from voucherlake.operators.voucher_log import append_vouchers, read_voucher_log
 from voucherlake.schemas import VOUCHER_COLUMNS
-from voucherlake.session import job_dir
+from voucherlake.session import checkpoint_root, job_dir
 from voucherlake.sources.tables import read_input, read_inputs
 
 
@@ -90,8 +90,8 @@ def enrich_subscriber(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events of known numbers with the first-delivered age and gender."""
     events, subs = read_inputs(spark, root, "dpi_events", "subscribers")
     first = tg.first_subscriber_rows(subs)
-    joined = tg.enrich_subscriber(events.select("event_id", "msisdn"), first)
-    return joined.dropDuplicates(["event_id"]).select("event_id", "msisdn", "age", "gender")
+    joined = tg.enrich_subscriber(events.select("event_id", "msisdn").distinct(), first)
+    return joined.select("event_id", "msisdn", "age", "gender")
 
 
 def age_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +138,8 @@ def event_match_counts(spark: SparkSession, root: str) -> DataFrame:
     count aggregates the grid join's matches per event right after the join.
     """
     events, subs, campaigns, pairs = targeting_inputs(spark, root)
-    prepared = tg.prepare_events(events, subs).filter("eligible")
+    checkpoint_root(spark)
+    prepared = tg.prepare_events(events, subs).filter("eligible").checkpoint(eager=True)
     slots = tg.campaign_slots(campaigns)
     lo, hi = tg.subscriber_age_range(subs)
     dom_n = tg.domain_counts(slots, pairs)
@@ -158,7 +159,7 @@ def event_match_counts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_store(spark: SparkSession, root: str) -> DataFrame:
     """For each event with numeric coordinates, the nearest campaign store in km."""
     from voucherlake.operators.geo_join import nearest_points
-    events = read_input(spark, root, "dpi_events").dropDuplicates(["event_id"])
+    events = read_input(spark, root, "dpi_events").select("event_id", "latitude", "longitude").distinct()
     located = tg.parse_event_fields(events).filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
     return nearest_points(located, read_input(spark, root, "campaigns"))
