@@ -52,6 +52,7 @@ CASES = [
     (dimensions.load_dimensions, ref.DIMENSION_LOAD_COUNTS_SQL),
     (dimensions.ingest_bronze_domains, ref.BRONZE_DOMAINS_SQL),
     (dimensions.campaign_domain_sets, ref.CAMPAIGN_DOMAIN_SETS_SQL),
+    (feed.category_guess_accuracy, ref.CATEGORY_GUESS_ACCURACY_SQL),
 ]
 
 

@@ -65,3 +65,27 @@ def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(job_dir(spark, "quarantine"), "bad_events")
     bad.write.mode("overwrite").parquet(path)
     return spark.read.schema(bad.schema).parquet(path)
+
+
+def category_guess_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often the probe's category guess agrees with the catalogue.
+
+    Distinct events with a non-empty domain are matched to the loaded
+    catalogue by lower-cased domain (first row per key wins, as in the
+    catalogue load). Per catalogue category: the events, how many carry that
+    exact category as their guess, and the share. Domains missing from the
+    catalogue form the null category. The catalogue side has a fixed size
+    and is broadcast only after its row count is checked.
+    """
+    from voucherlake.operators.dimensions import loadable_domains
+    from voucherlake.operators.skew import broadcast_small
+    events = (read_input(spark, root, "dpi_events").filter(F.col("domain").isNotNull() & (F.col("domain") != ""))
+              .select("event_id", "domain", "new_category").distinct())
+    catalog = loadable_domains(read_input(spark, root, "domain_catalog")).select(
+        "domain_key", F.col("category").alias("catalog_category"))
+    (catalog,) = broadcast_small([catalog])
+    joined = events.join(catalog, F.lower(events.domain) == catalog.domain_key, "left")
+    agree = F.col("catalog_category").isNotNull() & (F.col("new_category") == F.col("catalog_category"))
+    return (joined.groupBy("catalog_category")
+            .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(agree, 1)).alias("agreeing"))
+            .withColumn("agree_rate", F.col("agreeing") / F.col("events")))

@@ -325,3 +325,14 @@ SELECT c.store_id, coalesce(list_sort(list(DISTINCT p.domain) FILTER (WHERE p.do
 FROM campaigns c LEFT JOIN campaign_domains p ON p.store_id = c.store_id AND p.domain <> ''
 GROUP BY c.store_id
 """
+
+# Agreement of the probe's category guess with the catalogue, per catalogue category.
+CATEGORY_GUESS_ACCURACY_SQL = """
+WITH e AS (SELECT DISTINCT event_id, domain, new_category FROM dpi_events WHERE domain IS NOT NULL AND domain <> ''),
+k AS (""" + FIRST_CATALOG_ROWS_SQL + """)
+SELECT k.category AS catalog_category, count(*) AS events,
+       count(*) FILTER (WHERE k.category IS NOT NULL AND e.new_category = k.category) AS agreeing,
+       count(*) FILTER (WHERE k.category IS NOT NULL AND e.new_category = k.category) / count(*) AS agree_rate
+FROM e LEFT JOIN k ON lower(e.domain) = k.domain_key
+GROUP BY k.category
+"""
