@@ -201,3 +201,26 @@ def nearest_points(points: DataFrame, sites: DataFrame, key: str = "event_id", f
     for part in settled[1:]:
         out = out.unionByName(part)
     return out
+
+
+def cell_fully_inside(store_cells: DataFrame, lat: str, lon: str, radius_km: Column, grid: Grid,
+                      cell: str, divisor: float = 1.0) -> Column:
+    """Whether the whole grid ``cell`` lies inside the circle (a conservative test).
+
+    On a sphere the farthest point of a small lat/lon cell from a centre is
+    one of its corners, so the cell is inside when every corner is within
+    the radius, less a millimetre of slack for rounding. Distances use the
+    same haversine form (and ``divisor``) as the geofence test.
+    """
+    from voucherlake.functions.geo import haversine
+    cd = grid.cell_deg
+    lat_idx = F.floor(F.col(cell) / F.lit(grid.n_lon))
+    lon_idx = F.pmod(F.col(cell), F.lit(grid.n_lon))
+    lat_lo = lat_idx * cd - 90.0
+    lat_hi = F.least(lat_lo + cd, F.lit(90.0))
+    lon_lo = lon_idx * cd - 180.0
+    lon_hi = lon_lo + cd
+    slack = 1e-6 / divisor
+    corners = [haversine(F.col(lat), F.col(lon), a, b, divisor)
+               for a in (lat_lo, lat_hi) for b in (lon_lo, lon_hi)]
+    return F.greatest(*corners) <= radius_km / F.lit(float(divisor)) - F.lit(slack)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from voucherlake.functions.cleaning import (age_in_band, blank_to_null, gender_matches, number_from_trimmed,
                                             reject_reason_from, trimmed)
 from voucherlake.functions.geo import haversine, within_radius
-from voucherlake.operators.geo_join import Grid, circle_cells, grid_for_radii, point_cell
+from voucherlake.operators.geo_join import Grid, cell_fully_inside, circle_cells, grid_for_radii, point_cell
 from voucherlake.operators.skew import SALT, broadcast_small, hot_keys, replicate_hot, salt_rows
 from voucherlake.session import checkpoint_root
 
@@ -288,6 +288,29 @@ def _slot_lookups(slots: DataFrame, pairs: DataFrame, age_lo: int, age_hi: int,
     return doms, cats
 
 
+def _covering_lookup(store_cells: DataFrame, grid: Grid, divisor: float, age_lo: int, age_hi: int,
+                     use_gender: bool) -> DataFrame:
+    """Earliest slot per (cell, age) whose geofence contains the whole cell.
+
+    Every event of that cell and age meets that store's location test, so
+    its location hit is at most that slot and the grid join only has to look
+    at earlier slots. This bounds the candidates of events that have no
+    domain or category hit. With gender targeting only stores open to every
+    gender count, which keeps the bound valid.
+    """
+    c = F.col
+    inside = cell_fully_inside(store_cells, "s_latitude", "s_longitude",
+                               c("s_target_radius") * F.lit(float(divisor)), grid, "_scell", divisor)
+    full = store_cells.filter(inside & c("s_min_age").isNotNull() & c("s_max_age").isNotNull())
+    if use_gender:
+        full = full.filter(c("s_target_gender").isNull())
+    first = F.greatest(c("s_min_age"), F.lit(age_lo))
+    last = F.least(c("s_max_age"), F.lit(age_hi))
+    banded = full.filter(first <= last).select(c("_scell").alias("cover_cell"),
+                                               F.explode(F.sequence(first, last)).alias("cover_age"), "s_slot")
+    return banded.groupBy("cover_cell", "cover_age").agg(F.min("s_slot").alias("_cover"))
+
+
 def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame, pairs: DataFrame,
                     divisor: float = 100.0, use_gender: bool = False, key: str | list[str] = "event_id",
                     keep_all: bool = False, age_range: tuple[int, int] | None = None,
@@ -330,7 +353,8 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
                        ["slot", "latitude", "longitude", "target_radius", "min_age", "max_age", "target_gender"]]),
         "s_latitude", "s_longitude", c("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
     names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
-    doms, cats, st, names = broadcast_small([doms, cats, st, names])
+    covers = _covering_lookup(st, grid, divisor, lo, hi, use_gender)
+    doms, cats, st, names, covers = broadcast_small([doms, cats, st, names, covers])
     ev = ev.withColumn("_dom", F.when(elig, F.col("domain")))
     ev = ev.join(doms, ev._dom == doms.dom_key, "left").drop("dom_key", "_dom")
     ev = ev.withColumn("_age", F.when(elig, F.col("age")))
@@ -355,13 +379,19 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     ekeys = ["msisdn", SALT, *keys]
     probe = point_cell(ev.filter(elig).select(*ekeys, "lat", "lon", "age", "gender", "_bound"),
                        "lat", "lon", grid, "_cell")
+    probe = probe.join(covers, (probe._cell == covers.cover_cell) & (probe.age == covers.cover_age), "left").drop(
+        "cover_cell", "cover_age")
     cond = ((c("_cell") == c("_scell")) & (c("_bound").isNull() | (c("s_slot") <= c("_bound")))
+            & (c("_cover").isNull() | (c("s_slot") < c("_cover")))
             & age_in_band(c("age"), c("s_min_age"), c("s_max_age")))
     if use_gender:
         cond = cond & gender_matches(c("gender"), c("s_target_gender"))
     dist = haversine(c("lat"), c("lon"), c("s_latitude"), c("s_longitude"), divisor)
     cond = cond & within_radius(dist, c("s_target_radius"))
-    loc = probe.join(st, cond, "inner").groupBy(*ekeys).agg(F.min("s_slot").alias("loc_slot"))
+    found = probe.join(st, cond, "inner").groupBy(*ekeys).agg(F.min("s_slot").alias("_found"))
+    covered = probe.filter(c("_cover").isNotNull() & (c("_bound").isNull() | (c("_cover") <= c("_bound"))))
+    loc = (covered.select(*ekeys, c("_cover").alias("_found")).unionByName(found)
+           .groupBy(*ekeys).agg(F.min("_found").alias("loc_slot")))
 
     scored = ev.drop("_bound").join(loc, ekeys, "left").distinct()
 
