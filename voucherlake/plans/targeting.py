@@ -134,8 +134,10 @@ def match_by_location(spark: SparkSession, root: str) -> DataFrame:
 def event_match_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per eligible event, how many campaigns match it by location, domain and category.
 
-    Domain and category counts come from small per-key lookups; the location
-    count aggregates the grid join's matches per event right after the join.
+    Domain and category counts come from small per-key lookups. For the
+    location count, stores whose geofence holds the event's whole grid cell
+    are counted from a per-(cell, age) table; only the other stores of the
+    cell are tested pair by pair.
     """
     events, subs, campaigns, pairs = targeting_inputs(spark, root)
     checkpoint_root(spark)
@@ -145,8 +147,7 @@ def event_match_counts(spark: SparkSession, root: str) -> DataFrame:
     dom_n = tg.domain_counts(slots, pairs)
     cat_n = tg.category_counts(slots, lo, hi)
     grid = tg.grid_for_radii(tg.max_radius_km(slots, 100.0))
-    loc_n = (tg.location_matches(prepared, slots, 100.0, grid).groupBy("event_id")
-             .agg(F.count(F.lit(1)).alias("n_location")))
+    loc_n = tg.location_match_counts(prepared, slots, 100.0, grid, lo, hi)
     ev = prepared.select("event_id", "domain", "new_category", "age")
     ev = ev.join(dom_n, ev.domain == dom_n.dom_key, "left")
     ev = ev.join(cat_n, ev.new_category.eqNullSafe(cat_n.cat_key) & (ev.age == cat_n.age_key), "left")
