@@ -19,11 +19,10 @@ writer per table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,13 +125,7 @@ def commit_history(spark: SparkSession, path: str, schema: T.StructType | None =
     """
     log = read_log(spark, path, schema)
     counts = log.groupBy(COMMIT).agg(F.count(F.lit(1)).alias("rows_written"))
-    w = _global_order(COMMIT)
-    return counts.withColumn("seq", F.row_number().over(w).cast("int"))
-
-
-def _global_order(col: str):
-    from pyspark.sql import Window
-    return Window.orderBy(col)
+    return counts.withColumn("seq", F.row_number().over(Window.orderBy(COMMIT)).cast("int"))
 
 
 def incremental_cursor(history_rows: Sequence) -> int:
@@ -170,8 +163,3 @@ def overwrite_keyed(df: DataFrame, path: str, keys: Sequence[str], order_by: Seq
     rows = precombine(df, keys, order_by).withColumn(DELETED, F.lit(False))
     out = rows.withColumn(COMMIT, F.lit(int(commit_id)).cast("long"))
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(COMMIT).parquet(path)
-
-
-def commit_path(path: str, commit_id: int) -> str:
-    """Folder of one commit, for listing the files it wrote."""
-    return os.path.join(path, f"{COMMIT}={int(commit_id)}")

@@ -58,10 +58,8 @@ def first_subscriber_rows(subscribers: DataFrame) -> DataFrame:
 
 def latest_subscriber_rows(subscribers: DataFrame) -> DataFrame:
     """One row per exact msisdn: the latest delivered, greatest (load_id, line_no)."""
-    cols = subscribers.columns
-    return (subscribers.groupBy("msisdn")
-            .agg(F.max_by(F.struct(*cols), F.struct("load_id", "line_no")).alias("_r"))
-            .select("_r.*"))
+    w = Window.partitionBy("msisdn").orderBy(F.col("load_id").desc(), F.col("line_no").desc())
+    return subscribers.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def enrich_subscriber(events: DataFrame, subscribers: DataFrame, how: str = "inner") -> DataFrame:
@@ -156,39 +154,6 @@ def prepare_events(events: DataFrame, subscribers: DataFrame, key: str | list[st
 
 # --------------------------------------------------------------------------- rule lookups
 
-def _candidate(slot: Column, store_id: Column, store_name: Column) -> Column:
-    return F.struct(slot.alias("slot"), store_id.alias("store_id"), store_name.alias("store_name"))
-
-
-def domain_lookup(slots: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Earliest slot targeting each non-empty domain (pairs of unknown stores ignored)."""
-    usable = pairs.filter(F.col("domain").isNotNull() & (F.col("domain") != "")).select(
-        F.col("store_id").alias("_pair_store"), F.col("domain").alias("_dom"))
-    s = slots.select("slot", "store_id", "store_name")
-    joined = usable.join(s, usable._pair_store == s.store_id, "inner")
-    return (joined.groupBy(F.col("_dom").alias("dom_key"))
-            .agg(F.min(_candidate(F.col("slot"), F.col("store_id"), F.col("store_name"))).alias("dom_hit")))
-
-
-def category_lookup(slots: DataFrame, age_lo: int, age_hi: int, use_gender: bool = False) -> DataFrame:
-    """Earliest slot per (category, age[, target gender]) whose band holds the age.
-
-    Each campaign's band is exploded over the integer ages it accepts,
-    clipped to ``[age_lo, age_hi]``, the range of ages subscribers have, so
-    the table size depends on campaigns and bands only. Null categories
-    form their own key.
-    """
-    first = F.greatest(F.col("min_age"), F.lit(age_lo))
-    last = F.least(F.col("max_age"), F.lit(age_hi))
-    cols = [F.col("target_category").alias("cat_key"), F.explode(F.sequence(first, last)).alias("age_key")]
-    if use_gender:
-        cols.append(F.col("target_gender").alias("gender_key"))
-    banded = (slots.filter(F.col("min_age").isNotNull() & F.col("max_age").isNotNull() & (first <= last))
-              .select(*cols, "slot", "store_id", "store_name"))
-    keys = ["cat_key", "age_key"] + (["gender_key"] if use_gender else [])
-    return banded.groupBy(*keys).agg(
-        F.min(_candidate(F.col("slot"), F.col("store_id"), F.col("store_name"))).alias("cat_hit"))
-
 
 def domain_counts(slots: DataFrame, pairs: DataFrame) -> DataFrame:
     """Number of distinct known stores targeting each non-empty domain."""

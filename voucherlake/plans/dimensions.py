@@ -18,7 +18,7 @@ from voucherlake.functions.cleaning import domains_to_text, with_ingest_time
 from voucherlake.operators import dimensions as dim
 from voucherlake.operators import keyed
 from voucherlake.operators.ordering import dense_index, first_k
-from voucherlake.operators.targeting import store_domain_sets
+from voucherlake.operators.targeting import latest_subscriber_rows, store_domain_sets
 from voucherlake.schemas import CAMPAIGN_DOMAINS, CAMPAIGNS
 from voucherlake.session import job_dir
 from voucherlake.sources.tables import read_input
@@ -114,9 +114,7 @@ def load_domain_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def current_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Latest-wins subscriber view: greatest (load_id, line_no) per exact msisdn."""
-    subs = read_input(spark, root, "subscribers")
-    last = subs.groupBy("msisdn").agg(F.max_by(F.struct(*subs.columns), F.struct("load_id", "line_no")).alias("r"))
-    return last.select("r.*")
+    return latest_subscriber_rows(read_input(spark, root, "subscribers"))
 
 
 def subscriber_changes(spark: SparkSession, root: str) -> DataFrame:
