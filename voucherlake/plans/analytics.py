@@ -81,30 +81,28 @@ def approx_reach_by_store(spark: SparkSession, root: str) -> DataFrame:
 def suspected_replay_grants(spark: SparkSession, root: str, window_hours: int = 6) -> DataFrame:
     """Vouchers repeating an earlier grant's content within a few hours.
 
-    Rows with equal content (nulls equal) form a group; within a group a row
-    is suspect when an earlier id lies within ``window_hours`` of it, and its
-    original is the smallest such id. The groups are split into time buckets
-    of ``window_hours``: a partner within the window lies in the same or a
-    neighbouring bucket, so the equi-join on (content, bucket) meets only rows
-    of three buckets of the row's own group and a frequent grant never
-    gathers its whole history in one task.
+    A row is suspect when a row with a smaller id has the same content
+    (nulls equal) and a creation time at most ``window_hours`` away; its
+    original is the smallest such id. That is the least id in the row's
+    +/- ``window_hours`` range of equal-content rows, when it is not the
+    row's own id, so a range-frame window gives it without pairing rows.
+    Rows are cut into time buckets of ``window_hours``; each bucket's window
+    also sees copies of the two neighbouring buckets, which hold every row
+    within range, so a frequent grant is spread over buckets instead of
+    gathering its whole history in one task.
     """
     content = ["msisdn", "province_name", "province_id", "new_category", "domain", "store_id",
                "store_name", "gender", "age", "type_ad"]
-    log = _log(spark, root).select("id", "created_at", *content)
     width = window_hours * 3600 * 1_000_000
-    log = log.withColumn("_t", F.unix_micros("created_at"))
-    log = log.withColumn("_b", F.floor(F.col("_t") / F.lit(width)))
-    later = log.alias("a")
-    earlier = log.select(
-        "id", "_t", *content, F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1)).alias("_nb")
-    ).alias("b")
-    cond = ((F.col("a._b") == F.col("b._nb"))
-            & (F.col("b.id") < F.col("a.id")) & (F.abs(F.col("a._t") - F.col("b._t")) <= width))
-    for c in content:
-        cond = cond & F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
-    pairs = later.join(earlier, cond, "inner")
-    return pairs.groupBy(F.col("a.id").alias("id")).agg(F.min("b.id").alias("original_id"))
+    log = _log(spark, root).select("id", *content, F.unix_micros("created_at").alias("_t"))
+    log = log.withColumn("_home", F.floor(F.col("_t") / F.lit(width)))
+    spread = log.select("*", F.explode(F.array(
+        F.struct((F.col("_home") - 1).alias("b"), F.lit(False).alias("own")),
+        F.struct(F.col("_home").alias("b"), F.lit(True).alias("own")),
+        F.struct((F.col("_home") + 1).alias("b"), F.lit(False).alias("own")))).alias("_copy"))
+    w = (Window.partitionBy(*content, F.col("_copy.b")).orderBy("_t").rangeBetween(-width, width))
+    earliest = spread.withColumn("_first", F.min("id").over(w)).filter(F.col("_copy.own"))
+    return earliest.filter(F.col("_first") < F.col("id")).select("id", F.col("_first").alias("original_id"))
 
 
 # ----------------------------------------------------------------- probe feed
