@@ -59,3 +59,13 @@ def test_hourly_stream_equals_batch_counts(spark, small_root):
             .groupBy(F.window("event_time", "1 hour").start.alias("window_start"), "store_id", "type_ad")
             .agg(F.count(F.lit(1)).alias("vouchers")))
     assert got == norm_rows(want.collect())
+
+
+def test_fresh_subscriber_stream_uses_latest_rows(spark, odd_root):
+    got = norm_rows(streams.grant_vouchers_fresh_subscribers(spark, odd_root).collect())
+    decoded = feed.decode_message_rows(read_input(spark, odd_root, "dpi_messages")).filter(F.col("status") == "ok")
+    want = tg.assign_vouchers(decoded, read_input(spark, odd_root, "subscribers"),
+                              tg.campaign_slots(read_input(spark, odd_root, "campaigns")),
+                              read_input(spark, odd_root, "campaign_domains"), key=jobs.MESSAGE_KEY,
+                              latest_subscribers=True).vouchers
+    assert got == norm_rows(want.collect())

@@ -312,14 +312,17 @@ def _covering_lookup(store_cells: DataFrame, grid: Grid, divisor: float, age_lo:
 def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame, pairs: DataFrame,
                     divisor: float = 100.0, use_gender: bool = False, key: str | list[str] = "event_id",
                     keep_all: bool = False, age_range: tuple[int, int] | None = None,
-                    grid: Grid | None = None, hot: list | None = None, salts: int = 32) -> Targeting:
+                    grid: Grid | None = None, hot: list | None = None, salts: int = 32,
+                    latest_subscribers: bool = False) -> Targeting:
     """First-match targeting of ``events`` against campaign ``slots``.
 
     ``slots`` comes from ``campaign_slots`` (or ``shadowed_slots``); ``pairs``
     are (store_id, domain) targeting pairs keyed by the effective store id.
     ``divisor`` scales haversine kilometres before the radius test (100 is
     the system's km/100 unit, 1 true kilometres). With ``use_gender`` the
-    location and category rules also honour ``target_gender``.
+    location and category rules also honour ``target_gender``. Subscribers
+    are matched by their first delivered row, or with ``latest_subscribers``
+    by their latest one.
 
     Plan: events are joined to the first subscriber row per number, salted
     on hot numbers (``hot``, found from a sample when not given) so that a
@@ -337,7 +340,8 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     if hot is None:
         hot = hot_keys(events, "msisdn")
 
-    subs = first_subscriber_rows(subscribers).select("msisdn", "age", "gender", F.lit(True).alias("known"))
+    one_row = latest_subscriber_rows if latest_subscribers else first_subscriber_rows
+    subs = one_row(subscribers).select("msisdn", "age", "gender", F.lit(True).alias("known"))
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ev = salt_rows(events, "msisdn", hot, salts, keys).repartition(parts, "msisdn", SALT)
     ev = ev.join(replicate_hot(subs, "msisdn", hot, salts), ["msisdn", SALT], "left" if keep_all else "inner")

@@ -27,7 +27,12 @@ def grant_vouchers_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grant_vouchers_fresh_subscribers(spark: SparkSession, root: str) -> DataFrame:
-    """Voucher stream that re-reads the subscriber table for every micro-batch."""
+    """Voucher stream that sees subscriber changes as they are delivered.
+
+    Every micro-batch re-reads the subscriber table and targets with each
+    number's latest delivered row; campaigns and pairs stay as loaded when
+    the stream starts.
+    """
     out = job_dir(spark, "fresh_voucher_stream")
     messages = read_message_stream(spark, table_path(root, "dpi_messages"))
     jobs.voucher_stream(spark, messages, lambda: read_input(spark, root, "subscribers"),

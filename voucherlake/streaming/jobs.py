@@ -62,9 +62,11 @@ def decoded_message_stream(messages: DataFrame) -> DataFrame:
 class VoucherBatch:
     """Targets one micro-batch of decoded messages and logs the result.
 
-    ``subscribers`` is either a DataFrame, read once when the stream starts,
-    or a callable returning a fresh DataFrame for each batch, so subscriber
-    changes reach the running stream. Campaigns and pairs are fixed at start.
+    ``subscribers`` is either a DataFrame, read once when the stream starts
+    and matched by each number's first delivered row, or a callable
+    returning a fresh DataFrame for each batch, matched by the latest
+    delivered row, so subscriber changes reach the running stream.
+    Campaigns and pairs are fixed at start.
     """
 
     def __init__(self, subscribers: DataFrame | Callable[[], DataFrame], campaigns: DataFrame,
@@ -86,7 +88,8 @@ class VoucherBatch:
             subs = self._subs()
             good = batch.filter(F.col("status") == "ok")
             result = tg.assign_vouchers(good, subs, self.slots, self.pairs, divisor=self.divisor,
-                                        key=MESSAGE_KEY, grid=self.grid)
+                                        key=MESSAGE_KEY, grid=self.grid,
+                                        latest_subscribers=callable(self.subscribers))
             append_vouchers(result.vouchers, self.vouchers_path, batch_id, MESSAGE_KEY)
             corrupt = batch.filter(F.col("status") != "ok").select(
                 *MESSAGE_KEY, F.lit("corrupt_message").alias("reason"))
