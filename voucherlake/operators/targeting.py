@@ -3,7 +3,7 @@
 Each probe event is checked against the campaigns in ascending store order
 (the *slot*); the first store with a hit grants, and within one store the
 rules are tried as location (type 1), domain (type 3), then category
-(type 2). The nested loop of the original consumer is rewritten as three
+(type 2). Instead of a nested loop over stores, the job runs three
 per-rule lookups whose best candidates are compared per event:
 
 * **domain** (type 3): an equi-join on the visited domain against the
@@ -84,7 +84,7 @@ def campaign_slots(campaigns: DataFrame) -> DataFrame:
 def resolve_shadowed_campaigns(campaigns: DataFrame) -> DataFrame:
     """Map each store to the last store sharing its (radius, category).
 
-    The original campaign cache keyed stores by radius and category only, so
+    The legacy campaign cache keyed stores by radius and category only, so
     of several stores with the same pair the last one loaded overwrote the
     others while they kept their place in the visiting order. Returns
     ``slot`` (the store's own id) and ``effective_store_id``. Keys compare

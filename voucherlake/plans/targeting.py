@@ -73,7 +73,7 @@ def grant_vouchers_by_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grant_vouchers_shadowed(spark: SparkSession, root: str) -> DataFrame:
-    """Targeting with the shadowing of the original campaign cache.
+    """Targeting with the shadowing of the legacy campaign cache.
 
     Stores sharing (radius, category) all act as the last of them, at their
     own positions; see ``resolve_shadowed_campaigns``.
