@@ -33,6 +33,10 @@ CASES = [
     (gold.top_domains_report, ref.TOP_DOMAINS_REPORT_SQL),
     (gold.gold_snapshot, ref.TOP_FIVE_DOMAINS_PER_CATEGORY_SQL),
     (gold.gold_as_of, ref.TOP_FIVE_DOMAINS_AS_OF_OCTOBER_FIRST_SQL),
+    (gold.daily_top_domains_refresh, ref.DAILY_LEADERS_SQL),
+    (gold.gold_commit_history, ref.DAILY_COMMITS_SQL),
+    (gold.gold_changes_since, ref.TOP_FIVE_DOMAINS_PER_CATEGORY_SQL),
+    (gold.full_vs_incremental_counts, ref.FULL_AND_INCREMENTAL_COUNTS_SQL),
     (gold.refresh_top_domains_incremental, ref.TOP_FIVE_DOMAINS_PER_CATEGORY_SQL),
     (dimensions.load_subscribers, ref.FIRST_SUBSCRIBER_ROWS_SQL),
     (dimensions.load_domain_catalog, ref.FIRST_CATALOG_ROWS_SQL),

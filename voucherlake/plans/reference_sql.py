@@ -336,3 +336,46 @@ SELECT k.category AS catalog_category, count(*) AS events,
 FROM e LEFT JOIN k ON lower(e.domain) = k.domain_key
 GROUP BY k.category
 """
+
+# Leaders as of the end of every UTC day from the first to the last day of the log.
+_DAILY_LEADERS = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS commit_day FROM range(
+    (SELECT CAST(min(created_at) AS DATE) FROM voucher_log),
+    (SELECT CAST(max(created_at) AS DATE) FROM voucher_log) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+counts AS (
+  SELECT d.commit_day, v.new_category, v.domain, count(*) AS access_count
+  FROM days d JOIN voucher_log v ON CAST(v.created_at AS DATE) <= d.commit_day
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY commit_day, new_category ORDER BY access_count DESC) AS INTEGER) AS rank
+  FROM counts)
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+# The gold snapshot as of each daily commit.
+DAILY_LEADERS_SQL = "SELECT commit_day, new_category, domain, access_count, rank FROM (" + _DAILY_LEADERS + ") x"
+
+# Each daily commit: leaders written plus keys of the day before that left the leaders.
+DAILY_COMMITS_SQL = """
+WITH l AS (""" + _DAILY_LEADERS + """),
+days AS (SELECT DISTINCT commit_day FROM l),
+gone AS (
+  SELECT p.commit_day + INTERVAL 1 DAY AS commit_day, p.new_category, p.domain FROM l p
+  WHERE p.commit_day < (SELECT max(commit_day) FROM days)
+    AND NOT EXISTS (SELECT 1 FROM l c WHERE c.commit_day = p.commit_day + INTERVAL 1 DAY
+                    AND c.new_category IS NOT DISTINCT FROM p.new_category AND c.domain IS NOT DISTINCT FROM p.domain)),
+w AS (
+  SELECT commit_day, count(*) AS n FROM (
+    SELECT commit_day FROM l UNION ALL SELECT CAST(commit_day AS DATE) FROM gone) u GROUP BY commit_day)
+SELECT commit_day, CAST(row_number() OVER (ORDER BY commit_day) AS INTEGER) AS seq, n AS rows_written,
+       commit_day = (SELECT max(commit_day) FROM days) - INTERVAL 1 DAY AS is_cursor
+FROM w
+"""
+
+# Full snapshot and incremental read after the daily replay: both hold the last day's leaders.
+FULL_AND_INCREMENTAL_COUNTS_SQL = """
+SELECT 'full' AS read, count(*) AS rows FROM (""" + TOP_FIVE_DOMAINS_PER_CATEGORY_SQL + """) a
+UNION ALL
+SELECT 'incremental', count(*) FROM (""" + TOP_FIVE_DOMAINS_PER_CATEGORY_SQL + """) b
+"""
