@@ -10,31 +10,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_block_pairs(rows: DataFrame, key: str, member: str, most: int, payload: DataFrame | None = None) -> DataFrame:
+def in_block_pairs(rows: DataFrame, key: str, member: str, most: int) -> DataFrame:
     """Deal groups out so that no task meets more than ``2 * most`` rows of one.
 
-    Rows that share ``key`` with no other are left out. A group of more than
-    ``most`` rows is cut into blocks by a hash of ``member``, and a row goes
-    to every pair of blocks that its own belongs to; so any two rows of a
-    group still meet. Adds ``block`` (the row's own) and ``first_block``,
-    ``last_block`` (the pair), and sorts partitions by group and pair.
-    ``payload`` has the wide columns of each ``member``; only members that
-    are left are joined to it.
+    ``rows`` has a long ``key`` that names a group and a long ``member``.
+    Rows that share the key with no other are left out, and of groups with
+    the same members only one is kept. A group of more than ``most`` rows is
+    cut into blocks by a hash of the member, and a row goes to every pair of
+    blocks that its own belongs to; so any two rows of a group still meet.
+    Adds ``block`` (the row's own), ``first_block`` and ``last_block`` (the
+    pair).
     """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(
-        F.col(key).alias("_key"), F.ceil(F.col("_n") / most).cast("int").alias("_blocks"))
+    mark = F.xxhash64(member)
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.bit_xor(mark).alias("_x"), F.sum(F.shiftright(mark, 20)).alias("_s"))
+    sizes = sizes.filter("_n > 1").groupBy("_n", "_x", "_s").agg(F.min(key).alias("_key")).select(
+        "_key", F.ceil(F.col("_n") / most).cast("int").alias("_blocks"))
     kept = rows.join(sizes, F.col(key) == F.col("_key")).drop("_key").withColumn(
-        "block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
-    paired = kept.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        "block", F.pmod(mark, F.col("_blocks")).cast("int"))
+    return kept.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
         *rows.columns, "block", F.least("block", "_other").alias("first_block"), F.greatest("block", "_other").alias("last_block"))
-    if payload is not None:
-        paired = paired.join(payload, member)
+
+
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the block pairs of each group into one partition, group after group."""
     parts = [key, "first_block", "last_block"]
-    return paired.repartition(*parts).sortWithinPartitions(*parts)
+    return rows.repartition(*parts).sortWithinPartitions(*parts)
 
 
 def each_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The groups of a partition that :func:`in_block_pairs` has sorted."""
+    """The groups of a partition that :func:`gathered` has sorted."""
     held: list[pa.RecordBatch] = []
     last = None
 

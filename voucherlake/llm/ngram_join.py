@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherlake.llm.components import connected_components
-from voucherlake.llm.groups import each_group, in_block_pairs, may_meet, spanning_labels
+from voucherlake.llm.groups import each_group, gathered, in_block_pairs, may_meet, spanning_labels
 from voucherlake.llm.storage import TEXT_HASH, same_row, ship_code, with_text_hash, written
 from voucherlake.operators.skew import broadcast_if_small
 
 COMMON_SHARE = 0.001  # n-grams in more than this share of the documents come last in the order
-PATTERN_WORDS = 16  # 64-bit words of a set's bit pattern
+PATTERN_WORDS = 64  # 64-bit words of a set's bit pattern; tells sets of up to some 20,000 n-grams apart
 GROUP_BLOCK = 1500
 TRIE_BLOCK = 3000
 _MEMO_WORDS = 1_000_000
@@ -33,7 +33,7 @@ _LAST = np.uint64(1 << 62)  # set in the order key of a common n-gram
 
 
 class Shingler:
-    """Hashes of the distinct word n-grams of texts.
+    """Hashes of the word n-grams of texts.
 
     Words are runs of anything but ASCII white space, A-Z in lower case. A
     text of fewer words has one n-gram, all its words; one without words none.
@@ -42,7 +42,8 @@ class Shingler:
     def __init__(self, words: int):
         self._n, self._memo = words, {}
 
-    def __call__(self, text: str | None) -> np.ndarray:
+    def every(self, text: str | None) -> np.ndarray:
+        """One hash per position of the text."""
         words = (text or "").encode().lower().split()
         if len(words) < self._n:
             whole = xxhash.xxh3_64_intdigest(b" ".join(words), seed=len(words)) >> 2
@@ -62,36 +63,37 @@ class Shingler:
         for i in range(self._n):
             mixed = (mixed ^ hashed[i:i + size]) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed >> np.uint64(2))
+        return mixed >> np.uint64(2)
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        """Sorted hashes of the distinct n-grams."""
+        hashes = np.sort(self.every(text))
+        return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) > 1 else hashes
 
 
 def common_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """Sorted hashes of the n-grams in a large share of the documents.
 
-    An n-gram that is common over all is common in some partition, so each
-    task reports only its own common ones. Their number is bounded by the
-    average set size over COMMON_SHARE, whatever the number of documents.
+    An n-gram that is common over all is common among some thousands of
+    documents, so tasks report only those. The result is bounded by the
+    average text length over COMMON_SHARE, whatever the number of documents.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, seen, held, n = Shingler(words), np.zeros(0, np.uint64), [], 0
-        counts = np.zeros(0, np.int64)
-
-        def merged() -> tuple[np.ndarray, np.ndarray]:
-            both, at = np.unique(np.concatenate([seen, *held]), return_inverse=True)
-            return both, np.bincount(at, np.concatenate([counts, np.ones(sum(map(len, held)), np.int64)]), len(both)).astype(np.int64)
-
-        for batch in batches:
-            for text in batch.column("text"):
-                held.append(shingle(text.as_py()))
-                n += 1
-                if n % 5000 == 0:
-                    seen, counts = merged()
-                    held = []
-        seen, counts = merged()
-        yield pa.RecordBatch.from_arrays([pa.array(seen[counts >= max(8, COMMON_SHARE * n)].astype(np.int64))], ["ngram"])
-
-    found = docs.select("text").mapInArrow(count, "ngram long").distinct()
-    return np.sort(np.array([r["ngram"] for r in found.toLocalIterator()], np.uint64))
+        shingle = Shingler(words)
+        for whole in batches:
+            for start in range(0, whole.num_rows, 5000):
+                texts = whole.column("text").slice(start, 5000)
+                hashes = np.concatenate([shingle.every(t.as_py()) for t in texts])
+                least = max(4, COMMON_SHARE * len(texts))
+                # Counting by a part of the hash first leaves few n-grams to sort.
+                part = (hashes >> np.uint64(40)).astype(np.int64)
+                hashes, counts = np.unique(hashes[np.bincount(part, minlength=1)[part] >= least], return_counts=True)
+                often = counts >= least
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[often].astype(np.int64)), pa.array(counts[often])], ["ngram", "n"])
+
+    least = COMMON_SHARE * docs.count()
+    found = docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+    return np.sort(np.array([r["ngram"] for r in found.select("ngram").toLocalIterator()], np.uint64))
 
 
 def ordered(ngrams: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -215,16 +217,16 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         describe, f"doc_id long, {TEXT_HASH} long, n_shingles long, node long, firsts array<long>, pattern binary"), "ngram-sets")
     # Equal sets are compared once; any text of theirs stands for all.
     sets = written(described.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct(TEXT_HASH, "n_shingles", "pattern", "firsts")).alias("s")).select("node", "s.*"), "distinct-ngram-sets")
+        F.min(F.struct(TEXT_HASH, "doc_id", "n_shingles", "pattern", "firsts")).alias("s")).select("node", "s.*"), "distinct-ngram-sets")
 
     def may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in each_group(batches, "first"):
             sizes, nodes = group.column("n_shingles").to_numpy(), group.column("node").to_numpy()
             bits = np.frombuffer(b"".join(group.column("pattern").to_pylist()), np.uint64).reshape(len(nodes), PATTERN_WORDS)
-            differ = np.zeros((len(nodes), len(nodes)), np.int64)
-            for i in range(PATTERN_WORDS):
-                differ += np.bitwise_count(bits[:, None, i] ^ bits[None, :, i])
+            # Sets differ in at least as many n-grams as their patterns do in bits.
+            differ = np.stack([np.bitwise_count(bits ^ own).sum(axis=1, dtype=np.int64) for own in bits])
             close = (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+            close &= percent * np.maximum(sizes[:, None], sizes[None, :]) <= 100 * np.minimum(sizes[:, None], sizes[None, :])
             close &= may_meet(group)
             np.fill_diagonal(close, False)
             if close.any():
@@ -233,31 +235,27 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[labels[moved]])], ["a", "b"])
 
     firsts = sets.select("node", F.explode("firsts").alias("first"))
-    maybe = connected_components(in_block_pairs(firsts, "first", "node", GROUP_BLOCK, sets.select("node", "n_shingles", "pattern"))
-                                 .mapInArrow(may_be_similar, "a long, b long")).withColumnRenamed("component", "cluster")
-    maybe = written(maybe.withColumnRenamed("id", "node").join(sets.select("node", TEXT_HASH), "node"), "near-clusters")
-
-    def list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = Shingler(words)
-        for batch in batches:
-            items = [ordered(shingle(t.as_py()), common.value).astype(np.int64) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(items, pa.list_(pa.int64()))], ["node", "items"])
-
-    wanted = broadcast_if_small(maybe.select("node", TEXT_HASH))
-    texts = docs.select(TEXT_HASH, "text").join(wanted, TEXT_HASH).groupBy("node").agg(
-        F.first("text").alias("text")).mapInArrow(list_sets, "node long, items array<long>")
+    pairs = gathered(in_block_pairs(firsts, "first", "node", GROUP_BLOCK).join(sets.select("node", "n_shingles", "pattern"), "node"), "first")
+    maybe = connected_components(pairs.mapInArrow(may_be_similar, "a long, b long")).select(
+        F.col("id").alias("node"), F.col("component").alias("cluster"))
+    dealt = written(in_block_pairs(maybe, "cluster", "node", TRIE_BLOCK).join(sets.select("node", "doc_id", TEXT_HASH), "node"), "near-clusters")
+    wanted = broadcast_if_small(dealt)
+    texts = docs.join(wanted, same_row(docs, wanted)).select("node", "cluster", "block", "first_block", "last_block", "text")
 
     def join_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = Shingler(words)
         for group in each_group(batches, "cluster"):
             trie = Trie(percent)
-            for name, items in sorted(zip(group.column("node").to_pylist(), group.column("items").to_pylist()), key=lambda r: len(r[1])):
+            sets = [(name, ordered(shingle(text), common.value).tolist())
+                    for name, text in zip(group.column("node").to_pylist(), group.column("text").to_pylist())]
+            for name, items in sorted(sets, key=lambda s: len(s[1])):
                 trie.join(name, items)
                 trie.add(name, items)
             links = [(a, b) for a, b in trie.groups() if a != b]
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    links = in_block_pairs(maybe.select("cluster", "node"), "cluster", "node", TRIE_BLOCK, texts).mapInArrow(join_tries, "a long, b long")
+    links = gathered(texts, "cluster").mapInArrow(join_tries, "a long, b long")
     groups = connected_components(links)
     named = described.select("doc_id", TEXT_HASH, "n_shingles", "node").join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

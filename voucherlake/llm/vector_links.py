@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherlake.llm.components import connected_components
-from voucherlake.llm.groups import each_group, in_block_pairs, may_meet, spanning_labels
+from voucherlake.llm.groups import each_group, gathered, in_block_pairs, may_meet, spanning_labels
 from voucherlake.llm.storage import ship_code, written
 
 THRESHOLD = 0.95
@@ -138,7 +138,8 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(nodes), pa.array(nodes[labels]), pa.array((linked & new) @ copies)], ["a", "b", "n_links"])
 
-    found = written(in_block_pairs(entries, "cell", "node", BLOCK, filed).mapInArrow(verify, "a long, b long, n_links long"), "vector-links")
+    pairs = gathered(in_block_pairs(entries, "cell", "node", BLOCK).join(filed, "node"), "cell")
+    found = written(pairs.mapInArrow(verify, "a long, b long, n_links long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found.filter("a <> b")).withColumnRenamed("id", "node")
     named = classes.select("node", "copies", "first_id").join(counts, "node", "left").join(groups, "node", "left").withColumn(
