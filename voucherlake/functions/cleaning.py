@@ -101,5 +101,9 @@ def with_ingest_time(df: DataFrame, name: str = "ts", at=None) -> DataFrame:
 
 
 def domain_key(domain: Column) -> Column:
-    """Case-insensitive catalogue key: lower-cased, white space kept."""
-    return F.lower(domain)
+    """Case-insensitive catalogue key: lower-cased, white space kept.
+
+    Each character is lowered on its own, so a capital sigma gives the same
+    letter at the end of a word as inside one.
+    """
+    return F.lower(F.replace(domain, F.lit("\u03a3"), F.lit("\u03c3")))

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from voucherlake.schemas import EVENT_FIELDS
 
-_CORRUPT = "_corrupt_record"
 # A JSON number as the grammar writes it.
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -38,12 +37,12 @@ def decode_events(payload: Column, fields: Sequence[str] = EVENT_FIELDS) -> Colu
     A string value is taken as is, a number as the text it was written
     with, and JSON null or a missing key gives null. Extra keys are ignored.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    parsed = F.from_json(payload, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    trimmed = F.trim(payload)
-    ok = (parsed.isNotNull() & parsed[_CORRUPT].isNull()
-          & trimmed.startswith("{") & trimmed.endswith("}"))
+    # Read as the only element of an array: text after the object, which the
+    # parser would otherwise ignore, then breaks the array.
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    parsed = F.get(elements, F.lit(0))
+    ok = F.coalesce((F.size(elements) == 1) & parsed.isNotNull(), F.lit(False)) & F.ltrim(payload, F.lit(" \t\r\n")).startswith("{")
     out = []
     for f in fields:
         value = parsed[f]

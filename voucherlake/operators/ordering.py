@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voucherlake.session import checkpoint_root
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -22,13 +24,17 @@ def dense_index(df: DataFrame, order_by: Sequence[str], start: int = 0, name: st
     ``order_by`` must be a total order (unique per row). Rows are range
     partitioned and sorted within partitions; each row's position is its
     index inside its partition plus the sizes of all earlier partitions,
-    which come from a small per-partition count.
+    which come from a small per-partition count. The ordered rows are
+    checkpointed, because range partitioning samples its bounds anew each
+    time it runs and the counts must belong to the same partitions.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ordered = (df.repartitionByRange(int(n), *order_by).sortWithinPartitions(*order_by)
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.withColumns({"_pid": F.shiftright(F.col("_mid"), _ROW_BITS),
                                    "_pos": F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)})
+    checkpoint_root(df.sparkSession)
+    ordered = ordered.checkpoint()
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -18,11 +18,11 @@ SALT = "_salt"
 
 
 def hot_keys(df: DataFrame, key: str, fraction: float = 0.02, min_share: float = 0.002,
-             max_keys: int = 256, seed: int = 7) -> list:
+             seed: int = 7) -> list:
     """Keys holding at least ``min_share`` of a sample of ``df``'s rows.
 
-    At most ``max_keys`` keys are returned (the hottest first), so the list
-    sent to the driver is bounded whatever the data size.
+    No more than ``1 / min_share`` keys can pass, so the list sent to the
+    driver is bounded whatever the data size.
     """
     sample = df.select(key).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -30,7 +30,7 @@ def hot_keys(df: DataFrame, key: str, fraction: float = 0.02, min_share: float =
     if total == 0:
         return []
     rows = (counts.filter((F.col("_n") >= F.lit(max(2.0, min_share * total))) & F.col(key).isNotNull())
-            .orderBy(F.col("_n").desc()).limit(max_keys).collect())
+            .collect())
     return [r[key] for r in rows]
 
 

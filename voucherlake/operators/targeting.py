@@ -130,7 +130,7 @@ def parse_event_fields(events: DataFrame) -> DataFrame:
 
 
 def prepare_events(events: DataFrame, subscribers: DataFrame, key: str | list[str] = "event_id",
-                   keep_all: bool = False, hot: list | None = None, salts: int = 32) -> DataFrame:
+                   keep_all: bool = False, hot: list | None = None, salts: int | None = None) -> DataFrame:
     """Distinct events with subscriber, age and parsed coordinates.
 
     Events are hash-partitioned once on (msisdn, salt), hot numbers salted,
@@ -144,6 +144,7 @@ def prepare_events(events: DataFrame, subscribers: DataFrame, key: str | list[st
         hot = hot_keys(events, "msisdn")
     subs = first_subscriber_rows(subscribers).select("msisdn", "age", "gender", F.lit(True).alias("known"))
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = salts or int(parts)
     ev = salt_rows(events, "msisdn", hot, salts, keys).repartition(parts, "msisdn", SALT)
     ev = ev.join(replicate_hot(subs, "msisdn", hot, salts), ["msisdn", SALT], "left" if keep_all else "inner")
     ev = ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))).distinct()
@@ -312,7 +313,7 @@ def _covering_lookup(store_cells: DataFrame, grid: Grid, divisor: float, age_lo:
 def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame, pairs: DataFrame,
                     divisor: float = 100.0, use_gender: bool = False, key: str | list[str] = "event_id",
                     keep_all: bool = False, age_range: tuple[int, int] | None = None,
-                    grid: Grid | None = None, hot: list | None = None, salts: int = 32,
+                    grid: Grid | None = None, hot: list | None = None, salts: int | None = None,
                     latest_subscribers: bool = False) -> Targeting:
     """First-match targeting of ``events`` against campaign ``slots``.
 
@@ -326,7 +327,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
 
     Plan: events are joined to the first subscriber row per number, salted
     on hot numbers (``hot``, found from a sample when not given) so that a
-    very busy line is spread over ``salts`` tasks. The domain and category
+    very busy line is spread over ``salts`` tasks (default: all). The domain and category
     lookups add their candidate slots as columns; the grid join yields the
     earliest location slot per event, aggregated right after the join. The
     events are hash-partitioned once on (msisdn, salt); the subscriber join,
@@ -343,6 +344,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     one_row = latest_subscriber_rows if latest_subscribers else first_subscriber_rows
     subs = one_row(subscribers).select("msisdn", "age", "gender", F.lit(True).alias("known"))
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = salts or int(parts)
     ev = salt_rows(events, "msisdn", hot, salts, keys).repartition(parts, "msisdn", SALT)
     ev = ev.join(replicate_hot(subs, "msisdn", hot, salts), ["msisdn", SALT], "left" if keep_all else "inner")
     ev = parse_event_fields(ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voucherlake.functions.cleaning import domains_to_text, with_ingest_time
+from voucherlake.functions.cleaning import domain_key, domains_to_text, with_ingest_time
 from voucherlake.operators import dimensions as dim
 from voucherlake.operators import keyed
 from voucherlake.operators.ordering import dense_index, first_k
@@ -133,7 +133,7 @@ def subscriber_changes(spark: SparkSession, root: str) -> DataFrame:
 def catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue domains (case-insensitive) delivered with more than one category."""
     cat = read_input(spark, root, "domain_catalog").filter(F.col("domain").isNotNull() & (F.col("domain") != ""))
-    grouped = cat.groupBy(F.lower("domain").alias("domain_key")).agg(
+    grouped = cat.groupBy(domain_key(F.col("domain")).alias("domain_key")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.array_sort(F.collect_set("category")).alias("categories"))
     return grouped.filter(F.size("categories") > 1)
 
@@ -231,6 +231,6 @@ def sample_store_domains(spark: SparkSession, root: str, n: int = 3, stores: int
     pairs = read_input(spark, root, "campaign_domains")
     last_id = pairs.agg(F.max("id")).first()[0] or 0
     new_pairs = dense_index(picked, ["store_id", "domain"], last_id, "id").select("id", "store_id", "domain")
-    path = os.path.join(job_dir(spark, "pairs"), "campaign_domains")
-    pairs.unionByName(new_pairs).write.mode("overwrite").parquet(path)
+    # Only the new pairs are written; the table's own files stay as they are.
+    new_pairs.write.mode("append").parquet(os.path.join(job_dir(spark, "pairs"), "campaign_domains"))
     return picked.select("store_id", "domain")

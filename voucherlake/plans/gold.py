@@ -135,21 +135,10 @@ def replay_daily_refresh(spark: SparkSession, log: DataFrame, path: str, k: int
     return commits
 
 
-_DAILY_TABLES: dict[tuple[str, str], str] = {}
-
-
 def daily_gold_table(spark: SparkSession, root: str) -> str:
-    """Path of the gold table replayed day by day over the log under ``root``.
-
-    Built once per application and input root; later reads in the same
-    application reuse it.
-    """
-    cache_key = (spark.sparkContext.applicationId, root)
-    path = _DAILY_TABLES.get(cache_key)
-    if path is None or not keyed.table_exists(spark, path):
-        path = os.path.join(job_dir(spark, "daily_gold"), "top_domains")
-        replay_daily_refresh(spark, read_input(spark, root, "voucher_log"), path)
-        _DAILY_TABLES[cache_key] = path
+    """Replay the log under ``root`` day by day into a new gold table; its path."""
+    path = os.path.join(job_dir(spark, "daily_gold"), "top_domains")
+    replay_daily_refresh(spark, read_input(spark, root, "voucher_log"), path)
     return path
 
 
@@ -198,7 +187,11 @@ def gold_commit_history(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_changes_since(spark: SparkSession, root: str) -> DataFrame:
     """Keys written after the cursor commit (the second-latest), latest version each."""
-    path = daily_gold_table(spark, root)
+    return read_changes(spark, daily_gold_table(spark, root))
+
+
+def read_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Keys of the gold table at ``path`` written after its cursor commit."""
     _, cursor = _history(spark, path)
     return keyed.read_incremental(spark, path, GOLD_KEYS, cursor, schema=GOLD_SCHEMA)
 
@@ -210,8 +203,9 @@ def gold_as_of(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 10,
 
 def full_vs_incremental_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of a full snapshot read and of the incremental read since the cursor."""
-    full = gold_snapshot(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("full").alias("read"), "rows")
-    inc = gold_changes_since(spark, root).agg(F.count(F.lit(1)).alias("rows")).select(
+    path = daily_gold_table(spark, root)
+    full = keyed.read_snapshot(spark, path, GOLD_KEYS, GOLD_SCHEMA).agg(F.count(F.lit(1)).alias("rows")).select(F.lit("full").alias("read"), "rows")
+    inc = read_changes(spark, path).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("incremental").alias("read"), "rows")
     return full.unionByName(inc)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voucherlake.operators import keyed
 from voucherlake.session import job_dir
 from voucherlake.sources.tables import read_input, table_path
-from voucherlake.sources.topics import read_message_stream
+from voucherlake.sources.topics import land_messages, read_message_stream
 from voucherlake.streaming import jobs
 
 
@@ -76,6 +76,18 @@ def stream_vouchers_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_hourly_counts(spark, out)
 
 
+def resume_voucher_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stop and restart the voucher stream between micro-batches over the message topic.
+
+    The messages are landed as one file per task first, so that there are
+    several micro-batches however few files the table has.
+    """
+    files = max(6, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    landing = os.path.join(job_dir(spark, "landed_messages"), "dpi_messages")
+    land_messages(read_input(spark, root, "dpi_messages"), landing, files)
+    return resume_voucher_stream_from(spark, landing, root, files_per_trigger=-(-files // 6))
+
+
 def resume_voucher_stream_from(spark: SparkSession, source: str, root: str, stops: tuple[int, ...] = (1, 3),
                                files_per_trigger: int = 1) -> DataFrame:
     """Run the voucher stream over a message folder, stopping and restarting it.
@@ -95,6 +107,8 @@ def resume_voucher_stream_from(spark: SparkSession, source: str, root: str, stop
             progress = q.lastProgress
             if progress is not None and progress.get("batchId", -1) >= stop_after:
                 break
+            if progress is not None and not (q.status["isDataAvailable"] or q.status["isTriggerActive"]):
+                break  # the source has fewer batches than that
             time.sleep(0.05)
         q.stop()
     messages = read_message_stream(spark, source, files_per_trigger=files_per_trigger)

@@ -18,7 +18,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema.
+
+    Timestamps are UTC, and so are the days and hours that jobs take from them.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
 
 
@@ -33,11 +37,12 @@ def stream_input(spark: SparkSession, path: str, schema, files_per_trigger: int
     A file source watches folders, so a single file is read as its folder
     filtered to that file name.
     """
-    import os
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(at).isFile():
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
