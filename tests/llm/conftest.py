@@ -1,0 +1,13 @@
+"""Helpers of the corpus operator tests."""
+
+from __future__ import annotations
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def texts(spark):
+    """Make a documents table from a list of texts, with ids from 0."""
+    def make(rows, start=0):
+        return spark.createDataFrame([(i + start, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    return make

@@ -25,7 +25,7 @@ from voucherlake.llm.storage import TEXT_HASH, same_row, ship_code, with_text_ha
 from voucherlake.operators.skew import broadcast_if_small
 
 COMMON_SHARE = 0.001  # n-grams in more than this share of the documents come last in the order
-PATTERN_WORDS = 64  # 64-bit words of a set's bit pattern; tells sets of up to some 20,000 n-grams apart
+PATTERN_SHARE = 64  # n-grams per 64-bit word of a set's bit pattern, which has a power of two of words
 GROUP_BLOCK = 1500
 TRIE_BLOCK = 3000
 _MEMO_WORDS = 1_000_000
@@ -104,6 +104,31 @@ def ordered(ngrams: np.ndarray, common: np.ndarray) -> np.ndarray:
     return ngrams
 
 
+def bit_pattern(items: np.ndarray) -> np.ndarray:
+    """For each bit whether an odd number of n-grams falls on it; longer for larger sets."""
+    bits = 64 << (len(items) // PATTERN_SHARE).bit_length()
+    odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def differing_bits(patterns: list[np.ndarray]) -> np.ndarray:
+    """Differing bits of all pairs, the longer pattern folded to the length of the shorter.
+
+    Two sets differ in at least as many n-grams. Pairs of patterns that
+    differ more in length than similar sets can are given no difference.
+    """
+    lengths = np.array([len(p) for p in patterns])
+    out = np.zeros((len(patterns), len(patterns)), np.int64)
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        bits = np.stack([p if len(p) == length else p[:length] ^ p[length:] for p in (patterns[i] for i in at)])
+        own = np.flatnonzero(lengths[at] == length)
+        found = np.stack([np.bitwise_count(bits ^ bits[i]).sum(axis=1, dtype=np.int64) for i in own])
+        out[np.ix_(at[own], at)] = found
+        out[np.ix_(at, at[own])] = found.T
+    return out
+
+
 class Trie:
     """Ordered sets that share their beginnings, with the groups found so far."""
 
@@ -206,8 +231,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(n)
                 sets.append(xxhash.xxh3_64_intdigest(items.tobytes()) >> 1 if n else None)
                 firsts.append(items[:n - (percent * n + 99) // 100 + 1].astype(np.int64) if n else [])
-                odd = np.bincount((items % np.uint64(64 * PATTERN_WORDS)).astype(np.int64), minlength=64 * PATTERN_WORDS) & 1
-                patterns.append(np.packbits(odd.astype(np.uint8)).tobytes())
+                patterns.append(bit_pattern(items).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column(TEXT_HASH), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
                  pa.array(firsts, pa.list_(pa.int64())), pa.array(patterns, pa.binary())],
@@ -215,16 +239,17 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     described = written(docs.mapInArrow(
         describe, f"doc_id long, {TEXT_HASH} long, n_shingles long, node long, firsts array<long>, pattern binary"), "ngram-sets")
-    # Equal sets are compared once; any text of theirs stands for all.
-    sets = written(described.filter("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct(TEXT_HASH, "doc_id", "n_shingles", "pattern", "firsts")).alias("s")).select("node", "s.*"), "distinct-ngram-sets")
+    # Equal sets are compared once; the text of one of them stands for all.
+    chosen = written(described.filter("node IS NOT NULL").groupBy("node").agg(
+        F.min(F.struct("doc_id", TEXT_HASH)).alias("s")).select("node", "s.*"), "distinct-ngram-sets")
+    one = broadcast_if_small(chosen.withColumnRenamed("node", "_node"))
+    sets = described.join(one, same_row(described, one) & (F.col("node") == F.col("_node"))).select(
+        "node", "n_shingles", "pattern", "firsts")
 
     def may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in each_group(batches, "first"):
             sizes, nodes = group.column("n_shingles").to_numpy(), group.column("node").to_numpy()
-            bits = np.frombuffer(b"".join(group.column("pattern").to_pylist()), np.uint64).reshape(len(nodes), PATTERN_WORDS)
-            # Sets differ in at least as many n-grams as their patterns do in bits.
-            differ = np.stack([np.bitwise_count(bits ^ own).sum(axis=1, dtype=np.int64) for own in bits])
+            differ = differing_bits([np.frombuffer(p, np.uint64) for p in group.column("pattern").to_pylist()])
             close = (100 + percent) * differ <= (100 - percent) * (sizes[:, None] + sizes[None, :])
             close &= percent * np.maximum(sizes[:, None], sizes[None, :]) <= 100 * np.minimum(sizes[:, None], sizes[None, :])
             close &= may_meet(group)
@@ -238,7 +263,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     pairs = gathered(in_block_pairs(firsts, "first", "node", GROUP_BLOCK).join(sets.select("node", "n_shingles", "pattern"), "node"), "first")
     maybe = connected_components(pairs.mapInArrow(may_be_similar, "a long, b long")).select(
         F.col("id").alias("node"), F.col("component").alias("cluster"))
-    dealt = written(in_block_pairs(maybe, "cluster", "node", TRIE_BLOCK).join(sets.select("node", "doc_id", TEXT_HASH), "node"), "near-clusters")
+    dealt = written(in_block_pairs(maybe, "cluster", "node", TRIE_BLOCK).join(chosen, "node"), "near-clusters")
     wanted = broadcast_if_small(dealt)
     texts = docs.join(wanted, same_row(docs, wanted)).select("node", "cluster", "block", "first_block", "last_block", "text")
 

@@ -114,8 +114,9 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     filed = written(classes.select("node", "copies", "vector").mapInArrow(
         file, "node long, copies long, unit array<double>, cells array<long>, places array<double>"), "filed-vectors")
+    # Cell numbers begin with the table: of cells with the same vectors the first table's is kept.
     entries = filed.select("node", F.posexplode("cells").alias("table", "_cell")).withColumn(
-        "cell", F.xxhash64("table", "_cell")).drop("_cell")
+        "cell", F.shiftleft(F.col("table").cast("long"), 56) + F.shiftrightunsigned(F.xxhash64("table", "_cell"), 8)).drop("_cell")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in each_group(batches, "cell"):
@@ -126,12 +127,10 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             np.fill_diagonal(new, False)
             compared = new.copy()
             for t in range(tables):
-                together = (cells[:, None, t] == cells[None, :, t]) & (np.abs(places[:, None, t] - places[None, :, t]) <= window)
-                collided += together
+                same = cells[:, None, t] == cells[None, :, t]
+                collided += same & (np.abs(places[:, None, t] - places[None, :, t]) <= window)
                 if t < table:
-                    new &= ~together  # an earlier table has counted the pair
-                elif t == table:
-                    new &= together
+                    new &= ~same  # the pair has met in an earlier table
             linked = compared & (collided >= LEAST_COLLISIONS) & (units @ units.T >= threshold)
             if linked.any():
                 labels = spanning_labels(linked)
