@@ -15,6 +15,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import combinations
 from zlib import crc32
 
 import pyarrow as pa
@@ -136,8 +137,8 @@ def learn_stems(toxic: list[list[str]], clean: list[list[str]]) -> dict[str, flo
     def without_copies(docs: list[list[str]]) -> list[list[str]]:
         seen, kept = set(), []
         for words in docs:
-            marks = {(i, min((crc32(f"{i} {w}".encode()) for w in words if len(w) > 7), default=None)) for i in range(4)}
-            marks = {m for m in marks if m[1] is not None}
+            marks = [min((crc32(f"{i} {w}".encode()) for w in words if len(w) > 7), default=None) for i in range(4)]
+            marks = set(combinations(enumerate(marks), 3)) if marks[0] is not None else set()
             if not marks & seen:
                 kept.append(words)
             seen |= marks
