@@ -26,7 +26,7 @@ ENCODED_SCHEMA = "token_ids array<int>"
 # Words of more bytes are merged with a heap: the recursive query keeps every
 # intermediate state, which grows with the square of a word's length.
 QUERY_BYTES = 128
-_MEMO_CHUNKS = 600_000
+_MEMO_CHUNKS = 1_000_000
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _IRREGULAR = re.compile(f" [{_SPACES}]|[{_SPACES}] ")
 _SPACED_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
@@ -39,17 +39,19 @@ WITH RECURSIVE state(word, tokens) AS (
            list_concat(list_append(s.tokens[:(b.best & 65535) - 1], (b.best >> 16)::INT), s.tokens[(b.best & 65535) + 2:])
     FROM state s JOIN (
         SELECT word, min((rank << 16) | position) AS best
-        FROM (SELECT word, unnest(range(1, len(tokens))) AS position,
-                     unnest(list_transform(list_zip(tokens[:-2], tokens[2:]), lambda p: (p[1]::BIGINT << 32) | p[2])) AS pair
-              FROM state)
+        FROM (SELECT word, position, (tokens[position]::BIGINT << 32) | tokens[position + 1] AS pair
+              FROM (SELECT word, tokens, unnest(range(1, len(tokens))) AS position FROM state))
         JOIN merges USING (pair)
         GROUP BY word) b ON s.word = b.word)
 SELECT word, arg_min(tokens, len(tokens)) AS tokens FROM state GROUP BY word ORDER BY word
 """
+# The one thread of the database aggregates rows in the order of the subquery.
 _DECODE_SQL = """
-SELECT word, string_agg(hex, '' ORDER BY position) AS hex
-FROM (SELECT word, unnest(tokens) AS token, unnest(range(len(tokens))) AS position FROM coded)
-JOIN vocabulary USING (token) GROUP BY word ORDER BY word
+SELECT word, string_agg(hex, '') AS hex
+FROM (SELECT word, position, hex
+      FROM (SELECT word, unnest(tokens) AS token, unnest(range(len(tokens))) AS position FROM coded)
+      JOIN vocabulary USING (token) ORDER BY word, position)
+GROUP BY word ORDER BY word
 """
 
 
@@ -79,6 +81,7 @@ class ByteBpe:
         self._load("vocabulary", {"token": pa.array(self._bytes, pa.int32()),
                                   "hex": pa.array([t.hex() for t in self._bytes.values()], pa.string())})
         self._chunks: dict[str, tuple[int, ...]] = {}
+        self._written: dict[str, tuple[str, bytes]] = {}
 
     def _load(self, name: str, columns: dict[str, pa.Array]) -> None:
         self._db.register("given", pa.table(columns))
@@ -116,8 +119,8 @@ class ByteBpe:
                 found[word] = tuple(self._merge_long(raw))
             else:
                 pending.append((word, raw))
-        for i in range(0, len(pending), 20_000):
-            part = pending[i:i + 20_000]
+        for i in range(0, len(pending), 50_000):
+            part = pending[i:i + 50_000]
             tokens = pa.array([[self._byte_ids[b] for b in raw] for _, raw in part], pa.list_(pa.int32()))
             self._db.register("new_words", pa.table({"word": pa.array(range(len(part)), pa.int32()), "tokens": tokens}))
             coded = self._db.sql(_ENCODE_SQL).to_arrow_table().column("tokens").to_pylist()
@@ -149,6 +152,21 @@ class ByteBpe:
         table = self.learn({c for cs in parts for c in cs})
         return [[i for c in cs for i in table[c]] for cs in parts]
 
+    def round_trips(self, texts: list[str | None]) -> list[tuple[str, bytes]]:
+        """Each text's ids in decimal, joined by one space, and the bytes that the ids decode to."""
+        parts, written = [self.chunks(t or "") for t in texts], self._written
+        if len(written) > _MEMO_CHUNKS:
+            written.clear()
+        new = [c for c in {c for cs in parts for c in cs} if c not in written]
+        table = self.learn(new)
+        runs = [table[c] for c in new]
+        written.update(zip(new, zip([" ".join(map(str, run)) for run in runs], self.decode(runs))))
+        out = []
+        for chunks in parts:
+            found = [written[c] for c in chunks]
+            out.append((" ".join([f[0] for f in found]), b"".join([f[1] for f in found])))
+        return out
+
     def decode(self, sequences: list[Iterable[int]]) -> list[bytes]:
         """The bytes of each sequence of ids, by an ordered aggregation."""
         coded = pa.table({"word": pa.array(range(len(sequences)), pa.int64()),
@@ -173,7 +191,7 @@ def _coder(key: str, lines: bytes) -> ByteBpe:
     return _coders[key]
 
 
-def _slices(batches: Iterator[pa.RecordBatch], texts_at_once: int = 500) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], texts_at_once: int = 1000) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, texts_at_once):
             yield batch.slice(i, texts_at_once)
@@ -204,7 +222,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """SHA-256 of every document's token ids and of the bytes they decode to.
 
     Ids are written in decimal, joined by one space. The bytes come from the
-    ids alone: each distinct run of ids in a batch is decoded once.
+    ids alone; runs of ids that repeat are decoded once.
     """
     ship_code(docs.sparkSession)
     with open(rank_file, "rb") as f:
@@ -212,22 +230,11 @@ def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     key, shared = hashlib.sha256(lines).hexdigest(), docs.sparkSession.sparkContext.broadcast(lines)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, written = _coder(key, shared.value), {}
+        coder = _coder(key, shared.value)
         for batch in _slices(batches):
-            parts = [coder.chunks(t or "") for t in batch.column("text").to_pylist()]
-            distinct = {c for cs in parts for c in cs}
-            table = coder.learn(distinct)
-            if len(written) > _MEMO_CHUNKS:
-                written = {}
-            runs = list({r for c in distinct if (r := table[c]) not in written})
-            written.update((run, (len(run), " ".join(map(str, run)), raw))
-                           for run, raw in zip(runs, coder.decode(runs), strict=True))
-            lengths, ids, texts = [], [], []
-            for cs in parts:
-                runs = [written[table[c]] for c in cs]
-                lengths.append(sum(r[0] for r in runs))
-                ids.append(hashlib.sha256(" ".join([r[1] for r in runs]).encode()).hexdigest())
-                texts.append(hashlib.sha256(b"".join([r[2] for r in runs])).hexdigest())
+            found = coder.round_trips(batch.column("text").to_pylist())
+            lengths = [ids.count(" ") + 1 if ids else 0 for ids, _ in found]
+            ids, texts = ([hashlib.sha256(x).hexdigest() for x in xs] for xs in ([f[0].encode() for f in found], [f[1] for f in found]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
