@@ -16,8 +16,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +124,7 @@ def _with_features(findings: DataFrame, dictionary: frozenset[str]) -> DataFrame
         "features", array_to_vector("_features"))
 
 
-def train_forest(findings: DataFrame, labelled: DataFrame | None = None) -> tuple[PipelineModel | None, frozenset[str]]:
+def train_forest(findings: DataFrame, labelled: DataFrame | None = None) -> tuple[RandomForestClassificationModel | None, frozenset[str]]:
     """The forest and its dictionary: the commonest words beside the findings.
 
     ``labelled`` has ``candidate``, ``before``, ``after`` and ``label``; by
