@@ -13,6 +13,14 @@ from voucherlake.llm.ngram_join import keep_one_of_each_group, similar_groups
 from voucherlake.llm.vector_links import link_vectors
 
 
+@pytest.fixture(scope="module")
+def texts(spark):
+    """Make a documents table from a list of texts, with ids from 0."""
+    def make(rows):
+        return spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    return make
+
+
 def groups_of(n, linked):
     label = list(range(n))
     for _ in range(n):

@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from voucherlake.llm import byte_bpe, decontamination, language_model, page_text, secret_scan, token_counts, toxicity, url_lists
 from voucherlake.llm.storage import tokenizer_file
 
+
+@pytest.fixture(scope="module")
+def texts(spark):
+    """Make a documents table from a list of texts, with ids from 0."""
+    def make(rows):
+        return spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    return make
+
 ODD = [None, "", " ", "\n\n  a  b\t", "it's  1234,5!! ", "ÀÉß 漢字 🙂🙂", "x" * 700, "ab" * 90 + " " * 40, "\x00\x1c!\x1c ▁a", "the cat " * 4000]
 
 
