@@ -237,6 +237,24 @@ def location_match_counts(events: DataFrame, slots: DataFrame, divisor: float, g
                           .cast("long").alias("n_location"))
 
 
+def _possible_winners(store_cells: DataFrame, covers: DataFrame, age_lo: int, age_hi: int) -> DataFrame:
+    """The (cell, store) rows that can still win an event by location.
+
+    A row is left out when for every age in the store's band an earlier
+    store, or this one itself, covers the whole cell: the cover lookup
+    answers all those events. What stays depends on how stores overlap at
+    the edges of cells, not on how many there are.
+    """
+    c = F.col
+    by_cell = covers.groupBy(c("cover_cell").alias("_covered_cell")).agg(
+        F.collect_list(F.struct("cover_age", "_cover")).alias("_covers"))
+    first, last = F.greatest(c("s_min_age"), F.lit(age_lo)), F.least(c("s_max_age"), F.lit(age_hi))
+    closed = F.filter("_covers", lambda x: x["cover_age"].between(first, last) & (x["_cover"] <= c("s_slot")))
+    usable = store_cells.filter(c("s_min_age").isNotNull() & c("s_max_age").isNotNull() & (first <= last))
+    return usable.join(by_cell, c("_scell") == c("_covered_cell"), "left").filter(
+        c("_covers").isNull() | (F.size(closed) <= last - first)).drop("_covered_cell", "_covers")
+
+
 @dataclass
 class Targeting:
     """Outcome of a targeting run.
@@ -358,6 +376,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
         "s_latitude", "s_longitude", c("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
     names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
     covers = _covering_lookup(st, grid, divisor, lo, hi, use_gender)
+    st = _possible_winners(st, covers, lo, hi)
     doms, cats, st, names, covers = broadcast_small([doms, cats, st, names, covers])
     ev = ev.withColumn("_dom", F.when(elig, F.col("domain")))
     ev = ev.join(doms, ev._dom == doms.dom_key, "left").drop("dom_key", "_dom")
