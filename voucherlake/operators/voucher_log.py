@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,16 +18,28 @@ from voucherlake.operators.keyed import table_exists
 COMMIT_NO = "commit_no"
 
 
-def append_vouchers(df: DataFrame, path: str, commit_no: int, keys: Sequence[str] = ("event_id",)) -> None:
+def next_commit(spark: SparkSession, path: str) -> int:
+    """The number after the log's latest commit; 0 for a new log."""
+    if not table_exists(spark, path):
+        return 0
+    commits = spark.read.schema(T.StructType([T.StructField(COMMIT_NO, T.IntegerType())])).parquet(path)
+    latest = commits.agg(F.max(COMMIT_NO)).first()[0]
+    return 0 if latest is None else latest + 1
+
+
+def append_once(df: DataFrame, path: str, commit_no: int, keys: Sequence[str] = ("event_id",),
+                repeats: bool = True) -> None:
     """Append ``df`` to the log at ``path`` as commit ``commit_no``.
 
     Keys already present in an earlier commit are not written again. The
     comparison runs against commits strictly before ``commit_no``, which are
     partition-pruned from the read, so a retry produces the same partition.
+    A caller whose rows never repeat an earlier key passes ``repeats=False``
+    and saves reading the log.
     """
     spark = df.sparkSession
     rows = df
-    if table_exists(spark, path):
+    if repeats and table_exists(spark, path):
         earlier = (spark.read.schema(_with_commit(df.schema)).parquet(path)
                    .filter(F.col(COMMIT_NO) < F.lit(int(commit_no))).select(*keys).distinct())
         rows = rows.join(earlier, list(keys), "left_anti")

@@ -16,17 +16,17 @@ from voucherlake.sources.tables import read_input
 from voucherlake.sources.topics import write_topic
 
 
-def publish_events(spark: SparkSession, root: str) -> DataFrame:
-    """One keyless JSON message per probe record, written to a file topic.
+def publish_events(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One keyless JSON message per probe record, one line each in a text folder.
 
-    Null fields are written as JSON null. The event id travels alongside the
-    message for checking only.
+    Null fields are written as JSON null. The messages are appended to
+    ``out_dir`` (default: a new folder); they are returned with the id of
+    their event, which is not part of the message.
     """
-    events = read_input(spark, root, "dpi_events")
-    messages = encode_events(events).select("event_id", F.lit(None).cast("string").alias("key"), "value")
-    path = os.path.join(job_dir(spark, "topic"), "dpi_messages")
-    write_topic(messages, path)
-    return spark.read.parquet(path).select("event_id", "value")
+    messages = encode_events(read_input(spark, root, "dpi_events")).select("event_id", "value")
+    write_topic(messages.select(F.lit(None).cast("string").alias("key"), "value"),
+                out_dir or os.path.join(job_dir(spark, "topic"), "dpi_messages"))
+    return messages
 
 
 def decode_message_rows(messages: DataFrame) -> DataFrame:
@@ -53,10 +53,9 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def bad_coordinate_events(events: DataFrame) -> DataFrame:
     """Distinct events whose latitude or longitude cannot be read, with a reason."""
-    distinct = events.select("event_id", "latitude", "longitude").distinct()
     reason = coordinate_reject_reason(F.col("latitude"), F.col("longitude"))
-    return distinct.select("event_id", "latitude", "longitude", reason.alias("reason")).filter(
-        F.col("reason").isNotNull())
+    return events.select("event_id", "latitude", "longitude", reason.alias("reason")).filter(
+        F.col("reason").isNotNull()).distinct()
 
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:

@@ -56,11 +56,16 @@ def refresh_top_domains_commit(log: DataFrame, path: str, commit_id: int, k: int
     keyed.upsert(top, path, keys, ["access_count"], commit_id, delete_missing=delete_missing, schema=GOLD_SCHEMA)
 
 
-def refresh_top_domains(spark: SparkSession, root: str) -> DataFrame:
-    """One gold refresh over the whole voucher log on an empty table; its snapshot."""
-    path = os.path.join(job_dir(spark, "gold"), "top_domains")
+def refresh_top_domains(spark: SparkSession, root: str, table: str | None = None, commit_id: int = 1) -> DataFrame:
+    """Refresh the gold table from the whole voucher log; its snapshot afterwards.
+
+    ``table`` is the folder of a gold table (default: a new one). A repeated
+    ``commit_id`` replaces that commit; pairs that led before and lead no
+    longer are deleted.
+    """
+    path = table or os.path.join(job_dir(spark, "gold"), "top_domains")
     log = read_input(spark, root, "voucher_log")
-    refresh_top_domains_commit(log, path, 1)
+    refresh_top_domains_commit(log, path, commit_id)
     return keyed.read_snapshot(spark, path, GOLD_KEYS, GOLD_SCHEMA)
 
 

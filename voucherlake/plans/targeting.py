@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlake.operators import targeting as tg
-from voucherlake.operators.voucher_log import append_vouchers, read_voucher_log
+from voucherlake.operators.voucher_log import append_once, next_commit, read_voucher_log
+from voucherlake.plans.feed import bad_coordinate_events
 from voucherlake.schemas import VOUCHER_COLUMNS
 from voucherlake.session import checkpoint_root, job_dir
 from voucherlake.sources.tables import read_input, read_inputs
@@ -32,34 +33,30 @@ def target(spark: SparkSession, root: str, divisor: float = 100.0, use_gender: b
                               keep_all=keep_all)
 
 
-def _grant_and_log(spark: SparkSession, root: str, name: str, **options) -> DataFrame:
-    """Target, log the vouchers as one commit and quarantine rejected events.
+def _grant_and_log(spark: SparkSession, root: str, name: str, out_dir: str | None = None, **options) -> DataFrame:
+    """Target, log the vouchers as one commit and quarantine unreadable events.
 
-    The per-event outcomes are written once, partitioned by outcome; the
-    voucher commit and the quarantine table are both read from that table,
-    so the targeting plan runs a single time.
+    Both tables lie under ``out_dir`` and only grow: a run adds the events
+    that no earlier run has logged there. Without ``out_dir`` the run starts
+    new tables.
     """
-    result = target(spark, root, keep_all=False, **options)
-    out = job_dir(spark, name)
-    outcomes = os.path.join(out, "outcomes")
-    result.events.write.mode("overwrite").partitionBy("outcome").parquet(outcomes)
-    scored = spark.read.schema(result.events.schema).parquet(outcomes)
-    scored.filter(F.col("outcome") == "rejected").select("event_id", "latitude", "longitude", "reject_reason").write.mode(
-        "overwrite").parquet(os.path.join(out, "quarantine"))
-    vouchers = tg.voucher_rows(scored.filter(F.col("type_ad").isNotNull()))
-    log_path = os.path.join(out, "voucher_log")
-    append_vouchers(vouchers, log_path, 0)
+    vouchers = target(spark, root, **options).vouchers
+    out = out_dir or job_dir(spark, name)
+    log_path, quarantine = os.path.join(out, "voucher_log"), os.path.join(out, "quarantine")
+    append_once(bad_coordinate_events(read_input(spark, root, "dpi_events")), quarantine, next_commit(spark, quarantine))
+    append_once(vouchers, log_path, next_commit(spark, log_path))
     return read_voucher_log(spark, log_path, vouchers.schema).select(*VOUCHER_COLUMNS)
 
 
-def grant_vouchers(spark: SparkSession, root: str) -> DataFrame:
+def grant_vouchers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Batch targeting: at most one voucher per distinct event, logged once.
 
-    Distances are in the system's km/100 unit. Vouchers are appended to a
-    voucher log table and events with unreadable coordinates are written to
-    a quarantine table; the returned rows are those of the log.
+    Distances are in the system's km/100 unit. Vouchers are appended to the
+    voucher log under ``out_dir`` (default: a new one) and every event with
+    unreadable coordinates to the quarantine table beside it; the returned
+    rows are those of the log. Running again adds no voucher twice.
     """
-    return _grant_and_log(spark, root, "grant_vouchers")
+    return _grant_and_log(spark, root, "grant_vouchers", out_dir)
 
 
 def grant_vouchers_true_km(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +180,7 @@ def append_vouchers_idempotent(spark: SparkSession, root: str, runs: int = 3, re
     for k in list(range(runs)) + [retried]:
         part = events.filter(F.pmod(F.col("event_id"), F.lit(runs)) == k)
         vouchers = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range, grid=grid, hot=hot).vouchers
-        append_vouchers(vouchers, log_path, k)
+        append_once(vouchers, log_path, k)
         schema = vouchers.schema
     return read_voucher_log(spark, log_path, schema)
 

@@ -1,8 +1,8 @@
-"""Message topics: a Kafka topic when the connector is available, otherwise a
-folder of Parquet files with the same (key, value) layout.
+"""Message topics: a Kafka topic when the connector is available, otherwise folders.
 
-Both sides use Spark's own readers and writers; the folder form lets the
-streaming jobs run with a plain file source.
+Probe records are published as lines of text; landed raw messages are
+Parquet files with their position on the topic. Both use Spark's own readers
+and writers, so the streaming jobs also run with a plain file source.
 """
 
 from __future__ import annotations
@@ -14,20 +14,19 @@ from voucherlake.schemas import DPI_MESSAGES
 from voucherlake.sources.tables import stream_input
 
 
-def write_topic(messages: DataFrame, target: str, kafka_servers: str | None = None,
-                files: int | None = None) -> None:
-    """Publish ``messages`` (columns ``key``, ``value`` and any extras).
+def write_topic(messages: DataFrame, target: str, kafka_servers: str | None = None) -> None:
+    """Publish ``messages`` (text columns ``key`` and ``value``).
 
     With ``kafka_servers`` the rows go to the Kafka topic ``target``;
-    otherwise they are appended as Parquet files under the folder ``target``.
+    otherwise the values, which must hold no line break, are appended as
+    lines of text files under the folder ``target``.
     """
     if kafka_servers:
         (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
          .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
          .option("topic", target).save())
         return
-    out = messages.repartition(files) if files else messages
-    out.write.mode("append").parquet(target)
+    messages.select("value").write.mode("append").text(target)
 
 
 def land_messages(messages: DataFrame, target: str, files: int) -> None:

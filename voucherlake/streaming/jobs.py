@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from voucherlake.functions.json import decode_events
 from voucherlake.operators import keyed, ranking
 from voucherlake.operators import targeting as tg
-from voucherlake.operators.voucher_log import append_vouchers
+from voucherlake.operators.voucher_log import append_once
 from voucherlake.schemas import DPI_EVENTS, EVENT_FIELDS, VOUCHER_LOG
 from voucherlake.sources.tables import stream_input
 
@@ -90,7 +90,8 @@ class VoucherBatch:
             result = tg.assign_vouchers(good, subs, self.slots, self.pairs, divisor=self.divisor,
                                         key=MESSAGE_KEY, grid=self.grid,
                                         latest_subscribers=callable(self.subscribers))
-            append_vouchers(result.vouchers, self.vouchers_path, batch_id, MESSAGE_KEY)
+            # The stream's state has removed repeated messages, so the log is not searched for them.
+            append_once(result.vouchers, self.vouchers_path, batch_id, MESSAGE_KEY, repeats=False)
             corrupt = batch.filter(F.col("status") != "ok").select(
                 *MESSAGE_KEY, F.lit("corrupt_message").alias("reason"))
             rejected = result.rejected.select(*MESSAGE_KEY, "reject_reason").withColumnRenamed("reject_reason", "reason")
@@ -161,17 +162,24 @@ class HourlyVoucherCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Both are read more than once; unstored, each read would run the stateful plan again.
+        batch = batch.persist()
         result = tg.assign_vouchers(batch, self.subs, self.slots, self.pairs, age_range=self.age_range,
                                     grid=self.grid)
         granted = result.events.filter(F.col("type_ad").isNotNull() & F.col("event_time").isNotNull())
-        counts = (granted.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
-                                  "store_id", "type_ad")
-                  .agg(F.count(F.lit(1)).alias("vouchers")))
-        if keyed.table_exists(spark, self.path):
-            stored = keyed.read_snapshot(spark, self.path, self.KEYS, self.SCHEMA, as_of=batch_id - 1)
-            touched = stored.join(counts.select(*self.KEYS), self.KEYS, "left_semi")
-            counts = touched.unionByName(counts).groupBy(*self.KEYS).agg(F.sum("vouchers").alias("vouchers"))
-        keyed.upsert(counts, self.path, self.KEYS, ["vouchers"], batch_id, schema=self.SCHEMA)
+        new = (granted.groupBy(F.window("event_time", "1 hour").start.alias("window_start"),
+                               "store_id", "type_ad")
+               .agg(F.count(F.lit(1)).alias("vouchers"))).persist()
+        try:
+            counts = new
+            if keyed.table_exists(spark, self.path):
+                stored = keyed.read_snapshot(spark, self.path, self.KEYS, self.SCHEMA, as_of=batch_id - 1)
+                touched = stored.join(new.select(*self.KEYS), self.KEYS, "left_semi")
+                counts = touched.unionByName(new).groupBy(*self.KEYS).agg(F.sum("vouchers").alias("vouchers"))
+            keyed.upsert(counts, self.path, self.KEYS, ["vouchers"], batch_id, schema=self.SCHEMA)
+        finally:
+            new.unpersist()
+            batch.unpersist()
 
 
 def vouchers_by_hour_stream(events: DataFrame, subscribers: DataFrame, campaigns: DataFrame, pairs: DataFrame,
