@@ -374,6 +374,9 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
         slots.select(*[c(x).alias(f"s_{x}") for x in
                        ["slot", "latitude", "longitude", "target_radius", "min_age", "max_age", "target_gender"]]),
         "s_latitude", "s_longitude", c("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
+    # Small, and read by the cover lookup, the pruning and their counts.
+    checkpoint_root(ev.sparkSession)
+    st = st.checkpoint()
     names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
     covers = _covering_lookup(st, grid, divisor, lo, hi, use_gender)
     st = _possible_winners(st, covers, lo, hi)
@@ -396,7 +399,6 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     # A reliable checkpoint (in the shared checkpoint folder) computes them
     # once, keeps their partitioning and cuts the lineage, so a lost
     # executor does not recompute the joins.
-    checkpoint_root(ev.sparkSession)
     ev = ev.checkpoint(eager=True)
 
     ekeys = ["msisdn", SALT, *keys]
