@@ -8,6 +8,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def test_overlaps_equal_brute_force(spark, texts):
     assert decontamination.find_overlaps(texts(docs), benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
-def test_bigram_model_sums_to_one_and_beats_unigrams(texts):
+def test_language_model_sums_to_one_and_beats_unigrams(texts):
     rng = random.Random(2)
     follow = {w: rng.sample("abcdefghij", 3) for w in "abcdefghij"}
 
@@ -98,6 +99,19 @@ def test_bigram_model_sums_to_one_and_beats_unigrams(texts):
     assert all(math.isfinite(v) for v in ends.values()) and rows[11]["n_known"] == 2
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_sees_earlier_words(texts, order):
+    model = language_model.train(texts(["a x y b"] * 6 + ["c x y d"] * 6 + ["a x b", "c x d"] * 3 + [None, "x"]), order)
+    score = lambda t: next(language_model.Scorer(model).score([t]))[3]
+    assert (score("a x b") > score("a x d") + 0.1) == (order > 2) and (score("a x y b") > score("a x y d") + 0.1) == (order > 3)
+    # All words that can follow some others, the end and one unknown word among them, share a probability of one.
+    scorer, vocabulary = language_model.Scorer(model), language_model.Vocabulary(model.folder, model.sizes)
+    for before in (b"a x y", b"x c x", b"y new a", b"new new new"):
+        ids = vocabulary.ids([before.split()[-order + 1:]])
+        grams = np.array([[*ids, last] for last in range(vocabulary.size + 1)], np.uint32)
+        assert scorer.chances(grams)[1].sum() == pytest.approx(1, abs=1e-6)
+
+
 def test_secrets_are_told_from_lookalikes(texts):
     # Made-up credentials and lookalikes.
     rng = random.Random(4)
