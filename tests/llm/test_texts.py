@@ -126,6 +126,26 @@ def test_secrets_are_told_from_lookalikes(texts):
     assert out[len(rows) - 3] is None and out[len(rows) - 1] == rows[-1]
 
 
+def test_assigned_and_letters_only_secrets_are_found(texts):
+    # Made-up passwords and keys.
+    secret = ["Tr0ub4dor&3", "xkqjzvwpqmtrbnsd", "correct-horse-battery-staple", "QxZvKjWpTgBnRmLcHdYs", "f7#Kq!x9"]
+    rows = [f"we log in with password={s} and go on" for s in secret] + ['then token: "horse staple battery correct"', "then QxZvKjWpTgBnRmLcHdYs came by mail"]
+    out = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(texts(rows)).collect()}
+    assert [out[i] for i in range(len(secret))] == [f"we log in with password={secret_scan.REDACTED} and go on"] * len(secret)
+    assert out[len(secret)] == f'then token: "{secret_scan.REDACTED}"' and out[len(secret) + 1] == f"then {secret_scan.REDACTED} came by mail"
+
+
+def test_texts_without_secrets_stay_as_they_are(texts):
+    rows = ["a state-of-the-art design", "on 2024-01-01T12 it began", "incomprehensibilities and telecommunications everywhere", "see src/main/resources/index",
+            "The author: Smith. The password: it must be long", "Donaudampfschifffahrtsgesellschaft", None, ""]
+    out = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(texts(rows)).collect()}
+    assert [out[i] for i in range(len(rows))] == rows
+
+
+def test_overlapping_spans_are_joined():
+    assert secret_scan.merge_spans([(5, 3), (1, 10), (11, 2), (20, 1), (12, 4)]) == [(20, 1), (11, 5), (1, 10)]
+
+
 def test_clauses_weigh_more_than_words():
     lexicon = toxicity.Lexicon({"idiot$": 4.0, "blark": 4.0})
     weigh = lambda t: lexicon.evidence(t)[0]
