@@ -137,7 +137,7 @@ def test_assigned_and_letters_only_secrets_are_found(texts):
 
 def test_texts_without_secrets_stay_as_they_are(texts):
     rows = ["a state-of-the-art design", "on 2024-01-01T12 it began", "incomprehensibilities and telecommunications everywhere", "see src/main/resources/index",
-            "The author: Smith. The password: it must be long", "Donaudampfschifffahrtsgesellschaft", None, ""]
+            "The author: Smith. The password: it must be long", "Donaudampfschifffahrtsgesellschaft", "INTERNATIONAL COMMUNICATIONS", None, ""]
     out = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(texts(rows)).collect()}
     assert [out[i] for i in range(len(rows))] == rows
 

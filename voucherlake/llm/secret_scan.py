@@ -75,7 +75,7 @@ def example_findings() -> list[tuple[str, str, str, float]]:
     """Invented findings as (candidate, before, after, label), the same on every call."""
     rng = random.Random(17)
     lower, letters, digits = string.ascii_lowercase, string.ascii_letters, string.digits
-    keys = [lower, letters, letters + digits, letters + digits, lower + digits, string.ascii_uppercase + digits, letters + digits + "+/"]
+    keys = [lower, string.ascii_uppercase, letters, letters + digits, letters + digits, lower + digits, string.ascii_uppercase + digits, letters + digits + "+/"]
     some = lambda chars, least, most: "".join(rng.choices(chars, k=rng.randint(least, most)))
     say = lambda n: " ".join(rng.choices(_COMMON, k=n))
     rows = []
@@ -94,7 +94,8 @@ def example_findings() -> list[tuple[str, str, str, float]]:
         add(1, rng.choice("-_.").join(rng.choices(_COMMON, k=4)), name, quote)
         add(1, say(4), name, '"')
         for mark in ("-", "_", "/", ""):
-            add(0, mark.join(rng.choices(_COMMON, k=rng.randint(2, 4))))
+            for case in (str.lower, str.upper, str.title):
+                add(0, case(mark.join(rng.choices(_COMMON, k=rng.randint(2, 4)))))
         add(0, word)
         add(0, word + "".join(w.capitalize() for w in rng.choices(_COMMON, k=2)))
         add(0, f"{rng.randint(1950, 2050)}-{rng.randint(1, 12):02}-{rng.randint(1, 28):02}" + rng.choice(["", f"T{rng.randint(0, 23):02}"]))
