@@ -195,3 +195,9 @@ def test_articles_are_cut_out(spark):
     assert found[0] == "Big & small\n\nOne two three\n\nFour <five> six"
     assert (found[1], found[2], found[3]) == ("", "", "just text")
     assert found[9] == "Own words 5\n\nand more 5"
+
+
+@pytest.mark.parametrize("name", ["content with-sidebar", "no-sidebar", "post tag-search", "comments-open", "sidebar"])
+def test_a_name_does_not_take_the_story(name):
+    page = f'<div class="{name}"><p>A story of many words.</p><div class="site-footer">Us</div></div><div class="main-nav">Home</div>'
+    assert [text for *_, text in page_text.read_blocks(page)] == ["A story of many words."]

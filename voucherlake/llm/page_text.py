@@ -34,11 +34,12 @@ _BLOCKS = set("address article aside blockquote body center dd details dialog di
               "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = set("nav footer aside form button dialog menu label input".split())
-# Parts of class, id and role names that mark what surrounds an article.
-_NOT_TEXT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|newsletter|subscri\w+|signup|sidebar|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|share|sharing|social|related|recommend\w*|comments?|disqus|replies|"
-    r"popup|modal|overlay|login|search|pagination|pager|widget|toolbar|complementary|contentinfo|skip|paywall)(?:$|[\s_-])", re.I)
+# Class, id and role names that mark what surrounds an article: whole names made of these words, and of words of place and form.
+_MARKS = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|alert|newsletter|subscri\w+|signup|sidebar|"
+          r"nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|share|sharing|social|related|recommend\w*|comments?|disqus|replies|"
+          r"popup|modal|overlay|login|search|pagination|pager|widget|toolbar|complementary|contentinfo|skip|paywall)")
+_PLACES = r"(?:site|main|page|global|top|bottom|left|right|primary|secondary|box|block|bar|container|wrapper|wrap|inner|area|section|list|links?|items?|posts|articles|stories|buttons?|icons?|form|thread|\d+)"
+_NOT_TEXT_NAMES = re.compile(rf"(?<!\S)(?:{_PLACES}[_-]+)*{_MARKS}(?:[_-]+(?:{_MARKS}|{_PLACES}))*(?!\S)", re.I)
 _CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
@@ -46,10 +47,22 @@ def read_blocks(page: str | None) -> list[tuple[int, int, bool, str]]:
     """Text blocks of a page outside marked surroundings, in page order.
 
     Each is (hash of the path of tags and classes, hash of the parent's
-    path, whether it stands inside an article or main element, text).
+    path, whether it stands inside an article or main element, text). A name
+    alone does not take out a branch that holds most of the page's text.
     """
-    blocks, parts = [], []
-    stack = [("", "", False, False)]  # tag, path, skipped, inside the article
+    blocks, sizes, total = _parse(page, frozenset())
+    most = frozenset(at for at, size in sizes.items() if 2 * size > total)
+    return _parse(page, most)[0] if most else blocks
+
+
+def _parse(page: str | None, kept: frozenset[int]) -> tuple[list[tuple[int, int, bool, str]], dict[int, int], int]:
+    """The blocks, the text lengths of the branches marked by name, by position, and that of the page.
+
+    Branches at the positions ``kept`` stay in spite of their names.
+    """
+    blocks, parts, sizes, total = [], [], {}, 0
+    # Tag, path, skipped, inside the article, skipped for more than a name, position if marked by name, text before it.
+    stack = [("", "", False, False, False, None, 0)]
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -59,16 +72,22 @@ def read_blocks(page: str | None) -> list[tuple[int, int, bool, str]]:
             blocks.append((xxhash.xxh3_64_intdigest(stack[owner][1]) >> 1,
                            xxhash.xxh3_64_intdigest(stack[max(owner - 1, 0)][1]) >> 1, stack[owner][3], text))
 
+    def leave(i: int) -> None:
+        sizes.update((at, total - before) for *_, at, before in stack[i:] if at is not None)
+        del stack[i:]
+
     def close(tags: set[str], within: set[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
             if stack[i][0] in tags:
-                del stack[i:]
+                leave(i)
                 return
             if stack[i][0] in within:
                 return
 
     for token in _TOKEN.finditer(page or ""):
         if token["text"]:
+            if not stack[-1][4]:
+                total += len(token["text"].strip())
             if not stack[-1][2]:
                 parts.append(token["text"])
             continue
@@ -88,17 +107,20 @@ def read_blocks(page: str | None) -> list[tuple[int, int, bool, str]]:
             close({"p"}, _BLOCKS - {"p"})
             if tag in _CLOSES_ITSELF:
                 close(_CLOSES_ITSELF[tag], {"ul", "ol", "dl", "table"})
-        _, path, skipped, inside = stack[-1]
+        _, path, skipped, inside, barred, _, _ = stack[-1]
         names = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(token["attrs"])} if token["attrs"] else {}
         label = " ".join(names[k] for k in ("class", "id", "role") if names.get(k))
         core = tag in ("article", "main")
-        skipped = (skipped or tag in _NOT_TEXT or tag == "header" and not inside or "hidden" in names
-                   or names.get("aria-hidden") == "true" or "display:none" in names.get("style", "").replace(" ", "")
-                   or bool(label) and tag != "body" and bool(_NOT_TEXT_NAMES.search(label)))
+        other = (tag in _NOT_TEXT or tag == "header" and not inside or "hidden" in names
+                 or names.get("aria-hidden") == "true" or "display:none" in names.get("style", "").replace(" ", ""))
+        marked = bool(label) and tag != "body" and bool(_NOT_TEXT_NAMES.search(label))
+        skipped = skipped or other or marked and token.start() not in kept
         if not token["attrs"].endswith("/"):
-            stack.append((tag, f"{path}/{tag}.{names.get('class', '')}", skipped, inside or core))
+            stack.append((tag, f"{path}/{tag}.{names.get('class', '')}", skipped, inside or core, barred or other,
+                          token.start() if marked else None, total))
     flush()
-    return blocks
+    leave(1)
+    return blocks, sizes, total
 
 
 def dull_nodes(pages: DataFrame) -> DataFrame:
