@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voucherlake.llm import byte_bpe, decontamination, language_model, page_text, secret_scan, token_counts, toxicity, url_lists
+from voucherlake.llm import byte_bpe, decontamination, jobs, language_model, page_text, secret_scan, token_counts, toxicity, url_lists
 from voucherlake.llm.storage import tokenizer_file
 
 
@@ -51,6 +51,16 @@ def test_counts_equal_the_library_and_are_cached(spark, texts, tmp_path):
     assert token_counts.read_cache(spark, cache).count() == len(set(t or "" for t in ODD)) + 1
 
 
+def test_token_counts_last_over_runs(spark, texts, tmp_path, monkeypatch):
+    texts(["one text", "another"]).write.parquet(str(tmp_path / "documents.parquet"))
+    caches, count = [], token_counts.count_tokens
+    monkeypatch.setattr(token_counts, "count_tokens", lambda docs, model, cache: caches.append(cache) or count(docs, model, cache))
+    first, second = (sorted(jobs.document_token_counts(spark, str(tmp_path)).collect()) for _ in range(2))
+    assert first == second and caches[0] == caches[1]
+    stored = token_counts.read_cache(spark, caches[0])
+    assert stored.count() == stored.distinct().count() >= 2
+
+
 def test_overlaps_equal_brute_force(spark, texts):
     rng = random.Random(1)
     words = lambda n: " ".join(rng.choices("alpha beta gamma delta epsilon zeta eta theta iota Élan".split(), k=n))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voucherlake.llm import (byte_bpe, decontamination, language_model, ngram_join, page_text, secret_scan, token_counts,
                              toxicity, vector_links)
 from voucherlake.llm.storage import held_out, read_table, tokenizer_file
-from voucherlake.session import job_dir
+from voucherlake.session import checkpoint_root
 
 MAX_TOKENS = 4096
 
@@ -23,10 +25,18 @@ def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return byte_bpe.round_trip_digests(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
-def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds the context length."""
+def document_token_counts(spark: SparkSession, root: str, cache_path: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context length.
+
+    Later runs encode only new contents: counts are kept in ``cache_path``, by
+    default in the folder that ``spark.checkpoint.dir`` names. Without that
+    setting they last as long as the session's own checkpoint folder.
+    """
+    # The context's checkpoint folder is a new one below the setting for each application.
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+    cache_path = cache_path or os.path.join(shared, "token-counts")
     docs = token_counts.count_tokens(read_table(spark, root, "documents").select("doc_id", "text"),
-                                     tokenizer_file("piece_bpe_32k.model"), job_dir(spark, "token-counts"))
+                                     tokenizer_file("piece_bpe_32k.model"), cache_path)
     return docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                        "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
 
