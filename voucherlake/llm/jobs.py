@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherlake.llm import (byte_bpe, decontamination, language_model, ngram_join, page_text, secret_scan, token_counts,
-                             toxicity, vector_links)
+from voucherlake.llm import (byte_bpe, decontamination, language_model, license_scan, ngram_join, page_text, resampling,
+                             secret_scan, token_counts, toxicity, vector_links)
 from voucherlake.llm.storage import held_out, read_table, tokenizer_file
 from voucherlake.session import checkpoint_root
 
@@ -80,3 +80,23 @@ def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document names a common licence, and all licences that it states in any form."""
+    found = license_scan.scan_licenses(read_table(spark, root, "documents"))
+    common = F.filter("notices", lambda n: n["phrase"].isin(*license_scan.COMMON_NOTICES))
+    places, text = F.transform("common", lambda n: n["word"]), lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    stated = F.concat("notices.license", F.flatten("expressions.licenses"))
+    return found.withColumn("common", common).select(
+        "doc_id", "n_words", F.size("common").cast("long").alias("n_base"), F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"), text(F.col("common.license")).alias("base_labels"),
+        text(stated).alias("labels"), "score", F.size(F.col("expressions")).cast("long").alias("n_expressions"),
+        # Null without an expression: notices alone do not say what may be chosen.
+        F.when(F.size("expressions") > 0, F.forall("expressions", lambda e: e["accepted"])).alias("accepted"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark in its words."""
+    return resampling.draw_like_target(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")

@@ -46,6 +46,15 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, _UPPER, _UPPER.lower()))
 
 
+# A byte table: A-Z in lower case, every other ASCII character but letters and digits as a space.
+_WORDS_ONLY = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
+
+
+def spaced_words(raw: bytes) -> bytes:
+    """A UTF-8 text of the same length with only its words left, in lower case, and spaces between them."""
+    return raw.translate(_WORDS_ONLY)
+
+
 def with_text_hash(docs: DataFrame) -> DataFrame:
     """Add a hash of the text; with ``doc_id`` it names a row's content.
 
