@@ -107,3 +107,25 @@ def domain_key(domain: Column) -> Column:
     letter at the end of a word as inside one.
     """
     return F.lower(F.replace(domain, F.lit("\u03a3"), F.lit("\u03c3")))
+
+
+def edge_trimmed(text: Column) -> Column:
+    """Text without spaces, tabs and line breaks at its ends; null if nothing is left."""
+    return F.nullif(F.trim(text, F.lit(" \t\n\r")), F.lit(""))
+
+
+def clean_phone(msisdn: Column) -> Column:
+    """A phone number in its national form: trimmed, country prefix 84 or +84 replaced by 0."""
+    number = edge_trimmed(msisdn)
+    return F.when(number.rlike(r"^\+?84[0-9]{9}\z"), F.concat(F.lit("0"), F.right(number, F.lit(9)))).otherwise(number)
+
+
+def clean_domain(domain: Column) -> Column:
+    """A host name trimmed, without slashes at its end, in the letter case of catalogue keys."""
+    return F.nullif(domain_key(F.rtrim(edge_trimmed(domain), F.lit("/"))), F.lit(""))
+
+
+def degrees_within(text: Column, limit: float) -> Column:
+    """A coordinate read from text; null if unreadable, not a number, or beyond ``limit`` degrees."""
+    value = parse_coordinate(text)
+    return F.when(value.between(-limit, limit), value)  # NaN sorts above every number
