@@ -34,9 +34,10 @@ parsed AS (
   FROM trimmed
 )"""
 
-# First-match targeting. {divisor}: km divisor; {gender_rule}: extra
-# predicate for the age-band rules; {slots}: the campaign visiting order.
-_FIRST_MATCH = r"""
+# Every rule an event and a store meet, and each event's best store. {divisor}:
+# km divisor; {gender_rule}: extra predicate for the age-band rules; {slots}:
+# the campaign visiting order.
+_RULE_HITS = r"""
 WITH """ + _PREPARED_EVENTS + r""",
 slots AS ({slots}),
 pair_dom AS (
@@ -64,6 +65,9 @@ hits AS (
 best AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY slot, prio) AS rn FROM hits) WHERE rn = 1
 )
+"""
+
+_FIRST_MATCH = _RULE_HITS + r"""
 SELECT event_id, nullif(msisdn, '') AS msisdn, nullif(province_name, '') AS province_name,
        nullif(province_id, '') AS province_id, nullif(new_category, '') AS new_category,
        nullif(domain, '') AS domain, store_id, nullif(store_name, '') AS store_name,
@@ -87,6 +91,13 @@ FIRST_MATCH_VOUCHERS_BY_GENDER_SQL = _FIRST_MATCH.format(divisor="100.0", gender
                                                          slots=_ALL_SLOTS)
 FIRST_MATCH_VOUCHERS_SHADOWED_SQL = _FIRST_MATCH.format(divisor="100.0", gender_rule="", slots=_SHADOWED_SLOTS)
 
+# Events each store meets by any rule, and those it wins.
+WIN_RATE_SQL = _RULE_HITS.format(divisor="100.0", gender_rule="", slots=_ALL_SLOTS) + """
+SELECT c.store_id, coalesce(m.n, 0) AS matched, coalesce(w.n, 0) AS won, coalesce(w.n, 0) / m.n AS win_rate
+FROM campaigns c LEFT JOIN (SELECT store_id, count(*) AS n FROM hits GROUP BY store_id) m USING (store_id)
+LEFT JOIN (SELECT store_id, count(*) AS n FROM best GROUP BY store_id) w USING (store_id)
+"""
+
 # Vouchers and distinct subscribers per (store, rule) of a first-match run.
 REACH_BY_RULE_SQL = ("SELECT store_id, type_ad, count(*) AS vouchers, count(DISTINCT msisdn) AS subscribers FROM ("
                      + FIRST_MATCH_VOUCHERS_SQL + ") v GROUP BY store_id, type_ad")
