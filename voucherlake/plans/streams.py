@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voucherlake.operators import keyed
 from voucherlake.session import job_dir
 from voucherlake.sources.tables import read_input, table_path
-from voucherlake.sources.topics import land_messages, read_message_stream
+from voucherlake.sources.topics import land_in_order, land_messages, read_message_stream
 from voucherlake.streaming import jobs
 
 
@@ -76,6 +76,18 @@ def stream_vouchers_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_hourly_counts(spark, out)
 
 
+def stream_grants_per_minute(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Vouchers per minute and rule, from the messages in the order in which they were received.
+
+    The messages are landed in ``batches`` files first, one per micro-batch.
+    """
+    out, landing = job_dir(spark, "minute_stream"), os.path.join(job_dir(spark, "ordered_messages"), "dpi_messages")
+    land_in_order(read_input(spark, root, "dpi_messages"), landing, batches)
+    jobs.grants_per_minute_stream(read_message_stream(spark, landing, files_per_trigger=1), read_input(spark, root, "subscribers"),
+                                  read_input(spark, root, "campaigns"), read_input(spark, root, "campaign_domains"), out)
+    return jobs.read_grants_per_minute(spark, out)
+
+
 def resume_voucher_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stop and restart the voucher stream between micro-batches over the message topic.
 

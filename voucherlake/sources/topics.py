@@ -40,6 +40,20 @@ def land_messages(messages: DataFrame, target: str, files: int) -> None:
      .write.mode("overwrite").parquet(target))
 
 
+def land_in_order(messages: DataFrame, target: str, slices: int) -> None:
+    """Land raw topic messages as ``slices`` files, each written after those with earlier messages.
+
+    File sources deliver files by their time of writing, so a stream sees no
+    message before one that was received earlier, however many it takes at once.
+    """
+    at = F.unix_micros("received_at")
+    cuts = messages.agg(F.percentile_approx(at, [i / slices for i in range(1, slices)])).first()[0] or []
+    bounds = [None, *sorted(set(cuts)), None]
+    for low, high in zip(bounds, bounds[1:]):
+        later = F.lit(True) if low is None else at > low
+        messages.filter(later if high is None else later & (at <= high)).coalesce(1).write.mode("append").parquet(target)
+
+
 def read_message_stream(spark: SparkSession, source: str, kafka_servers: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the probe topic from the earliest offset.

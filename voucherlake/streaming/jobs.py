@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from voucherlake.functions.json import decode_events
 from voucherlake.operators import keyed, ranking
 from voucherlake.operators import targeting as tg
+from voucherlake.operators.lookup_targeting import campaign_lookups, granted_rules
 from voucherlake.operators.voucher_log import append_once
 from voucherlake.schemas import DPI_EVENTS, EVENT_FIELDS, VOUCHER_LOG
 from voucherlake.sources.tables import stream_input
@@ -195,6 +196,43 @@ def read_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
                                HourlyVoucherCounts.SCHEMA)
 
 
+# --------------------------------------------------------------------------- grants per minute
+
+MINUTE_KEYS = ["window_start", "type_ad"]
+MINUTE_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("type_ad", T.IntegerType()),
+                              T.StructField("vouchers", T.LongType())])
+
+
+def grants_per_minute_stream(messages: DataFrame, subscribers: DataFrame, campaigns: DataFrame, pairs: DataFrame,
+                             out_dir: str, watermark: str = "10 minutes", available_now: bool = True):
+    """Vouchers granted per minute of arrival and rule, published after every micro-batch.
+
+    Positions of messages and counts of minutes stay in the stream's state
+    until the watermark has passed them, so the state does not grow with the
+    stream. A message delivered again counts once, and one that arrives behind
+    the watermark no more. Campaigns and subscribers are read when the stream
+    starts; each number's first row counts. A batch that is run again publishes
+    the same counts under the same commit.
+    """
+    first = tg.first_subscriber_rows(subscribers).select("msisdn", "age").checkpoint()
+    lookups = campaign_lookups(campaigns, pairs, tg.subscriber_age_range(subscribers))
+    new = messages.withWatermark("received_at", watermark).dropDuplicates([*MESSAGE_KEY, "received_at"])
+    decoded = new.select("received_at", decode_events(F.col("payload")).alias("_m")).filter("_m.status = 'ok'")
+    granted = granted_rules(decoded.select("received_at", *[f"_m.{f}" for f in EVENT_FIELDS]), first, lookups)
+    counts = granted.groupBy(F.window("received_at", "1 minute").alias("w"), "type_ad").agg(F.count(F.lit(1)).alias("vouchers"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(batch.select(F.col("w.start").alias("window_start"), "type_ad", "vouchers"), os.path.join(out_dir, "minutes"),
+                     MINUTE_KEYS, ["vouchers"], batch_id, schema=MINUTE_SCHEMA)
+
+    return _run(counts.writeStream.outputMode("update").foreachBatch(publish), os.path.join(out_dir, "checkpoint"), available_now)
+
+
+def read_grants_per_minute(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest count of every minute and rule with vouchers."""
+    return keyed.read_snapshot(spark, os.path.join(out_dir, "minutes"), MINUTE_KEYS, MINUTE_SCHEMA)
+
+
 # --------------------------------------------------------------------------- voucher log
 
 def voucher_log_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
