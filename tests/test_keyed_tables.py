@@ -78,3 +78,45 @@ def test_insert_if_absent(spark):
     assert sorted(tuple(r) for r in new.collect()) == [("02", 40)]
     again = insert_ignore(stored.unionByName(new), incoming, "msisdn")
     assert again.count() == 0
+
+
+def _damage(folder, keep_footer=False):
+    """Spoil the data of a folder's files; with their footers kept, only their statistics can be read."""
+    for file in folder.glob("*.parquet"):
+        data = file.read_bytes()
+        (file.parent / f".{file.name}.crc").unlink()
+        footer = int.from_bytes(data[-8:-4], "little") + 8
+        file.write_bytes(b"PAR1" + b"\xff" * (len(data) - footer - 4) + data[-footer:] if keep_footer else b"spoilt")
+
+
+def test_reads_start_from_the_latest_snapshot(spark, tmp_path):
+    path, keys = str(tmp_path / "t"), ["new_category", "domain"]
+    rows = lambda n: spark.createDataFrame([("News", "a", n), ("News", f"d{n % 4}", n), (None, None, n)], SCHEMA)
+    for n in range(1, 13):
+        keyed.upsert(rows(n), path, keys, ["access_count"], n, delete_missing=n == 7, snapshot_every=5)
+    assert keyed.snapshot_commits(spark, path) == [5, 10]
+    # Deleted by commit 7 and written again since, or not.
+    after = {n: _rows(keyed.read_as_of(spark, path, keys, n)) for n in (6, 9, 11, 12)}
+    assert after[12] == sorted([(None, None, 12), ("News", "a", 12), *[("News", f"d{n % 4}", n) for n in (9, 10, 11, 12)]], key=repr)
+    assert after[9] == sorted([(None, None, 9), ("News", "a", 9), *[("News", f"d{n % 4}", n) for n in (7, 8, 9)]], key=repr)
+    keyed.upsert(spark.createDataFrame([("News", "late", 1)], SCHEMA), path, keys, ["access_count"], 9)  # an earlier commit is replaced
+    assert ("News", "late", 1) in _rows(keyed.read_snapshot(spark, path, keys))
+    for n in range(1, 11):
+        _damage(tmp_path / "t" / f"commit_id={n}")
+    # Without a declared schema Spark would take it from the first file.
+    declared = spark.createDataFrame([], SCHEMA).schema
+    assert len(_rows(keyed.read_as_of(spark, path, keys, 11, declared))) == 6
+
+
+def test_new_ids_are_appended_without_reading_old_ones(spark, tmp_path):
+    from voucherlake.operators.voucher_log import append_once, read_voucher_log
+    path = str(tmp_path / "log")
+    events = lambda a, b: spark.range(a, b).withColumnRenamed("id", "event_id")
+    append_once(events(0, 1000), path, 0, within=(0, 999))
+    _damage(tmp_path / "log" / "commit_no=0", keep_footer=True)
+    append_once(events(1000, 1010), path, 1, within=(1000, 1009))
+    append_once(events(1005, 1015), path, 2, within=(1005, 1014))
+    found = read_voucher_log(spark, path, events(0, 1).schema).filter("commit_no > 0").collect()
+    assert sorted(r.event_id for r in found) == list(range(1000, 1015))
+    with pytest.raises(Exception):
+        append_once(events(5, 6), path, 3, within=(5, 5))

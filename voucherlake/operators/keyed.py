@@ -13,8 +13,9 @@ Reads are plain DataFrame plans over that layout:
 * incremental since n: the latest version of keys written by ``commit_id > n``;
 
 and the commit filters are partition filters, so only the needed files are
-listed and scanned. Keys compare null-safely. The design assumes a single
-writer per table.
+scanned. A table with many commits can keep full snapshots beside its log; a
+snapshot read then starts from the latest one and reads only later commits.
+Keys compare null-safely. The design assumes a single writer per table.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 
 COMMIT = "commit_id"
 DELETED = "is_deleted"
+SNAPSHOTS = "_snapshots"  # readers of the log skip folders with this underscore
 
 
 def _keys_equal(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -93,10 +95,35 @@ def read_snapshot(spark: SparkSession, path: str, keys: Sequence[str], schema: T
     log = read_log(spark, path, schema)
     if as_of is not None:
         log = log.filter(F.col(COMMIT) <= F.lit(int(as_of)))
+    kept = [n for n in snapshot_commits(spark, path) if as_of is None or n <= as_of]
+    if kept:
+        start = max(kept)
+        whole = spark.read.schema(log.drop(DELETED, COMMIT).schema).parquet(f"{path}/{SNAPSHOTS}/{start}").withColumns(
+            {DELETED: F.lit(False), COMMIT: F.lit(start).cast("long")})
+        log = log.filter(F.col(COMMIT) > F.lit(start)).unionByName(whole)
     latest = latest_per_key(log, keys)
     return latest.filter(~F.col(DELETED)).drop(DELETED, COMMIT)
 
 
+def snapshot_commits(spark: SparkSession, path: str) -> list[int]:
+    """The commits after which a full snapshot was stored."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    whole = [s.getPath() for s in fs.listStatus(folder)
+             if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]  # an interrupted write has none
+    return sorted(int(p.getName()) for p in whole)
+
+
+def write_snapshot(spark: SparkSession, path: str, keys: Sequence[str], commit_id: int, schema: T.StructType | None = None) -> None:
+    """Store the table's rows as they were after ``commit_id``, for later reads to start from."""
+    before = read_snapshot(spark, path, keys, schema, as_of=commit_id - 1).withColumns({DELETED: F.lit(False), COMMIT: F.lit(commit_id - 1).cast("long")})
+    commit = read_log(spark, path, schema).filter(F.col(COMMIT) == F.lit(int(commit_id)))
+    rows = latest_per_key(before.unionByName(commit), keys).filter(~F.col(DELETED)).drop(DELETED, COMMIT)
+    rows.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/{commit_id}")
+
+
 def read_as_of(spark: SparkSession, path: str, keys: Sequence[str], commit_id: int,
                schema: T.StructType | None = None) -> DataFrame:
     """Time travel: the table as it was after commit ``commit_id``."""
@@ -137,7 +164,7 @@ def incremental_cursor(history_rows: Sequence) -> int:
 
 
 def upsert(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str], commit_id: int,
-           delete_missing: bool = False, schema: T.StructType | None = None) -> None:
+           delete_missing: bool = False, schema: T.StructType | None = None, snapshot_every: int = 0) -> None:
     """Upsert ``df`` as commit ``commit_id``.
 
     Rows are first pre-combined to one per key. New keys are inserted and
@@ -145,16 +172,23 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str
     ``delete_missing`` every key present before this commit but absent from
     ``df`` gets a tombstone. Tombstones are computed against commits strictly
     before ``commit_id``, so re-running a commit yields the same partition.
+    With ``snapshot_every`` a full snapshot is stored after each commit whose id
+    is a multiple of it, so that reads never go through more commits than that.
     """
     spark = df.sparkSession
     incoming = precombine(df, keys, order_by).withColumn(DELETED, F.lit(False))
     out = incoming
     if delete_missing and table_exists(spark, path):
-        before = read_log(spark, path, schema or df.schema).filter(F.col(COMMIT) < F.lit(int(commit_id)))
-        current = latest_per_key(before, keys).filter(~F.col(DELETED)).drop(COMMIT)
+        current = read_snapshot(spark, path, keys, schema or df.schema, as_of=commit_id - 1)
         gone = current.join(incoming, _keys_equal(current, incoming, keys), "left_anti")
         out = incoming.unionByName(gone.withColumn(DELETED, F.lit(True)))
     write_commit(out, path, commit_id)
+    # Snapshots that hold an earlier version of this commit are stored anew, too.
+    due = {n for n in snapshot_commits(spark, path) if n >= commit_id}
+    if snapshot_every and commit_id % snapshot_every == 0:
+        due.add(commit_id)
+    for n in sorted(due):
+        write_snapshot(spark, path, keys, n, schema or df.schema)
 
 
 def overwrite_keyed(df: DataFrame, path: str, keys: Sequence[str], order_by: Sequence[str],

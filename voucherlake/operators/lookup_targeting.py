@@ -41,13 +41,13 @@ def campaign_lookups(campaigns: DataFrame, pairs: DataFrame, ages: tuple[int, in
     checkpoint_root(campaigns.sparkSession)
     slots = tg.campaign_slots(campaigns)
     grid = grid_for_radii(tg.max_radius_km(slots, divisor))
-    by_domain, by_category = tg._slot_lookups(slots, pairs, *ages, use_gender=False)
+    by_domain, by_category = tg.slot_lookups(slots, pairs, *ages, use_gender=False)
     names = ["slot", "latitude", "longitude", "target_radius", "min_age", "max_age", "target_gender"]
     cells = circle_cells(slots.select(*[F.col(n).alias(f"s_{n}") for n in names]), "s_latitude", "s_longitude",
                          F.col("s_target_radius") * divisor, grid, "_scell").checkpoint()
-    covering = tg._covering_lookup(cells, grid, divisor, *ages, use_gender=False).checkpoint()
+    covering = tg.covering_lookup(cells, grid, divisor, *ages, use_gender=False).checkpoint()
     store = F.struct(*[F.col(f"s_{n}").alias(n) for n in names[:-1]])
-    by_cell = tg._possible_winners(cells, covering, *ages).groupBy(F.col("_scell").alias("near_cell")).agg(
+    by_cell = tg.possible_winners(cells, covering, *ages).groupBy(F.col("_scell").alias("near_cell")).agg(
         F.array_sort(F.collect_list(store)).alias("_near"))
     return Lookups(by_domain.checkpoint(), by_category.checkpoint(), by_cell.checkpoint(), covering, grid, divisor)
 

@@ -237,7 +237,7 @@ def location_match_counts(events: DataFrame, slots: DataFrame, divisor: float, g
                           .cast("long").alias("n_location"))
 
 
-def _possible_winners(store_cells: DataFrame, covers: DataFrame, age_lo: int, age_hi: int) -> DataFrame:
+def possible_winners(store_cells: DataFrame, covers: DataFrame, age_lo: int, age_hi: int) -> DataFrame:
     """The (cell, store) rows that can still win an event by location.
 
     A row is left out when for every age in the store's band an earlier
@@ -286,7 +286,7 @@ def max_radius_km(slots: DataFrame, divisor: float) -> float | None:
     return None if row is None or row["r"] is None else float(row["r"]) * float(divisor)
 
 
-def _slot_lookups(slots: DataFrame, pairs: DataFrame, age_lo: int, age_hi: int, use_gender: bool):
+def slot_lookups(slots: DataFrame, pairs: DataFrame, age_lo: int, age_hi: int, use_gender: bool):
     """Earliest slot per targeted domain and per (category, age[, gender])."""
     usable = pairs.filter(F.col("domain").isNotNull() & (F.col("domain") != "")).select(
         F.col("store_id").alias("_pair_store"), F.col("domain").alias("dom_key"))
@@ -305,7 +305,7 @@ def _slot_lookups(slots: DataFrame, pairs: DataFrame, age_lo: int, age_hi: int,
     return doms, cats
 
 
-def _covering_lookup(store_cells: DataFrame, grid: Grid, divisor: float, age_lo: int, age_hi: int,
+def covering_lookup(store_cells: DataFrame, grid: Grid, divisor: float, age_lo: int, age_hi: int,
                      use_gender: bool) -> DataFrame:
     """Earliest slot per (cell, age) whose geofence contains the whole cell.
 
@@ -368,7 +368,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     ev = parse_event_fields(ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
     elig = F.col("known") & F.col("age").isNotNull() & F.col("reject_reason").isNull()
 
-    doms, cats = _slot_lookups(slots, pairs, lo, hi, use_gender)
+    doms, cats = slot_lookups(slots, pairs, lo, hi, use_gender)
     c = F.col
     st = circle_cells(
         slots.select(*[c(x).alias(f"s_{x}") for x in
@@ -378,8 +378,8 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     checkpoint_root(ev.sparkSession)
     st = st.checkpoint()
     names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
-    covers = _covering_lookup(st, grid, divisor, lo, hi, use_gender)
-    st = _possible_winners(st, covers, lo, hi)
+    covers = covering_lookup(st, grid, divisor, lo, hi, use_gender)
+    st = possible_winners(st, covers, lo, hi)
     doms, cats, st, names, covers = broadcast_small([doms, cats, st, names, covers])
     ev = ev.withColumn("_dom", F.when(elig, F.col("domain")))
     ev = ev.join(doms, ev._dom == doms.dom_key, "left").drop("dom_key", "_dom")

@@ -28,20 +28,25 @@ def next_commit(spark: SparkSession, path: str) -> int:
 
 
 def append_once(df: DataFrame, path: str, commit_no: int, keys: Sequence[str] = ("event_id",),
-                repeats: bool = True) -> None:
+                repeats: bool = True, within: tuple[int, int] | None = None) -> None:
     """Append ``df`` to the log at ``path`` as commit ``commit_no``.
 
     Keys already present in an earlier commit are not written again. The
     comparison runs against commits strictly before ``commit_no``, which are
     partition-pruned from the read, so a retry produces the same partition.
     A caller whose rows never repeat an earlier key passes ``repeats=False``
-    and saves reading the log.
+    and saves reading the log. ``within`` bounds the values of the first key in
+    ``df``: stored files keep the range of their keys, and those outside it are
+    not read, so appending new events does not go through the old ones.
     """
     spark = df.sparkSession
     rows = df
     if repeats and table_exists(spark, path):
         earlier = (spark.read.schema(_with_commit(df.schema)).parquet(path)
-                   .filter(F.col(COMMIT_NO) < F.lit(int(commit_no))).select(*keys).distinct())
+                   .filter(F.col(COMMIT_NO) < F.lit(int(commit_no))))
+        if within is not None:
+            earlier = earlier.filter(F.col(keys[0]).between(*within))
+        earlier = earlier.select(*keys).distinct()
         rows = rows.join(earlier, list(keys), "left_anti")
     out = rows.withColumn(COMMIT_NO, F.lit(int(commit_no)).cast("int"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

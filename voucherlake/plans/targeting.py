@@ -43,8 +43,11 @@ def _grant_and_log(spark: SparkSession, root: str, name: str, out_dir: str | Non
     vouchers = target(spark, root, **options).vouchers
     out = out_dir or job_dir(spark, name)
     log_path, quarantine = os.path.join(out, "voucher_log"), os.path.join(out, "quarantine")
-    append_once(bad_coordinate_events(read_input(spark, root, "dpi_events")), quarantine, next_commit(spark, quarantine))
-    append_once(vouchers, log_path, next_commit(spark, log_path))
+    events = read_input(spark, root, "dpi_events")
+    within = tuple(events.agg(F.min("event_id"), F.max("event_id")).first())
+    within = None if within[0] is None else within
+    append_once(bad_coordinate_events(events), quarantine, next_commit(spark, quarantine), within=within)
+    append_once(vouchers, log_path, next_commit(spark, log_path), within=within)
     return read_voucher_log(spark, log_path, vouchers.schema).select(*VOUCHER_COLUMNS)
 
 

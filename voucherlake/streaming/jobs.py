@@ -26,6 +26,7 @@ from voucherlake.schemas import DPI_EVENTS, EVENT_FIELDS, VOUCHER_LOG
 from voucherlake.sources.tables import stream_input
 
 MESSAGE_KEY = ["topic_partition", "msg_offset"]
+SNAPSHOT_EVERY = 10  # micro-batches between full snapshots of the tables that streams keep
 PAIR = ["new_category", "domain"]
 COUNT_SCHEMA = T.StructType([T.StructField("new_category", T.StringType()),
                              T.StructField("domain", T.StringType()),
@@ -177,7 +178,7 @@ class HourlyVoucherCounts:
                 stored = keyed.read_snapshot(spark, self.path, self.KEYS, self.SCHEMA, as_of=batch_id - 1)
                 touched = stored.join(new.select(*self.KEYS), self.KEYS, "left_semi")
                 counts = touched.unionByName(new).groupBy(*self.KEYS).agg(F.sum("vouchers").alias("vouchers"))
-            keyed.upsert(counts, self.path, self.KEYS, ["vouchers"], batch_id, schema=self.SCHEMA)
+            keyed.upsert(counts, self.path, self.KEYS, ["vouchers"], batch_id, schema=self.SCHEMA, snapshot_every=SNAPSHOT_EVERY)
         finally:
             new.unpersist()
             batch.unpersist()
@@ -214,8 +215,8 @@ def grants_per_minute_stream(messages: DataFrame, subscribers: DataFrame, campai
     starts; each number's first row counts. A batch that is run again publishes
     the same counts under the same commit.
     """
-    first = tg.first_subscriber_rows(subscribers).select("msisdn", "age").checkpoint()
     lookups = campaign_lookups(campaigns, pairs, tg.subscriber_age_range(subscribers))
+    first = tg.first_subscriber_rows(subscribers).select("msisdn", "age").checkpoint()
     new = messages.withWatermark("received_at", watermark).dropDuplicates([*MESSAGE_KEY, "received_at"])
     decoded = new.select("received_at", decode_events(F.col("payload")).alias("_m")).filter("_m.status = 'ok'")
     granted = granted_rules(decoded.select("received_at", *[f"_m.{f}" for f in EVENT_FIELDS]), first, lookups)
@@ -223,7 +224,7 @@ def grants_per_minute_stream(messages: DataFrame, subscribers: DataFrame, campai
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         keyed.upsert(batch.select(F.col("w.start").alias("window_start"), "type_ad", "vouchers"), os.path.join(out_dir, "minutes"),
-                     MINUTE_KEYS, ["vouchers"], batch_id, schema=MINUTE_SCHEMA)
+                     MINUTE_KEYS, ["vouchers"], batch_id, schema=MINUTE_SCHEMA, snapshot_every=SNAPSHOT_EVERY)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(publish), os.path.join(out_dir, "checkpoint"), available_now)
 
@@ -252,13 +253,13 @@ class CountsSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         keyed.upsert(batch.select(*PAIR, F.col("count").cast("long").alias("access_count")),
-                     self.counts_path, PAIR, ["access_count"], batch_id, schema=COUNT_SCHEMA)
+                     self.counts_path, PAIR, ["access_count"], batch_id, schema=COUNT_SCHEMA, snapshot_every=SNAPSHOT_EVERY)
         if self.top_path:
             from voucherlake.plans.gold import GOLD_SCHEMA
             current = keyed.read_snapshot(spark, self.counts_path, PAIR, COUNT_SCHEMA)
             top = ranking.top_k_with_ties(current, self.k).select("new_category", "domain", "access_count", "rank")
             keyed.upsert(top, self.top_path, PAIR, ["access_count"], batch_id, delete_missing=True,
-                         schema=GOLD_SCHEMA)
+                         schema=GOLD_SCHEMA, snapshot_every=SNAPSHOT_EVERY)
 
 
 def domain_count_stream(log_stream: DataFrame, out_dir: str, top_k: int | None = None,
