@@ -6,7 +6,7 @@ import json
 import pytest
 
 from voucherlake import schemas as s
-from voucherlake.plans import analytics, feed, gold, targeting
+from voucherlake.plans import analytics, dimensions, feed, gold, targeting
 
 DAY = dt.datetime(2026, 9, 1, 23, 30, tzinfo=dt.timezone.utc)
 
@@ -110,8 +110,23 @@ def test_published_messages_are_lines_of_text(spark, root, tmp_path):
 
 def test_decoded_messages(spark, tmp_path):
     # Made-up payloads, some of them damaged on purpose.
-    payloads = ['{"msisdn": "01", "latitude": 1.50, "domain": null, "other": 3}', '{"msisdn": "01"', "[]", "", None]
+    payloads = ['{"msisdn": "01", "latitude": 1.50, "domain": null, "other": 3}', '{"msisdn": "01"', "[]", "", None,
+                '{"msisdn":"1"}]', '{"msisdn":"1"}] and more', '{"msisdn":NaN}', '{"msisdn":"1"},{"_mark":"1"}', '{"msisdn":"1"} x']
     rows = [(0, i, None, DAY, p) for i, p in enumerate(payloads)]
     _write(spark, str(tmp_path), "dpi_messages", [*rows, rows[0]])
     got = {r.msg_offset: (r.status, r.msisdn, r.latitude, r.domain) for r in feed.decode_messages(spark, str(tmp_path)).collect()}
-    assert got == {0: ("ok", "01", "1.50", None), **{i: ("corrupt", None, None, None) for i in range(1, 5)}}
+    assert got == {0: ("ok", "01", "1.50", None), **{i: ("corrupt", None, None, None) for i in range(1, 10)}}
+
+
+def test_guesses_for_domains_that_end_in_a_capital_sigma(spark, tmp_path):
+    _write(spark, str(tmp_path), "domain_catalog", [("ΣΑΣ", "News", 1, 1)])
+    _write(spark, str(tmp_path), "dpi_events", [(1, DAY, "01", "", "", "ΣΑΣ", "News", "", "")])
+    assert _rows(feed.category_guess_accuracy(spark, str(tmp_path))) == [("News", 1, 1, 1.0)]
+
+
+def test_bronze_table_is_replaced(spark, tmp_path):
+    table = str(tmp_path / "bronze")
+    for n, domain in enumerate(["old", "new"]):
+        _write(spark, str(tmp_path / str(n)), "domain_catalog", [(domain, "News", 1, 1), (None, "Food", 1, 2)])
+        found = dimensions.ingest_bronze_domains(spark, str(tmp_path / str(n)), table)
+    assert [r.domain for r in found.collect()] == ["new"]

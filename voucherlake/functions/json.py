@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from voucherlake.schemas import EVENT_FIELDS
 
+_MARK = "_mark"
 # A JSON number as the grammar writes it.
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -37,12 +38,15 @@ def decode_events(payload: Column, fields: Sequence[str] = EVENT_FIELDS) -> Colu
     A string value is taken as is, a number as the text it was written
     with, and JSON null or a missing key gives null. Extra keys are ignored.
     """
-    # Read as the only element of an array: text after the object, which the
-    # parser would otherwise ignore, then breaks the array.
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    elements = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema, {"allowSingleQuotes": "false"})
+    # Read as the first of two array elements. Text after the object, which the
+    # parser would otherwise ignore, then keeps the second from being the hash.
+    mark = F.xxhash64(payload).cast("string")
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in [*fields, _MARK]]))
+    elements = F.from_json(F.concat(F.lit("["), payload, F.lit(f',{{"{_MARK}":"'), mark, F.lit('"}]')), schema,
+                           {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     parsed = F.get(elements, F.lit(0))
-    ok = F.coalesce((F.size(elements) == 1) & parsed.isNotNull(), F.lit(False)) & F.ltrim(payload, F.lit(" \t\r\n")).startswith("{")
+    ok = (F.coalesce((F.size(elements) == 2) & parsed.isNotNull() & (F.get(elements, F.lit(1))[_MARK] == mark), F.lit(False))
+          & F.ltrim(payload, F.lit(" \t\r\n")).startswith("{"))
     out = []
     for f in fields:
         value = parsed[f]

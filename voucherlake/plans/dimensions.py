@@ -144,15 +144,16 @@ def assign_surrogate_ids(spark: SparkSession, root: str, start: int = 1000) -> D
     return dense_index(keys, ["load_id", "line_no"], start, "domain_id").select("domain_key", "domain_id")
 
 
-def ingest_bronze_domains(spark: SparkSession, root: str,
+def ingest_bronze_domains(spark: SparkSession, root: str, table: str | None = None,
                           load_time: dt.datetime = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Keyed overwrite of the bronze domain table, stamped with one load time.
 
     Key: the domain exactly as written; the latest (load_id, line_no) row
-    wins. Null-domain rows are set aside in ``rejected``. Earlier contents and
-    history are replaced.
+    wins. Null-domain rows are set aside in ``rejected``. ``table`` is the folder
+    of both tables (default: a new one), whose earlier contents and history are
+    replaced.
     """
-    base = job_dir(spark, "bronze")
+    base = table or job_dir(spark, "bronze")
     cat = read_input(spark, root, "domain_catalog")
     cat.filter(F.col("domain").isNull()).write.mode("overwrite").parquet(os.path.join(base, "rejected"))
     rows = with_ingest_time(cat.filter(F.col("domain").isNotNull()), "ts", load_time)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voucherlake.functions.cleaning import coordinate_reject_reason
+from voucherlake.functions.cleaning import coordinate_reject_reason, domain_key
 from voucherlake.functions.json import decode_events, encode_events
 from voucherlake.schemas import EVENT_FIELDS
 from voucherlake.session import job_dir
@@ -83,7 +83,7 @@ def category_guess_accuracy(spark: SparkSession, root: str) -> DataFrame:
     catalog = loadable_domains(read_input(spark, root, "domain_catalog")).select(
         "domain_key", F.col("category").alias("catalog_category"))
     (catalog,) = broadcast_small([catalog])
-    joined = events.join(catalog, F.lower(events.domain) == catalog.domain_key, "left")
+    joined = events.join(catalog, domain_key(events.domain) == catalog.domain_key, "left")
     agree = F.col("catalog_category").isNotNull() & (F.col("new_category") == F.col("catalog_category"))
     return (joined.groupBy("catalog_category")
             .agg(F.count(F.lit(1)).alias("events"), F.count(F.when(agree, 1)).alias("agreeing"))
