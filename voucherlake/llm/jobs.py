@@ -35,10 +35,11 @@ def document_token_counts(spark: SparkSession, root: str, cache_path: str | None
     # The context's checkpoint folder is a new one below the setting for each application.
     shared = spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
     cache_path = cache_path or os.path.join(shared, "token-counts")
-    docs = token_counts.count_tokens(read_table(spark, root, "documents").select("doc_id", "text"),
-                                     tokenizer_file("piece_bpe_32k.model"), cache_path)
-    return docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
-                       "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+    # Bytes are counted before the counts of tokens are joined, so that no text goes through that join.
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "text", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
+    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), cache_path)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
 
 
 def embedding_links(spark: SparkSession, root: str) -> DataFrame:
