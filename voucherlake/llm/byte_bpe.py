@@ -13,8 +13,9 @@ import base64
 import hashlib
 import heapq
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,10 +27,13 @@ ENCODED_SCHEMA = "token_ids array<int>"
 # Words of more bytes are merged with a heap: the recursive query keeps every
 # intermediate state, which grows with the square of a word's length.
 QUERY_BYTES = 128
-_MEMO_CHUNKS = 1_000_000
-_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_IRREGULAR = re.compile(f" [{_SPACES}]|[{_SPACES}] ")
-_SPACED_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
+QUERY_WORDS = 50_000  # words that one query encodes
+MEMO_BYTES = 64 << 20  # what a task remembers of words that it has met, about
+# The split pattern for texts of Latin-1 characters, whose letters, numbers and
+# white space can be listed: the standard library then splits several times faster.
+_LETTERS, _NUMBERS, _SPACES = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+_LATIN_SPLIT = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
+                          f"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+").findall
 
 _ENCODE_SQL = """
 WITH RECURSIVE state(word, tokens) AS (
@@ -47,7 +51,7 @@ SELECT word, arg_min(tokens, len(tokens)) AS tokens FROM state GROUP BY word ORD
 """
 # The one thread of the database aggregates rows in the order of the subquery.
 _DECODE_SQL = """
-SELECT word, string_agg(hex, '') AS hex
+SELECT string_agg(hex, '') AS hex
 FROM (SELECT word, position, hex
       FROM (SELECT word, unnest(tokens) AS token, unnest(range(len(tokens))) AS position FROM coded)
       JOIN vocabulary USING (token) ORDER BY word, position)
@@ -67,8 +71,9 @@ class ByteBpe:
         import duckdb
         import regex
         self._ranks, self._split = ranks, regex.compile(pattern).findall
+        self._latin_split = _LATIN_SPLIT if pattern == SPLIT_PATTERN else self._split
         self._bytes = {i: t for t, i in ranks.items()}
-        self._byte_ids = [ranks[bytes([i])] for i in range(256)]
+        self._byte_ids = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
         self._db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         pairs, ids = [], []
         for token, rank in ranks.items():
@@ -80,8 +85,10 @@ class ByteBpe:
         self._load("merges", {"pair": pa.array(pairs, pa.int64()), "rank": pa.array(ids, pa.int64())})
         self._load("vocabulary", {"token": pa.array(self._bytes, pa.int32()),
                                   "hex": pa.array([t.hex() for t in self._bytes.values()], pa.string())})
-        self._chunks: dict[str, tuple[int, ...]] = {}
-        self._written: dict[str, tuple[str, bytes]] = {}
+        self._packed: dict[str, bytes] = {}  # token ids of a word, four bytes each
+        self._written: dict[str, str] = {}  # the same in decimal
+        self._decoded: dict[str, bytes] = {}  # what they decode to
+        self._held = 0
 
     def _load(self, name: str, columns: dict[str, pa.Array]) -> None:
         self._db.register("given", pa.table(columns))
@@ -90,7 +97,7 @@ class ByteBpe:
 
     def _merge_long(self, word: bytes) -> list[int]:
         """The same merges for a very long word, in n log n steps."""
-        ids = [self._byte_ids[b] for b in word]
+        ids = self._byte_ids[list(word)].tolist()
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         rank_of = lambda i: self._ranks.get(self._bytes[ids[i]] + self._bytes[ids[after[i]]]) if after[i] >= 0 else None
         heap = [(r, i) for i in range(len(ids)) if (r := rank_of(i)) is not None]
@@ -109,75 +116,78 @@ class ByteBpe:
                     heapq.heappush(heap, (r, j))
         return [x for x in ids if x is not None]
 
-    def _encode_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        found, pending = {}, []
+    def words(self, text: str | None) -> list[str]:
+        """The parts of a text that are encoded separately; none for null."""
+        if not text:
+            return []
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return self._split(text)
+        return self._latin_split(text)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """Token ids of each word."""
+        known: list[list[int] | None] = []
+        pending = []
         for word in words:
             raw = word.encode()
-            if raw in self._ranks:
-                found[word] = (self._ranks[raw],)
-            elif len(raw) > QUERY_BYTES:
-                found[word] = tuple(self._merge_long(raw))
-            else:
-                pending.append((word, raw))
-        for i in range(0, len(pending), 50_000):
-            part = pending[i:i + 50_000]
-            tokens = pa.array([[self._byte_ids[b] for b in raw] for _, raw in part], pa.list_(pa.int32()))
-            self._db.register("new_words", pa.table({"word": pa.array(range(len(part)), pa.int32()), "tokens": tokens}))
-            coded = self._db.sql(_ENCODE_SQL).to_arrow_table().column("tokens").to_pylist()
+            rank = self._ranks.get(raw)
+            known.append([rank] if rank is not None else self._merge_long(raw) if len(raw) > QUERY_BYTES else None)
+            if known[-1] is None:
+                pending.append(raw)
+        parts = [pa.array([k for k in known if k is not None], pa.list_(pa.int32()))]
+        for i in range(0, len(pending), QUERY_WORDS):
+            part = pending[i:i + QUERY_WORDS]
+            ends = np.cumsum([0, *map(len, part)]).astype(np.int32)
+            letters = pa.array(self._byte_ids[np.frombuffer(b"".join(part), np.uint8)])
+            self._db.register("new_words", pa.table({"word": pa.array(np.arange(len(part), dtype=np.int32)),
+                                                     "tokens": pa.ListArray.from_arrays(pa.array(ends), letters)}))
+            found = self._db.sql(_ENCODE_SQL).to_arrow_table().column("tokens")
             self._db.unregister("new_words")
-            found.update((word, tuple(ids)) for (word, _), ids in zip(part, coded, strict=True))
-        return found
-
-    @staticmethod
-    def chunks(text: str) -> list[str]:
-        """Parts that the split pattern never crosses: each ends before white space."""
-        if not text or _IRREGULAR.search(text):
-            return _SPACED_WORD.findall(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]] if first else [" " + x for x in rest]
-
-    def learn(self, chunks: Iterable[str]) -> dict[str, tuple[int, ...]]:
-        """Token ids of every given chunk; the table is kept for later batches."""
-        if len(self._chunks) > _MEMO_CHUNKS:
-            self._chunks.clear()
-        new = {c: self._split(c) for c in chunks if c not in self._chunks}
-        words = self._encode_words(list({w for ws in new.values() for w in ws}))
-        for chunk, ws in new.items():
-            self._chunks[chunk] = words[ws[0]] if len(ws) == 1 else tuple(i for w in ws for i in words[w])
-        return self._chunks
-
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+            parts += found.cast(pa.list_(pa.int32())).chunks
+        # Words settled at once come first in the parts; put all back in the order asked for.
+        settled = np.array([k is not None for k in known], bool)
+        order = np.empty(len(words), np.int64)
+        order[settled], order[~settled] = np.arange(settled.sum()), np.arange(settled.sum(), len(words))
+        return pa.concat_arrays(parts).take(pa.array(order))
+
+    def _new_words(self, texts: list[list[str]], memo: dict) -> list[str]:
+        """Words that ``memo`` lacks; it is emptied first when it has grown too large."""
+        if self._held > MEMO_BYTES:
+            for held in (self._packed, self._written, self._decoded):
+                held.clear()
+            self._held = 0
+        new = list(set().union(*texts) - memo.keys())
+        self._held += 300 * len(new) + 8 * sum(map(len, new))
+        return new
+
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of each text; null is taken as empty."""
-        parts = [self.chunks(t or "") for t in texts]
-        table = self.learn({c for cs in parts for c in cs})
-        return [[i for c in cs for i in table[c]] for cs in parts]
+        parts = [self.words(t) for t in texts]
+        if new := self._new_words(parts, self._packed):
+            coded = self._encode_words(new)
+            raw, ends = coded.flatten().to_numpy().tobytes(), (4 * np.cumsum([0, *coded.value_lengths().to_numpy()])).tolist()
+            self._packed.update(zip(new, map(raw.__getitem__, map(slice, ends, ends[1:]))))
+        ids = [b"".join(map(self._packed.__getitem__, ws)) for ws in parts]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     def round_trips(self, texts: list[str | None]) -> list[tuple[str, bytes]]:
         """Each text's ids in decimal, joined by one space, and the bytes that the ids decode to."""
-        parts, written = [self.chunks(t or "") for t in texts], self._written
-        if len(written) > _MEMO_CHUNKS:
-            written.clear()
-        new = [c for c in {c for cs in parts for c in cs} if c not in written]
-        table = self.learn(new)
-        runs = [table[c] for c in new]
-        written.update(zip(new, zip([" ".join(map(str, run)) for run in runs], self.decode(runs))))
-        out = []
-        for chunks in parts:
-            found = [written[c] for c in chunks]
-            out.append((" ".join([f[0] for f in found]), b"".join([f[1] for f in found])))
-        return out
-
-    def decode(self, sequences: list[Iterable[int]]) -> list[bytes]:
-        """The bytes of each sequence of ids, by an ordered aggregation."""
-        coded = pa.table({"word": pa.array(range(len(sequences)), pa.int64()),
-                          "tokens": pa.array([list(s) for s in sequences], pa.list_(pa.int32()))})
-        self._db.register("coded", coded)
-        found = self._db.sql(_DECODE_SQL).to_arrow_table()
+        parts = [self.words(t) for t in texts]
+        if new := self._new_words(parts, self._written):
+            coded = self._encode_words(new)
+            self._written.update(zip(new, (" ".join(map(str, ids)) for ids in coded.to_pylist())))
+            self._decoded.update(zip(new, self.decode(coded)))
+        return [(" ".join(map(self._written.__getitem__, ws)), b"".join(map(self._decoded.__getitem__, ws))) for ws in parts]
+
+    def decode(self, sequences: pa.ListArray) -> list[bytes]:
+        """The bytes of each sequence of one or more ids, by an ordered aggregation."""
+        self._db.register("coded", pa.table({"word": pa.array(np.arange(len(sequences))), "tokens": sequences}))
+        found = self._db.sql(_DECODE_SQL).to_arrow_table().column("hex").to_pylist()
         self._db.unregister("coded")
-        out = [b""] * len(sequences)
-        for word, text in zip(found.column("word").to_pylist(), found.column("hex").to_pylist(), strict=True):
-            out[word] = bytes.fromhex(text)
-        return out
+        return list(map(bytes.fromhex, found))
 
 
 _coders: dict[str, ByteBpe] = {}
@@ -205,14 +215,15 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     ship_code(docs.sparkSession)
     with open(rank_file, "rb") as f:
         lines = f.read()
-    key, shared = hashlib.sha256(lines).hexdigest(), docs.sparkSession.sparkContext.broadcast(lines)
+    shared = docs.sparkSession.sparkContext.broadcast(lines)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(key, shared.value)
+        # Built for each task and gone with it: worker processes live on, and later stages need their memory.
+        coder = ByteBpe(read_ranks(shared.value))
         for batch in _slices(batches):
             ids = coder.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64())],
+                [batch.column("doc_id"), ids, ids.value_lengths().cast(pa.int64())],
                 ["doc_id", "token_ids", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, token_ids array<int>, n_tokens long")
@@ -222,7 +233,7 @@ def round_trip_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """SHA-256 of every document's token ids and of the bytes they decode to.
 
     Ids are written in decimal, joined by one space. The bytes come from the
-    ids alone; runs of ids that repeat are decoded once.
+    ids alone; those of a word are decoded once.
     """
     ship_code(docs.sparkSession)
     with open(rank_file, "rb") as f:
