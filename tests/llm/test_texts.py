@@ -211,3 +211,32 @@ def test_articles_are_cut_out(spark):
 def test_a_name_does_not_take_the_story(name):
     page = f'<div class="{name}"><p>A story of many words.</p><div class="site-footer">Us</div></div><div class="main-nav">Home</div>'
     assert [text for *_, text in page_text.read_blocks(page)] == ["A story of many words."]
+
+
+# Pages made up for the test, each with what an extractor tends to lose or to let in.
+PAGES = {
+    "long comments": ('<main><p>A short story.</p><div class="comments"><p>First! ' + "Me too. " * 50 + "</p></div></main>", "A short story."),
+    "story beside a card": ('<div class="story"><p>The long story of the day.</p></div><article class="card"><p>Teaser</p></article>',
+                            "The long story of the day."),
+    "open head": ("<html><head><title>No text</title><meta charset=utf-8><body><p>Words after a head without end.</p>", "Words after a head without end."),
+    "label and formula": ("<article><p><label>Note</label> that <math><mi>a</mi>=1</math>.</p></article>", "Note that a=1."),
+    "form around the page": ('<form id="aspnet"><input name=q><article><p>The story.</p></article><div class="menu">Home</div></form>', "The story."),
+    "form beside the story": ("<article><p>Story.</p></article><form><p>Write to us about anything at all.</p></form>", "Story."),
+    "very long": ("<article>" + "<p>word</p>" * 20_000 + "</article>", "\n\n".join(["word"] * 20_000)),
+    "deeply nested": ("<div>" * 3000 + "deep", "deep"),
+}
+
+
+@pytest.mark.parametrize("name", PAGES)
+def test_page_text(name):
+    page, text = PAGES[name]
+    assert page_text.main_text(page, set()) == text
+
+
+def test_template_inside_articles_is_removed_and_copied_articles_stay(spark):
+    page = '<article><p class="story">{}</p><div class="follow">Follow us for more</div></article><div class="ad">{}</div>'
+    rows = [(i, "http://a.example/x", page.format(f"Story {i} of this site", i)) for i in range(12)]
+    # Another site shows one story on all of its pages.
+    rows += [(i, "http://b.example/x", page.format("The only story there is", i)) for i in range(12, 24)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} of this site" for i in range(12)} | {i: "The only story there is\n\nFollow us for more" for i in range(12, 24)}
