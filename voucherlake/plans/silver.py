@@ -15,21 +15,25 @@ from voucherlake.session import job_dir
 from voucherlake.sources.tables import read_inputs
 
 
-def clean_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def clean_fields(events: DataFrame) -> DataFrame:
     """Probe events with typed coordinates and one spelling per phone number and domain.
 
-    ``category`` is that of the loaded catalogue row for the domain. Values
-    that cannot be used become null; no event is left out.
+    Values that cannot be used become null; no event is left out.
     """
     c = F.col
     province = edge_trimmed(c("province_id"))
-    cleaned = events.select(
+    return events.select(
         "event_id", "event_time", clean_phone(c("msisdn")).alias("msisdn"),
         degrees_within(c("latitude"), 90).alias("latitude"), degrees_within(c("longitude"), 180).alias("longitude"),
         clean_domain(c("domain")).alias("domain"), edge_trimmed(c("new_category")).alias("new_category"),
         edge_trimmed(c("province_name")).alias("province_name"),
         F.when(province.rlike(r"^[0-9]\z"), F.concat(F.lit("0"), province)).otherwise(province).alias("province_id"))
-    (categories,) = broadcast_small([loadable_domains(catalog).select("domain_key", edge_trimmed(c("category")).alias("category"))])
+
+
+def clean_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Cleaned events with ``category``, that of the loaded catalogue row for the domain."""
+    cleaned = clean_fields(events)
+    (categories,) = broadcast_small([loadable_domains(catalog).select("domain_key", edge_trimmed(F.col("category")).alias("category"))])
     return cleaned.join(categories, cleaned.domain == categories.domain_key, "left").select(
         "event_id", "event_time", "msisdn", "latitude", "longitude", "domain", "category", "new_category", "province_name", "province_id")
 
