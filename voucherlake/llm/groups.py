@@ -61,6 +61,19 @@ def each_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         yield pa.Table.from_batches(held)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 4000) -> Iterator[pa.Table]:
+    """Tables of at least ``rows`` rows (but the last) that hold the groups of :func:`gathered` whole."""
+    held, count = [], 0
+    for group in each_group(batches, key):
+        held.append(group)
+        count += group.num_rows
+        if count >= rows:
+            yield pa.concat_tables(held)
+            held, count = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
 def spanning_labels(linked: np.ndarray) -> np.ndarray:
     """For a symmetric link matrix, the least row that each row can reach."""
     labels = np.arange(len(linked))

@@ -1,11 +1,11 @@
 """Near-duplicate embeddings by counting collisions of one-dimensional projections.
 
 Every vector is projected on many random directions. In each of several
-tables it is filed under the directions where it lies outermost, in the
-order of its projected value; two vectors collide in a table when they are
-filed alike and lie within a window of each other. Pairs with enough
-collisions are verified by their cosine. The number of tables, the window
-and the count are calibrated on made-up pairs exactly at the threshold.
+tables it is listed under the directions where it lies outermost, and each
+list is sorted by the projected value. A vector collides with those that lie
+in a window around it. Pairs that collide in enough tables, and only those,
+are verified by their cosine. The number of tables, the window and the count
+are calibrated on made-up pairs exactly at the threshold.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voucherlake.llm.components import connected_components
-from voucherlake.llm.groups import each_group, gathered, in_block_pairs, may_meet, spanning_labels
+from voucherlake.llm.groups import gathered, in_block_pairs, whole_groups
 from voucherlake.llm.storage import ship_code, written
 
 THRESHOLD = 0.95
@@ -30,6 +30,7 @@ DIRECTIONS = 128  # per table and level; each side of a direction counts as its
 CELL_LOAD = 8  # vectors per cell to aim for; more vectors take more levels
 MOST_TABLES = 64
 BLOCK = 1000
+MOST_PAIRS = 200_000  # looked at in one go
 
 
 @lru_cache(maxsize=8)
@@ -54,6 +55,8 @@ def file_vectors(units: np.ndarray, tables: int, levels: int) -> tuple[np.ndarra
 @lru_cache(maxsize=32)
 def calibrate(dimension: int, levels: int, threshold: float) -> tuple[int, float]:
     """Tables and window so that pairs at the threshold are found with the wanted recall."""
+    if dimension == 1:  # such vectors point the same way or they do not
+        return LEAST_COLLISIONS, 1e-6
     rng = np.random.default_rng(1)
     a = rng.standard_normal((1000, dimension))
     a /= np.linalg.norm(a, axis=1)[:, None]
@@ -61,16 +64,70 @@ def calibrate(dimension: int, levels: int, threshold: float) -> tuple[int, float
     b -= (a * b).sum(axis=1)[:, None] * a
     b = threshold * a + math.sqrt(1 - threshold ** 2) * b / np.linalg.norm(b, axis=1)[:, None]
     (ca, va), (cb, vb) = file_vectors(a, 8, levels), file_vectors(b, 8, levels)
-    same = ca == cb
-    if not same.any():
-        return MOST_TABLES, 2.0
-    window = float(np.quantile(np.abs(va - vb)[same], 0.999))
+    same, outside = ca == cb, 0.001
+    window = float(np.quantile(np.abs(va - vb)[same], 1 - outside)) if same.any() else 0.0
     p = float((same & (np.abs(va - vb) <= window)).mean())
-    for tables in range(LEAST_COLLISIONS, MOST_TABLES):
+    for tables in range(LEAST_COLLISIONS, MOST_TABLES + 1):
         missed = sum(math.comb(tables, k) * p ** k * (1 - p) ** (tables - k) for k in range(LEAST_COLLISIONS))
-        if missed <= 1 - RECALL:
+        if missed + outside <= 1 - RECALL:
             return tables, window
-    return MOST_TABLES, window
+    raise ValueError(f"{MOST_TABLES} tables do not find enough of the pairs with a cosine of {threshold}")
+
+
+def _rows(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The values of a list column end to end, where each row starts, and how long it is."""
+    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    bounds = lists.offsets.to_numpy()
+    return lists.values.to_numpy(zero_copy_only=False), bounds[:-1], np.diff(bounds)
+
+
+def window_pairs(place: np.ndarray, window: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of positions in the sorted ``place`` that are at most ``window`` apart, some at a time."""
+    following = np.searchsorted(place, place + window, side="right") - np.arange(len(place)) - 1
+    ends = np.cumsum(following)
+    start = 0
+    while start < len(place):
+        done = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, done + MOST_PAIRS, side="right")), start + 1)
+        left = np.repeat(np.arange(start, stop), following[start:stop])
+        first = np.repeat(ends[start:stop] - following[start:stop] - done, following[start:stop])
+        yield left, left + 1 + np.arange(len(left)) - first
+        start = stop
+
+
+def collide_and_verify(group: pa.Table, tables: int, window: float, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs among the rows of some groups, each pair in the first table where it shares a list."""
+    cells, places = (_rows(group.column(c))[0].reshape(-1, tables).T.copy() for c in ("cells", "places"))
+    units, starts, sizes = _rows(group.column("unit"))
+    names = np.stack([group.column(c).to_numpy() for c in ("cell", "first_block", "last_block")])
+    table, block = group.column("table").to_numpy(), group.column("block").to_numpy()
+    whole = names[1] == names[2]
+    # All lists end to end, farther apart than any window reaches.
+    number = np.concatenate([[0], np.cumsum((names[:, 1:] != names[:, :-1]).any(axis=0))])
+    laid_out = number * 8.0 + places[table, np.arange(len(table))]
+    order = np.argsort(laid_out, kind="stable")
+    found = []
+    for left, right in window_pairs(laid_out[order], window):
+        a, b = order[left], order[right]
+        meet = whole[a] | (block[a] != block[b])
+        a, b = a[meet], b[meet]
+        collisions = np.zeros(len(a), np.int16)
+        for t in range(tables):
+            same = cells[t, a] == cells[t, b]
+            collisions += same & (np.abs(places[t, a] - places[t, b]) <= window)
+            new = ~(same & (t < table[a]))
+            if not new.all():
+                a, b, collisions = a[new], b[new], collisions[new]
+        enough = collisions >= LEAST_COLLISIONS
+        a, b = a[enough], b[enough]
+        for size in np.unique(sizes[a]):
+            i, j = (x[sizes[a] == size] for x in (a, b))
+            span = np.arange(size)
+            near = np.einsum("ij,ij->i", units[starts[i][:, None] + span], units[starts[j][:, None] + span]) >= threshold
+            found.append((i[near], j[near]))
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
 def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -97,19 +154,22 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                listed = [np.array(v) for v in batch.column("vector").to_pylist()]
-                cells, values = np.zeros((len(listed), tables), np.int64), np.zeros((len(listed), tables))
-                for size in {len(v) for v in listed}:
-                    at = [i for i, v in enumerate(listed) if len(v) == size]
-                    units = np.stack([listed[i] for i in at])
-                    units /= np.abs(units).max(axis=1)[:, None]
-                    units /= np.linalg.norm(units, axis=1)[:, None]
-                    cells[at], values[at] = file_vectors(units, tables, levels)
-                    for i, unit in zip(at, units):
-                        listed[i] = unit
+                values, starts, sizes = _rows(batch.column("vector"))
+                units = values.copy()
+                cells, places = np.zeros((batch.num_rows, tables), np.int64), np.zeros((batch.num_rows, tables))
+                for size in np.unique(sizes):
+                    at = np.flatnonzero(sizes == size)
+                    own = starts[at][:, None] + np.arange(size)
+                    vectors = values[own]
+                    vectors /= np.abs(vectors).max(axis=1)[:, None]
+                    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+                    cells[at], places[at] = file_vectors(vectors, tables, levels)
+                    units[own] = vectors
+                even = np.arange(batch.num_rows + 1, dtype=np.int32) * tables
+                bounds = np.append(starts, starts[-1] + sizes[-1]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node"), batch.column("copies"), pa.array(listed, pa.list_(pa.float64())),
-                     pa.array(list(cells), pa.list_(pa.int64())), pa.array(list(values), pa.list_(pa.float64()))],
+                    [batch.column("node"), batch.column("copies"), pa.ListArray.from_arrays(bounds, units),
+                     pa.ListArray.from_arrays(even, cells.ravel()), pa.ListArray.from_arrays(even, places.ravel())],
                     ["node", "copies", "unit", "cells", "places"])
 
     filed = written(classes.select("node", "copies", "vector").mapInArrow(
@@ -119,23 +179,19 @@ def link_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "cell", F.shiftleft(F.col("table").cast("long"), 56) + F.shiftrightunsigned(F.xxhash64("table", "_cell"), 8)).drop("_cell")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in each_group(batches, "cell"):
-            cells, places, units = (np.array(group.column(c).to_pylist()) for c in ("cells", "places", "unit"))
-            nodes, copies, table = group.column("node").to_numpy(), group.column("copies").to_numpy(), group.column("table")[0].as_py()
-            collided = np.zeros((len(nodes), len(nodes)), np.int16)
-            new = may_meet(group)
-            np.fill_diagonal(new, False)
-            compared = new.copy()
-            for t in range(tables):
-                same = cells[:, None, t] == cells[None, :, t]
-                collided += same & (np.abs(places[:, None, t] - places[None, :, t]) <= window)
-                if t < table:
-                    new &= ~same  # the pair has met in an earlier table
-            linked = compared & (collided >= LEAST_COLLISIONS) & (units @ units.T >= threshold)
-            if linked.any():
-                labels = spanning_labels(linked)
+        for groups in whole_groups(batches, "cell"):
+            a, b = collide_and_verify(groups, tables, window, threshold)
+            if len(a):
+                nodes, copies = groups.column("node").to_numpy(), groups.column("copies").to_numpy()
+                least = np.arange(len(nodes))  # one link for each row to the least one it reaches says as much as all of them
+                while (least[a] != least[b]).any():
+                    np.minimum.at(least, a, least[b])
+                    np.minimum.at(least, b, least[a])
+                    least = least[least]
+                links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+                linked = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes), pa.array(nodes[labels]), pa.array((linked & new) @ copies)], ["a", "b", "n_links"])
+                    [pa.array(nodes[linked]), pa.array(nodes[least[linked]]), pa.array(links[linked].astype(np.int64))], ["a", "b", "n_links"])
 
     pairs = gathered(in_block_pairs(entries, "cell", "node", BLOCK).join(filed, "node"), "cell")
     found = written(pairs.mapInArrow(verify, "a long, b long, n_links long"), "vector-links")
