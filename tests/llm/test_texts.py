@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voucherlake.llm import byte_bpe, decontamination, jobs, language_model, page_text, secret_scan, token_counts, toxicity, url_lists
+from voucherlake.llm.ngram_join import keep_one_of_each_group
 from voucherlake.llm.storage import tokenizer_file
 
 
@@ -160,6 +161,7 @@ def test_clauses_weigh_more_than_words():
     lexicon = toxicity.Lexicon({"idiot$": 4.0, "blark": 4.0})
     weigh = lambda t: lexicon.evidence(t)[0]
     assert weigh("You are an idiot.") > weigh("What an idiot.") > weigh("He is not an idiot.".replace("He", "It")) > 0
+    assert weigh("You are an idiot.") > 5 * weigh("The word idiot has five letters.")  # an insult that is only named
     assert weigh("They said idiot") < weigh("They idiot") and weigh("some blarkish thing") > 0
     assert weigh("kill the process.") == 0 and weigh("I will kill you.") > 0 and weigh(None) == 0
 
@@ -240,3 +242,18 @@ def test_template_inside_articles_is_removed_and_copied_articles_stay(spark):
     rows += [(i, "http://b.example/x", page.format("The only story there is", i)) for i in range(12, 24)]
     found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Story {i} of this site" for i in range(12)} | {i: "The only story there is\n\nFollow us for more" for i in range(12, 24)}
+
+
+@pytest.mark.parametrize("step", [
+    lambda docs, none: toxicity.drop_toxic(docs, none),
+    lambda docs, none: secret_scan.redact_secrets(docs),
+    lambda docs, none: keep_one_of_each_group(docs),
+    lambda docs, none: decontamination.drop_contaminated(docs, none)])
+def test_steps_keep_columns_of_any_name(spark, step):
+    names = ["evidence", "n_clauses", "_spans", "_text_hash", "_changed", "node", "toxic", "column_1"]
+    rows = [(i, text, *range(len(names))) for i, text in enumerate(["one two three four five six", None, ""])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` int" for n in names))
+    none = spark.createDataFrame([], "doc_id long, toxic int, item_id string, text string")
+    out = step(docs, none)
+    assert out.columns == docs.columns and sorted(map(tuple, out.collect())) == rows
+    assert step(docs.limit(0), none).count() == 0

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voucherlake.llm.storage import TEXT_HASH, ascii_lower, same_row, with_text_hash, written
+from voucherlake.llm.storage import TEXT_HASH, ascii_lower, keeps_columns, same_row, with_text_hash, written
 from voucherlake.operators.skew import broadcast_if_small
 
 WINDOW_WORDS = 10
@@ -97,6 +97,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS)
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
+@keeps_columns
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents that hold no window of any item, with all their columns."""
     hit = find_overlaps(docs, items, window).filter("n_hit > 0").select("doc_id", TEXT_HASH).distinct()

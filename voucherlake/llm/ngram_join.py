@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from voucherlake.llm.components import connected_components
 from voucherlake.llm.groups import each_group, gathered, in_block_pairs, may_meet, spanning_labels
-from voucherlake.llm.storage import TEXT_HASH, same_row, ship_code, with_text_hash, written
+from voucherlake.llm.storage import TEXT_HASH, keeps_columns, same_row, ship_code, with_text_hash, written
 from voucherlake.operators.skew import broadcast_if_small
 
 COMMON_SHARE = 0.001  # n-grams in more than this share of the documents come last in the order
@@ -289,6 +289,7 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         "doc_id", TEXT_HASH, "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+@keeps_columns
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Of each group of similar documents the one with the least id, with all columns."""
     found = similar_groups(docs, words, percent).filter("component_id <> doc_id").select("doc_id", TEXT_HASH).distinct()

@@ -26,7 +26,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherlake.llm.storage import TEXT_HASH, same_row, ship_code, with_text_hash, written
+from voucherlake.llm.storage import TEXT_HASH, keeps_columns, same_row, ship_code, with_text_hash, written
 from voucherlake.operators.skew import broadcast_if_small
 
 MAX_FINDINGS = 20_000  # of either label; the forest is trained on no more
@@ -243,6 +243,7 @@ def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+@keeps_columns
 def redact_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """The documents with every secret replaced by a mark; ``n_chars`` follows the text."""
     found = (scan_secrets(docs, labelled).filter("is_secret").groupBy("doc_id", TEXT_HASH)

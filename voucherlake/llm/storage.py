@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,16 @@ def same_row(left: DataFrame, right: DataFrame) -> Column:
     return left["doc_id"].eqNullSafe(right["doc_id"]) & (left[TEXT_HASH] == right[TEXT_HASH])
 
 
+def keeps_columns(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For steps from documents to documents: other columns come back as they were, whatever their names."""
+    @wraps(step)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        names = docs.columns
+        plain = [name if name in ("doc_id", "text", "n_chars") else f"column_{i}" for i, name in enumerate(names)]
+        return step(docs.toDF(*plain), *args, **kwargs).toDF(*names)
+    return run
+
+
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the row is in the held-out fold of a CRC32 split of its id.
 

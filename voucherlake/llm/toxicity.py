@@ -4,8 +4,8 @@ A lexical transducer turns words into symbols (insult, threat, target,
 negation, speech verb). Three more transducers are composed with it: one
 weakens what a negation denies, one weakens what a clause only reports, one
 strengthens what is aimed at somebody. The evidence of a document is the
-weight of all clauses the grammar matches; isolated words without a match
-weigh nothing. Insult stems and their weights, and the two parameters that
+weight of all clauses the grammar matches; an insult in a clause that names
+nobody weighs little, a threat that names nobody nothing. Insult stems and their weights, and the two parameters that
 turn evidence into a probability, are learned from labelled documents.
 """
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voucherlake.llm.storage import held_out, ship_code, written
+from voucherlake.llm.storage import held_out, keeps_columns, ship_code, written
 
 # At most so many labelled documents of either class are learned from.
 MAX_TOXIC, MAX_CLEAN = 3000, 6000
@@ -38,6 +38,7 @@ CUES = {
 }
 # Weights the composed transducers multiply onto a matched insult or threat.
 DENIED, REPORTED, AIMED = 0.6, 0.6, 1.5
+LONE = 0.2  # an insult in a clause that names nobody
 DENIAL_REACH = 3  # words after a negation that it still denies
 
 Step = Callable[[object, str], tuple[object, float]]
@@ -86,7 +87,7 @@ class Lexicon(dict):
     A stem that ends in ``$`` is a whole word.
     """
 
-    LIMIT = 500_000
+    LIMIT = 200_000  # words remembered at a time
 
     def __init__(self, stems: dict[str, float]):
         self._stems = {word + "$": (symbol, 2.0) for symbol, words in CUES.items() for word in words.split()}
@@ -118,7 +119,7 @@ class Lexicon(dict):
             # A threat needs somebody it is aimed at.
             matched = sum(w * next(own) for w in weights) if weights else 0.0
             if matched and (INSULT in clause or TARGET in clause):
-                total, clauses = total + matched, clauses + 1
+                total, clauses = total + (matched if TARGET in clause else LONE * matched), clauses + 1
         return total, clauses
 
 
@@ -236,6 +237,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                          score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "n_clauses")
 
 
+@keeps_columns
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents scored below one half, with all their columns."""
     stems, curve = train(docs, labels)
