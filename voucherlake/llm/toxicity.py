@@ -87,7 +87,7 @@ class Lexicon(dict):
     A stem that ends in ``$`` is a whole word.
     """
 
-    LIMIT = 200_000  # words remembered at a time
+    LIMIT = 500_000
 
     def __init__(self, stems: dict[str, float]):
         self._stems = {word + "$": (symbol, 2.0) for symbol, words in CUES.items() for word in words.split()}
