@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from voucherlake.operators import keyed
 from voucherlake.operators.dimensions import insert_ignore
 from voucherlake.operators.ranking import top_k_with_ties
+from voucherlake.plans import gold
 from voucherlake.plans.gold import GOLD_SCHEMA
+from voucherlake.sources.tables import read_input
 
 SCHEMA = "new_category string, domain string, access_count bigint"
 
@@ -120,3 +122,11 @@ def test_new_ids_are_appended_without_reading_old_ones(spark, tmp_path):
     assert sorted(r.event_id for r in found) == list(range(1000, 1015))
     with pytest.raises(Exception):
         append_once(events(5, 6), path, 3, within=(5, 5))
+
+
+def test_daily_history_in_one_job_equals_day_by_day_commits(spark, odd_root, tmp_path):
+    daily = str(tmp_path / "daily")
+    gold.replay_daily_refresh(spark, read_input(spark, odd_root, "voucher_log"), daily)
+    at_once = keyed.read_log(spark, gold.daily_gold_table(spark, odd_root), GOLD_SCHEMA)
+    assert _rows(at_once) == _rows(keyed.read_log(spark, daily, GOLD_SCHEMA))
+    assert _rows(gold.gold_snapshot(spark, odd_root, table=daily)) == _rows(gold.gold_snapshot(spark, odd_root))

@@ -112,3 +112,12 @@ def test_fresh_subscriber_stream_uses_latest_rows(spark, odd_root):
                               read_input(spark, odd_root, "campaign_domains"), key=jobs.MESSAGE_KEY,
                               latest_subscribers=True).vouchers
     assert got == norm_rows(want.collect())
+
+
+def test_voucher_batches_leave_no_checkpoints(spark, odd_root):
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    stored = lambda: {name for name in os.listdir(root) if name.startswith("rdd-")}
+    before = stored()
+    streams.grant_vouchers_stream(spark, odd_root).count()
+    streams.stream_vouchers_by_hour(spark, odd_root).count()
+    assert stored() == before

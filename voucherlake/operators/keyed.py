@@ -81,6 +81,15 @@ def write_commit(df: DataFrame, path: str, commit_id: int) -> None:
      .partitionBy(COMMIT).parquet(path))
 
 
+def write_commits(df: DataFrame, path: str) -> None:
+    """Write many commits in one job: ``df`` names each row's ``commit_id`` and ``is_deleted``.
+
+    Every commit in ``df`` is replaced as a whole; others stay.
+    """
+    (df.repartition(COMMIT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(COMMIT).parquet(path))
+
+
 def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last version of each key in ``log``, tombstones included."""
     cols = [c for c in log.columns]

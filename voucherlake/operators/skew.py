@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SALT = "_salt"
 
@@ -54,23 +55,44 @@ def replicate_hot(df: DataFrame, key: str, hot: Sequence, salts: int) -> DataFra
     return df.withColumn(SALT, F.explode(F.when(_is_hot(F.col(key), hot), every).otherwise(F.array(F.lit(0)))))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows.
-
-    The size is measured (one count over the already-small side), so the
-    hint is only given to data whose size is known; above the bound the
+def value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes ``value`` of type ``kind`` takes in memory."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
+    if isinstance(kind, T.StructType):
+        parts = [value_bytes(value[f.name], f.dataType) for f in kind.fields]
+        return sum(parts, F.lit(8).cast("long"))
+    if isinstance(kind, T.MapType):
+        return value_bytes(F.map_keys(value), T.ArrayType(kind.keyType)) + value_bytes(
+            F.map_values(value), T.ArrayType(kind.valueType))
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.NumericType, T.DatetimeType, T.BooleanType)):
+            return F.coalesce(F.array_size(value), F.lit(0)).cast("long") * 8 + 24
+        each = F.aggregate(value, F.lit(24).cast("long"), lambda n, x: n + value_bytes(x, kind.elementType))
+        return F.coalesce(each, F.lit(24).cast("long"))
+    return F.lit(8).cast("long")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 << 20) -> DataFrame:
+    """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    The size is measured (one pass over the already-small side), so the
+    hint is only given to data whose size is known; above the bounds the
     planner's own choice, a shuffled join, stands.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return broadcast_small([df], max_rows, max_bytes)[0]
 
 
-def broadcast_small(frames: Sequence[DataFrame], max_rows: int = 2_000_000) -> list[DataFrame]:
+def broadcast_small(frames: Sequence[DataFrame], max_rows: int = 2_000_000,
+                    max_bytes: int = 256 << 20) -> list[DataFrame]:
     """:func:`broadcast_if_small` for several frames, measured in one job."""
     if not frames:
         return []
-    counts = None
+    sizes = None
     for i, df in enumerate(frames):
-        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        counts = one if counts is None else counts.unionByName(one)
-    sizes = {r["i"]: r["n"] for r in counts.collect()}
-    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]
+        row = sum([value_bytes(df[f"`{f.name}`"], f.dataType) for f in df.schema.fields], F.lit(16).cast("long"))
+        one = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(row), F.lit(0)).alias("size")).select(
+            F.lit(i).alias("i"), "n", "size")
+        sizes = one if sizes is None else sizes.unionByName(one)
+    small = {r["i"] for r in sizes.collect() if r["n"] <= max_rows and r["size"] <= max_bytes}
+    return [F.broadcast(df) if i in small else df for i, df in enumerate(frames)]

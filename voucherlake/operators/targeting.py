@@ -33,7 +33,7 @@ from voucherlake.functions.cleaning import (age_in_band, blank_to_null, gender_m
 from voucherlake.functions.geo import haversine, within_radius
 from voucherlake.operators.geo_join import Grid, cell_fully_inside, circle_cells, grid_for_radii, point_cell
 from voucherlake.operators.skew import SALT, broadcast_small, hot_keys, replicate_hot, salt_rows
-from voucherlake.session import checkpoint_root
+from voucherlake.session import checkpoint_root, remove_checkpoint
 
 # Rule priority inside one store, and the voucher type each rule logs.
 LOCATION, DOMAIN, CATEGORY = 0, 1, 2
@@ -263,11 +263,18 @@ class Targeting:
     winners, ``store_id``/``store_name``/``type_ad``. ``vouchers``: one row
     per granted event in the voucher layout. ``rejected``: eligible-looking
     events whose coordinates could not be read, with ``reject_reason``.
+    All three read ``stored``, the run's checkpoints.
     """
 
     events: DataFrame
     vouchers: DataFrame
     rejected: DataFrame
+    stored: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Delete the run's checkpoints, once its results are written elsewhere."""
+        for df in self.stored:
+            remove_checkpoint(df)
 
 
 def subscriber_age_range(subscribers: DataFrame) -> tuple[int, int]:
@@ -376,7 +383,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
         "s_latitude", "s_longitude", c("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
     # Small, and read by the cover lookup, the pruning and their counts.
     checkpoint_root(ev.sparkSession)
-    st = st.checkpoint()
+    st = cells = st.checkpoint()
     names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
     covers = covering_lookup(st, grid, divisor, lo, hi, use_gender)
     st = possible_winners(st, covers, lo, hi)
@@ -399,7 +406,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     # A reliable checkpoint (in the shared checkpoint folder) computes them
     # once, keeps their partitioning and cuts the lineage, so a lost
     # executor does not recompute the joins.
-    ev = ev.checkpoint(eager=True)
+    ev = prepared = ev.checkpoint(eager=True)
 
     ekeys = ["msisdn", SALT, *keys]
     probe = point_cell(ev.filter(elig).select(*ekeys, "lat", "lon", "age", "gender", "_bound"),
@@ -439,7 +446,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
 
     vouchers = voucher_rows(scored.filter(c("type_ad").isNotNull()), keys)
     rejected = scored.filter(c("known") & c("age").isNotNull() & c("reject_reason").isNotNull())
-    return Targeting(events=scored, vouchers=vouchers, rejected=rejected)
+    return Targeting(events=scored, vouchers=vouchers, rejected=rejected, stored=(cells, prepared))
 
 
 def voucher_rows(matches: DataFrame, keys: list[str] | None = None) -> DataFrame:

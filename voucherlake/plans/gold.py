@@ -141,9 +141,14 @@ def replay_daily_refresh(spark: SparkSession, log: DataFrame, path: str, k: int
 
 
 def daily_gold_table(spark: SparkSession, root: str) -> str:
-    """Replay the log under ``root`` day by day into a new gold table; its path."""
+    """A new gold table with one commit per day of the log under ``root``; its path.
+
+    The commits equal those of :func:`replay_daily_refresh` but are written in
+    one job. Use that function where a day must be stored before the next starts.
+    """
     path = os.path.join(job_dir(spark, "daily_gold"), "top_domains")
-    replay_daily_refresh(spark, read_input(spark, root, "voucher_log"), path)
+    rows, _, _ = daily_leader_changes(read_input(spark, root, "voucher_log"))
+    keyed.write_commits(rows.withColumn(keyed.COMMIT, F.col("day").cast("long")).drop("day"), path)
     return path
 
 
@@ -165,15 +170,20 @@ def all_snapshots(spark: SparkSession, path: str, commits: list[int]) -> DataFra
 
 def daily_top_domains_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Leaders as of each day of the log, from a day-by-day gold replay."""
-    path = daily_gold_table(spark, root)
+    path = os.path.join(job_dir(spark, "daily_gold"), "top_domains")
+    replay_daily_refresh(spark, read_input(spark, root, "voucher_log"), path)
     commits = [r[keyed.COMMIT] for r in keyed.commit_history(spark, path, GOLD_SCHEMA).collect()]
     snaps = all_snapshots(spark, path, sorted(commits))
     return snaps.select(F.date_from_unix_date(F.col("as_of").cast("int")).alias("commit_day"), *GOLD_COLUMNS)
 
 
-def gold_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Current row of each gold key after the daily replay."""
-    return keyed.read_snapshot(spark, daily_gold_table(spark, root), GOLD_KEYS, GOLD_SCHEMA)
+def gold_snapshot(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Current row of each gold key.
+
+    This and the other reads take the path of a gold ``table``; without one
+    they first build the daily history of the voucher log under ``root``.
+    """
+    return keyed.read_snapshot(spark, table or daily_gold_table(spark, root), GOLD_KEYS, GOLD_SCHEMA)
 
 
 def _history(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
@@ -182,17 +192,17 @@ def _history(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
     return hist, cursor
 
 
-def gold_commit_history(spark: SparkSession, root: str) -> DataFrame:
+def gold_commit_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """The gold commits in order, with rows written and the incremental cursor."""
-    hist, cursor = _history(spark, daily_gold_table(spark, root))
+    hist, cursor = _history(spark, table or daily_gold_table(spark, root))
     return hist.select(F.date_from_unix_date(F.col(keyed.COMMIT).cast("int")).alias("commit_day"), "seq",
                        F.col("rows_written").cast("long").alias("rows_written"),
                        (F.col(keyed.COMMIT) == F.lit(cursor)).alias("is_cursor"))
 
 
-def gold_changes_since(spark: SparkSession, root: str) -> DataFrame:
+def gold_changes_since(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Keys written after the cursor commit (the second-latest), latest version each."""
-    return read_changes(spark, daily_gold_table(spark, root))
+    return read_changes(spark, table or daily_gold_table(spark, root))
 
 
 def read_changes(spark: SparkSession, path: str) -> DataFrame:
@@ -201,9 +211,10 @@ def read_changes(spark: SparkSession, path: str) -> DataFrame:
     return keyed.read_incremental(spark, path, GOLD_KEYS, cursor, schema=GOLD_SCHEMA)
 
 
-def gold_as_of(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 10, 1)) -> DataFrame:
+def gold_as_of(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 10, 1),
+               table: str | None = None) -> DataFrame:
     """The gold table as it was after the commit of ``day``."""
-    return keyed.read_as_of(spark, daily_gold_table(spark, root), GOLD_KEYS, day_commit(day), GOLD_SCHEMA)
+    return keyed.read_as_of(spark, table or daily_gold_table(spark, root), GOLD_KEYS, day_commit(day), GOLD_SCHEMA)
 
 
 def full_vs_incremental_counts(spark: SparkSession, root: str) -> DataFrame:

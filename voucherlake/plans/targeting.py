@@ -40,7 +40,8 @@ def _grant_and_log(spark: SparkSession, root: str, name: str, out_dir: str | Non
     that no earlier run has logged there. Without ``out_dir`` the run starts
     new tables.
     """
-    vouchers = target(spark, root, **options).vouchers
+    result = target(spark, root, **options)
+    vouchers = result.vouchers
     out = out_dir or job_dir(spark, name)
     log_path, quarantine = os.path.join(out, "voucher_log"), os.path.join(out, "quarantine")
     events = read_input(spark, root, "dpi_events")
@@ -48,6 +49,7 @@ def _grant_and_log(spark: SparkSession, root: str, name: str, out_dir: str | Non
     within = None if within[0] is None else within
     append_once(bad_coordinate_events(events), quarantine, next_commit(spark, quarantine), within=within)
     append_once(vouchers, log_path, next_commit(spark, log_path), within=within)
+    result.release()
     return read_voucher_log(spark, log_path, vouchers.schema).select(*VOUCHER_COLUMNS)
 
 
@@ -182,9 +184,10 @@ def append_vouchers_idempotent(spark: SparkSession, root: str, runs: int = 3, re
     schema = None
     for k in list(range(runs)) + [retried]:
         part = events.filter(F.pmod(F.col("event_id"), F.lit(runs)) == k)
-        vouchers = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range, grid=grid, hot=hot).vouchers
-        append_once(vouchers, log_path, k)
-        schema = vouchers.schema
+        result = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range, grid=grid, hot=hot)
+        append_once(result.vouchers, log_path, k)
+        result.release()
+        schema = result.vouchers.schema
     return read_voucher_log(spark, log_path, schema)
 
 

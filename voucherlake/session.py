@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, ANSI semantics and adaptive
 # execution (runtime broadcast choice, skew splitting, partition coalescing).
@@ -70,6 +70,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def remove_checkpoint(df: DataFrame) -> None:
+    """Delete the stored rows of ``df``, the result of a ``checkpoint()`` of this run.
+
+    Spark keeps such files until someone deletes them, so a stream that
+    checkpoints in every micro-batch would fill the disk. ``df`` and what is
+    derived from it cannot be read afterwards.
+    """
+    stored = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if stored.isDefined():
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(stored.get())
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     root = checkpoint_root(spark)

@@ -98,6 +98,7 @@ class VoucherBatch:
                 *MESSAGE_KEY, F.lit("corrupt_message").alias("reason"))
             rejected = result.rejected.select(*MESSAGE_KEY, "reject_reason").withColumnRenamed("reject_reason", "reason")
             _write_batch(corrupt.unionByName(rejected), self.quarantine_path, batch_id)
+            result.release()
         finally:
             batch.unpersist()
 
@@ -179,6 +180,7 @@ class HourlyVoucherCounts:
                 touched = stored.join(new.select(*self.KEYS), self.KEYS, "left_semi")
                 counts = touched.unionByName(new).groupBy(*self.KEYS).agg(F.sum("vouchers").alias("vouchers"))
             keyed.upsert(counts, self.path, self.KEYS, ["vouchers"], batch_id, schema=self.SCHEMA, snapshot_every=SNAPSHOT_EVERY)
+            result.release()
         finally:
             new.unpersist()
             batch.unpersist()
