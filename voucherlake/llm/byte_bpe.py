@@ -67,7 +67,7 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 class ByteBpe:
     """Encoder and decoder of one task, over an in-memory database."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memo_bytes: int = MEMO_BYTES):
         import duckdb
         import regex
         self._ranks, self._split = ranks, regex.compile(pattern).findall
@@ -88,7 +88,7 @@ class ByteBpe:
         self._packed: dict[str, bytes] = {}  # token ids of a word, four bytes each
         self._written: dict[str, str] = {}  # the same in decimal
         self._decoded: dict[str, bytes] = {}  # what they decode to
-        self._held = 0
+        self._held, self._memo_bytes = 0, memo_bytes
 
     def _load(self, name: str, columns: dict[str, pa.Array]) -> None:
         self._db.register("given", pa.table(columns))
@@ -154,7 +154,7 @@ class ByteBpe:
 
     def _new_words(self, texts: list[list[str]], memo: dict) -> list[str]:
         """Words that ``memo`` lacks; it is emptied first when it has grown too large."""
-        if self._held > MEMO_BYTES:
+        if self._held > self._memo_bytes:
             for held in (self._packed, self._written, self._decoded):
                 held.clear()
             self._held = 0
@@ -219,7 +219,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Built for each task and gone with it: worker processes live on, and later stages need their memory.
-        coder = ByteBpe(read_ranks(shared.value))
+        coder = ByteBpe(read_ranks(shared.value), memo_bytes=MEMO_BYTES // 2)
         for batch in _slices(batches):
             ids = coder.encode(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
