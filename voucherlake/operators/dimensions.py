@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from voucherlake.functions.cleaning import domain_key
 from voucherlake.schemas import (CAMPAIGN_CATEGORIES, CATEGORY_CHARS, CRM_ADDRESS_CHARS, DOMAIN_CHARS,
                                  VALID_GENDERS)
+from voucherlake.session import checkpoint_root
 
 
 def first_per_key(df: DataFrame, key: Column, order_by: Sequence[str], key_name: str = "_key") -> DataFrame:
@@ -108,6 +109,39 @@ def hashed_rank_sample(candidates: DataFrame, group: str, item: str, n: int, see
     deterministic and identical across engines. The rank filter is planned
     as a group limit, so each task forwards at most ``n`` items per group.
     """
-    h = F.md5(F.concat(F.lit(f"{seed}|"), F.col(group).cast("string"), F.lit("|"), F.col(item)))
-    w = Window.partitionBy(group).orderBy(h, F.col(item))
+    w = Window.partitionBy(group).orderBy(seeded_hash(group, item, seed), F.col(item))
     return candidates.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= n).drop(name)
+
+
+def seeded_hash(group: str, item: str, seed: int) -> Column:
+    """The hexadecimal MD5 of ``'<seed>|<group>|<item>'``."""
+    return F.md5(F.concat(F.lit(f"{seed}|"), F.col(group).cast("string"), F.lit("|"), F.col(item)))
+
+
+def sample_within(groups: DataFrame, items: DataFrame, group: str, item: str, within: str, n: int, seed: int = 42,
+                  expected: int = 32, chunks: int = 32) -> DataFrame:
+    """``hashed_rank_sample`` of the items that share a group's ``within`` value (``group``, ``item``).
+
+    Groups and items pair up in great numbers, so a pair is dropped where it
+    arises unless its hash is among the lowest: the limit lets about
+    ``expected`` items of each group pass. The few groups that get too few
+    that way are ranked over all their items. Items are cut into ``chunks``,
+    so that a frequent ``within`` value is shared by many tasks. ``groups``
+    has one row per ``group`` value.
+    """
+    c = F.col
+    groups, items = groups.select(group, within).filter(c(within).isNotNull()), items.select(item, within)
+    parts = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = items.groupBy(within).agg(F.count(F.lit(1)).alias("_size"))
+    # The first eight hexadecimal digits of the highest hash that passes; "g" is above all digits.
+    limit = F.when(c("_size") > expected, F.lpad(F.lower(F.hex(F.floor(F.lit(float(expected << 32)) / c("_size")))), 8, "0")).otherwise("g")
+    asking = groups.join(sizes.withColumn("_limit", limit), within)
+    spread = asking.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))).repartition(parts, within, "_chunk")
+    cut = items.withColumn("_chunk", F.pmod(F.xxhash64(item), F.lit(chunks)).cast("int")).repartition(parts, within, "_chunk")
+    low = spread.join(cut.hint("merge"), [within, "_chunk"]).filter(F.substring(seeded_hash(group, item, seed), 1, 8) < c("_limit"))
+    checkpoint_root(groups.sparkSession)
+    picked = hashed_rank_sample(low.select(group, item), group, item, n, seed).checkpoint()
+    got = picked.groupBy(group).agg(F.count(F.lit(1)).alias("_got"))
+    short = asking.join(got, group, "left").filter(F.coalesce("_got", F.lit(0)) < F.least(c("_size"), F.lit(n))).select(group, within)
+    rest = hashed_rank_sample(short.join(items, within).select(group, item), group, item, n, seed)
+    return picked.join(short.select(group), group, "left_anti").unionByName(rest)

@@ -200,14 +200,12 @@ def store_target_text(spark: SparkSession, root: str) -> DataFrame:
 def sample_category_domains(spark: SparkSession, root: str, n: int = 3, seed: int = 42) -> DataFrame:
     """Per campaign, up to ``n`` catalogue domains of its category, hash-sampled, comma-joined.
 
-    The catalogue side is the loaded catalogue (fixed size); each campaign
-    meets only its category's domains and the per-campaign top ``n`` is kept
-    by a group limit before any shuffle.
+    Each campaign is compared with all loaded domains of its category, but
+    only those with low hashes are kept for ranking.
     """
     campaigns = read_input(spark, root, "campaigns").select("store_id", "target_category")
-    catalog = dim.loadable_domains(read_input(spark, root, "domain_catalog")).select("domain", "category")
-    cand = campaigns.join(catalog, campaigns.target_category == catalog.category, "inner").select("store_id", "domain")
-    picked = dim.hashed_rank_sample(cand, "store_id", "domain", n, seed)
+    catalog = dim.loadable_domains(read_input(spark, root, "domain_catalog")).select("domain", F.col("category").alias("target_category"))
+    picked = dim.sample_within(campaigns, catalog, "store_id", "domain", "target_category", n, seed)
     lists = picked.groupBy("store_id").agg(F.collect_list("domain").alias("d"))
     out = campaigns.select("store_id").join(lists, "store_id", "left")
     return out.select("store_id", domains_to_text(F.coalesce("d", F.array().cast("array<string>"))).alias("sampled"))
