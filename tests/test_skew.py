@@ -22,3 +22,10 @@ def test_sizes_of_nested_null_and_missing_values(spark):
                                 "m map<string,int>, `s.t` struct<x:string,y:array<double>>, l array<struct<z:string>>")
     assert _hinted(broadcast_if_small(odd)) and _hinted(broadcast_if_small(odd.limit(0)))
     assert not _hinted(broadcast_if_small(odd, max_bytes=100))
+
+
+def test_many_rows_from_a_small_table_are_not_broadcast(spark):
+    exploded = spark.range(10).select("id", F.explode(F.sequence(F.lit(1), F.lit(1000))).alias("k"))
+    (large,) = broadcast_small([exploded], max_rows=100)
+    plan = spark.range(50).withColumnRenamed("id", "k").join(large, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

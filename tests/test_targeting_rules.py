@@ -8,8 +8,10 @@ sensitive domains, the km/100 unit and campaign shadowing.
 
 import pytest
 
+from conftest import norm_rows
 from voucherlake.operators import targeting as tg
 from voucherlake.schemas import CAMPAIGN_DOMAINS, CAMPAIGNS, DPI_EVENTS, SUBSCRIBERS
+from voucherlake.sources.tables import read_input
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +105,13 @@ def test_gender_rule(inputs):
     assert 8 not in grants
     # Subscriber 04 is female and keeps store 1's category rule.
     assert grants[9] == (1, 2)
+
+
+def test_cover_lookup_is_kept_for_crowded_cells_only(spark, odd_root, monkeypatch):
+    cells = spark.createDataFrame([(1, i) for i in range(5)] + [(2, i) for i in range(2)], "_scell long, s_slot long")
+    assert {r[0] for r in tg.in_crowded_cells(cells, 3).select("_scell").collect()} == {1}
+    tables = [read_input(spark, odd_root, n) for n in ("dpi_events", "subscribers", "campaigns", "campaign_domains")]
+    granted = lambda: norm_rows(tg.assign_vouchers(*tables[:2], tg.campaign_slots(tables[2]), tables[3]).vouchers.collect())
+    compared = granted()
+    monkeypatch.setattr(tg, "in_crowded_cells", lambda cells: cells)
+    assert compared == granted() and compared

@@ -77,8 +77,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int
     """Hint a broadcast of ``df`` when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
     The size is measured (one pass over the already-small side), so the
-    hint is only given to data whose size is known; above the bounds the
-    planner's own choice, a shuffled join, stands.
+    hint is only given to data whose size is known. Above the bounds a
+    shuffled join is asked for: the planner judges by the size of the files
+    read, and would broadcast a small table even after it was exploded into
+    millions of rows.
     """
     return broadcast_small([df], max_rows, max_bytes)[0]
 
@@ -95,4 +97,4 @@ def broadcast_small(frames: Sequence[DataFrame], max_rows: int = 2_000_000,
             F.lit(i).alias("i"), "n", "size")
         sizes = one if sizes is None else sizes.unionByName(one)
     small = {r["i"] for r in sizes.collect() if r["n"] <= max_rows and r["size"] <= max_bytes}
-    return [F.broadcast(df) if i in small else df for i, df in enumerate(frames)]
+    return [F.broadcast(df) if i in small else df.hint("merge") for i, df in enumerate(frames)]

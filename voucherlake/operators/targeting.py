@@ -44,6 +44,12 @@ SLOT_COLUMNS = ["slot", "store_id", "store_name", "latitude", "longitude", "targ
                 "target_category", "min_age", "max_age", "target_gender"]
 
 
+# Stores in a cell from which on it pays to know which of them cover it.
+CROWDED = 64
+# Largest campaign-side lookup that is sent to every task, in bytes.
+LOOKUP_BYTES = 64 << 20
+
+
 # --------------------------------------------------------------------------- subscribers
 
 def first_subscriber_rows(subscribers: DataFrame) -> DataFrame:
@@ -251,10 +257,21 @@ def possible_winners(store_cells: DataFrame, covers: DataFrame, age_lo: int, age
     first, last = F.greatest(c("s_min_age"), F.lit(age_lo)), F.least(c("s_max_age"), F.lit(age_hi))
     closed = F.filter("_covers", lambda x: x["cover_age"].between(first, last) & (x["_cover"] <= c("s_slot")))
     usable = store_cells.filter(c("s_min_age").isNotNull() & c("s_max_age").isNotNull() & (first <= last))
-    return usable.join(by_cell, c("_scell") == c("_covered_cell"), "left").filter(
+    return usable.join(by_cell.hint("merge"), c("_scell") == c("_covered_cell"), "left").filter(
         c("_covers").isNull() | (F.size(closed) <= last - first)).drop("_covered_cell", "_covers")
 
 
+def in_crowded_cells(store_cells: DataFrame, least: int = CROWDED) -> DataFrame:
+    """The (cell, store) rows of cells that at least ``least`` stores touch.
+
+    Elsewhere events are compared with the few stores directly. A lookup of
+    every cell and age would be many times larger than the stores where
+    geofences are small and the grid is fine.
+    """
+    crowded = store_cells.groupBy("_scell").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= least)
+    return store_cells.join(crowded.hint("merge"), "_scell", "left_semi")
+
+
 @dataclass
 class Targeting:
     """Outcome of a targeting run.
@@ -385,9 +402,9 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     checkpoint_root(ev.sparkSession)
     st = cells = st.checkpoint()
     names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
-    covers = covering_lookup(st, grid, divisor, lo, hi, use_gender)
+    covers = covering_lookup(in_crowded_cells(st), grid, divisor, lo, hi, use_gender)
     st = possible_winners(st, covers, lo, hi)
-    doms, cats, st, names, covers = broadcast_small([doms, cats, st, names, covers])
+    doms, cats, st, names, covers = broadcast_small([doms, cats, st, names, covers], max_bytes=LOOKUP_BYTES)
     ev = ev.withColumn("_dom", F.when(elig, F.col("domain")))
     ev = ev.join(doms, ev._dom == doms.dom_key, "left").drop("dom_key", "_dom")
     ev = ev.withColumn("_age", F.when(elig, F.col("age")))
