@@ -4,6 +4,7 @@ every other row."""
 import pytest
 
 from voucherlake.operators import targeting as tg
+from voucherlake.operators.match_counts import count_matches
 from voucherlake.plans import analytics, dimensions, gold
 from voucherlake.sources.tables import read_input
 
@@ -40,3 +41,22 @@ def test_scan_prunes_columns(spark, small_root):
 def test_top_k_is_a_group_limit(spark, small_root):
     df = analytics.top_domains_by_category(spark, small_root)
     assert "WindowGroupLimit" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def _broadcast_parts(plan: str) -> list[str]:
+    """The text below each broadcast of a plan."""
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    parts = []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            below = next((k for k in range(i + 1, len(lines)) if depth(lines[k]) <= depth(line)), len(lines))
+            parts.append("\n".join(lines[i:below]))
+    return parts
+
+
+def test_cells_of_geofences_are_not_broadcast(spark, small_root):
+    events, campaigns, pairs = (read_input(spark, small_root, n) for n in ("dpi_events", "campaigns", "campaign_domains"))
+    placed = events.selectExpr("try_cast(latitude AS double) AS lat", "try_cast(longitude AS double) AS lon", "30 AS age", "domain", "new_category")
+    plan = _plan(count_matches(placed, campaigns, pairs))
+    assert "lat_cell" in plan and not any("lat_cell" in part for part in _broadcast_parts(plan))
