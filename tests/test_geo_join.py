@@ -52,3 +52,18 @@ def test_nearest_equals_brute_force(spark):
     want = {r.event_id: (r.b.store_id, round(r.b.d, 6)) for r in best}
     assert got == want
     assert got[999] == (60, 0.0)
+
+
+def test_nearest_compares_points_with_few_sites(spark):
+    """Points are joined once, whatever the number of sites around them, and crowded sites are told apart."""
+    rnd = random.Random(8)
+    sites = [(j, 10 + rnd.random() * 0.2, 105 + rnd.random() * 0.2) for j in range(3000)]
+    pts = spark.createDataFrame([(i, 10 + rnd.random() * 0.2, 105 + rnd.random() * 0.2) for i in range(200)] + [(200, -60.0, -70.0)],
+                                "event_id long, lat double, lon double")
+    st = spark.createDataFrame(sites, "store_id long, latitude double, longitude double")
+    found = nearest_points(pts, st)
+    d = haversine(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"), 1.0)
+    best = pts.join(st, F.lit(True)).groupBy("event_id").agg(F.min(F.struct(d.alias("d"), "store_id")).alias("b"))
+    assert {r.event_id: r.store_id for r in found.collect()} == {r.event_id: r.b.store_id for r in best.collect()}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Union" not in plan

@@ -26,11 +26,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voucherlake.functions.geo import EARTH_RADIUS_KM, canonical_latitude, canonical_longitude
+from voucherlake.session import checkpoint_root, remove_checkpoint
 
 # Slack added to every angular radius so that rounding never drops a cell.
 _SLACK_DEG = 1e-6
 # Smallest cell edge, in degrees, whatever the radii.
 _MIN_CELL_DEG = 1e-3
+# The nearest-site search halves the cube around the earth at most so often; parts are then about 200 m wide.
+_FINEST = 16
+_AXES = ["_x", "_y", "_z"]
+# Up to so many cubes are sent to every task.
+_FEW_CUBES = 100_000
 
 
 @dataclass(frozen=True)
@@ -116,91 +122,75 @@ def circle_cells(df: DataFrame, lat: str, lon: str, radius_km: Column, grid: Gri
             .drop("_lat_cell", "_lon_cell"))
 
 
-def _guaranteed_km(lat: Column, lon: Column, grid: Grid) -> Column:
-    """Distance from a point to the outside of its 3 x 3 block of cells, in km.
+def _cube_columns(df: DataFrame, lat: str, lon: str, level: int) -> DataFrame:
+    """Add ``_x``, ``_y`` and ``_z``, the cube of each place on the unit sphere.
 
-    Any site within this distance lies inside the block. Leaving the block
-    means crossing a bounding parallel, which is at least the latitude
-    difference away, or one of the two bounding meridians, which is at
-    least the distance to that meridian's great circle,
-    ``asin(|sin(dlon)| cos(lat))``.
+    The cube around the sphere is cut into ``2 ** level`` parts along each
+    axis, so that neither poles nor the antimeridian are special.
     """
-    cd = grid.cell_deg
-    lat_idx = grid.lat_index(lat)
-    south = (lat_idx - 1) * cd - 90.0
-    north = (lat_idx + 2) * cd - 90.0
-    d_south = F.when(lat_idx - 1 <= 0, F.lit(float("inf"))).otherwise(F.radians(lat - south) * EARTH_RADIUS_KM)
-    d_north = F.when(lat_idx + 1 >= grid.n_lat - 1, F.lit(float("inf"))).otherwise(
-        F.radians(north - lat) * EARTH_RADIUS_KM)
-    lon_idx = F.floor((lon + 180.0) / cd)
-    west = lon - ((lon_idx - 1) * cd - 180.0)
-    east = ((lon_idx + 2) * cd - 180.0) - lon
-    span = F.least(F.least(west, east), F.lit(180.0))
-    cos_lat = F.cos(F.radians(lat))
-    d_meridian = F.when(F.lit(grid.n_lon <= 3), F.lit(float("inf"))).otherwise(
-        F.asin(F.abs(F.sin(F.radians(span))) * cos_lat) * EARTH_RADIUS_KM)
-    return F.least(d_south, d_north, d_meridian)
-
-
-def nearest_points(points: DataFrame, sites: DataFrame, key: str = "event_id", first_cell_deg: float = 0.5,
-                   checkpoint: bool = True, direct_pairs: int = 2_000_000) -> DataFrame:
+    la, lo, n = F.radians(lat), F.radians(lon), 1 << level
+    index = lambda v: F.least(F.floor((v + 1.0) * (n / 2)), F.lit(n - 1)).cast("int")
+    return df.withColumns({"_x": index(F.cos(la) * F.cos(lo)), "_y": index(F.cos(la) * F.sin(lo)), "_z": index(F.sin(la))})
+
+
+def _site_level(sites: DataFrame) -> int:
+    """The coarsest level at which sites mostly have a cube to themselves: 1.25 in each, as seen from a site."""
+    cube = lambda level: F.struct(F.lit(level).alias("level"), *[F.shiftright(a, _FINEST - level).alias(a) for a in _AXES])
+    shared = _cube_columns(sites, "_slat", "_slon", _FINEST).select(
+        F.inline(F.array(*[cube(level) for level in range(1, _FINEST + 1)]))).groupBy("level", *_AXES).count()
+    crowd = shared.groupBy("level").agg((F.sum(F.col("count") * F.col("count")) / F.sum("count")).alias("sites"))
+    return min((r["level"] for r in crowd.filter("sites <= 1.25").collect()), default=_FINEST)
+
+
+def nearest_points(points: DataFrame, sites: DataFrame, key: str = "event_id") -> DataFrame:
     """For each point, the nearest site by great-circle distance in kilometres.
 
     ``points`` needs ``key``, ``lat`` and ``lon`` (finite numbers); ``sites``
     needs ``store_id``, ``latitude`` and ``longitude``. Exact ties go to the
-    lower ``store_id``. Levels of doubling cell size are tried in turn: a
-    point looks at the sites of its 3 x 3 block, and is settled when the
-    best one is no farther than the block's guaranteed radius. Unsettled
-    points move to the next, coarser level; the last level has cells of 180
-    degrees, whose block is the whole sphere, so every point is settled. Each
-    level's unsettled points are checkpointed to keep the plan short; once
-    the unsettled points times the sites is at most ``direct_pairs``, they go
-    straight to the last level.
-    Returns ``key``, ``store_id`` and ``distance_km``.
+    lower ``store_id``. Returns ``key``, ``store_id`` and ``distance_km``, one
+    row per row of ``points``.
+
+    Space is cut into cubes, and each cube that holds points gets the sites
+    that can be nearest to any place in it: with ``h`` from its middle to its
+    corners, those no more than ``2 h`` farther from the middle than the
+    nearest one. Every cube chooses from the few sites of the larger cube
+    around it, so this work grows with the sites and the cubes, and points
+    are compared with a handful of sites in the only join that they take part in.
     """
     from voucherlake.functions.geo import haversine
-    st = sites.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                      & ~F.isnan("latitude") & ~F.isnan("longitude")).select(
-        F.col("store_id").alias("_sid"), F.col("latitude").alias("_slat"), F.col("longitude").alias("_slon"))
-    n_sites = st.count()
-    pending = points.select(key, "lat", "lon").withColumns({
-        "_clat": canonical_latitude(F.col("lat")), "_clon": canonical_longitude(F.col("lat"), F.col("lon"))})
-    settled = []
-    cell = first_cell_deg
-    while True:
-        grid = Grid(min(cell, 180.0))
-        last = grid.cell_deg >= 180.0
-        sc = st.select("*", grid.lat_index(canonical_latitude(F.col("_slat"))).alias("_la"),
-                       grid.lon_index(canonical_longitude(F.col("_slat"), F.col("_slon"))).alias("_lo"))
-        la = grid.lat_index(F.col("_clat"))
-        lo = F.floor((F.col("_clon") + 180.0) / grid.cell_deg).cast("long")
-        block = F.array_distinct(F.flatten(F.transform(
-            F.array(la - 1, la, la + 1), lambda a: F.transform(
-                F.array(lo - 1, lo, lo + 1),
-                lambda b: F.struct(a.alias("la"), F.pmod(b, F.lit(grid.n_lon)).alias("lo"))))))
-        probe = pending.select("*", F.explode(block).alias("_c")).select(
-            "*", F.col("_c.la").alias("_pla"), F.col("_c.lo").alias("_plo")).drop("_c")
-        dist = haversine(F.col("lat"), F.col("lon"), F.col("_slat"), F.col("_slon"), 1.0)
-        joined = probe.join(sc, (probe._pla == sc._la) & (probe._plo == sc._lo), "inner")
-        best = joined.groupBy(key).agg(F.min(F.struct(dist.alias("d"), F.col("_sid").alias("s"))).alias("_b"))
-        rated = pending.join(best, key, "left").withColumn("_g", _guaranteed_km(F.col("_clat"), F.col("_clon"), grid))
-        ok = F.col("_b").isNotNull() & (F.lit(last) | (F.col("_b.d") <= F.col("_g")))
-        settled.append(rated.filter(ok).select(key, F.col("_b.s").alias("store_id"), F.col("_b.d").alias("distance_km")))
-        if last:
-            break
-        pending = rated.filter(~ok).drop("_b", "_g")
-        cell *= 2.0
-        if checkpoint:
-            pending = pending.checkpoint()
-            left = pending.count()
-            if left == 0:
-                break
-            if left * n_sites <= direct_pairs:
-                cell = 180.0
-    out = settled[0]
-    for part in settled[1:]:
-        out = out.unionByName(part)
-    return out
+    c = F.col
+    checkpoint_root(points.sparkSession)
+    near = sites.filter(c("latitude").isNotNull() & c("longitude").isNotNull() & ~F.isnan("latitude") & ~F.isnan("longitude")).groupBy(
+        c("latitude").alias("_slat"), c("longitude").alias("_slon")).agg(F.min("store_id").alias("_sid")).checkpoint()
+    finest = _site_level(near)
+    placed = _cube_columns(points.select(key, "lat", "lon"), "lat", "lon", finest)
+    occupied = placed.select(*_AXES).distinct().checkpoint()
+    near = near.repartition(points.sparkSession.sparkContext.defaultParallelism, "_sid").select(
+        "*", *[F.lit(0).alias(f"_in{a}") for a in _AXES])
+    around = [f"_in{a}" for a in _AXES]
+    stored = None
+    for level in range(2 - finest % 2, finest + 1, 2):
+        step = min(level, 2)
+        outer = lambda df: df.withColumns({f"_in{a}": F.shiftright(a, step) for a in _AXES})
+        cubes = occupied.select(*[F.shiftright(a, finest - level).alias(a) for a in _AXES]).distinct()
+        few = cubes.count() <= _FEW_CUBES
+        sized = lambda df: F.broadcast(df) if few else df.hint("merge")
+        la, lo = F.radians("_slat"), F.radians("_slon")
+        near = near.withColumns({"_sx": F.cos(la) * F.cos(lo), "_sy": F.cos(la) * F.sin(lo), "_sz": F.sin(la)})
+        middle = lambda a: (c(a) + 0.5) * (2.0 / (1 << level)) - 1.0
+        away = F.sqrt(sum((F.pow(c(f"_s{a[1:]}") - middle(a), 2) for a in _AXES), F.lit(0.0)))
+        least = near.join(sized(outer(cubes)), around).groupBy(*_AXES).agg(F.min(away).alias("_least"))
+        reach = c("_least") + 2 * math.sqrt(3.0) / (1 << level) + 1e-9
+        near = near.join(sized(outer(least)), around).filter(away <= reach).select(
+            "_slat", "_slon", "_sid", *[c(a).alias(f"_in{a}") for a in _AXES]).checkpoint()
+        if stored is not None:
+            remove_checkpoint(stored)
+        stored = near
+    lists = near.groupBy(*[c(f"_in{a}").alias(a) for a in _AXES]).agg(F.collect_list(F.struct("_slat", "_slon", "_sid")).alias("_near"))
+    rated = F.array_min(F.transform("_near", lambda s: F.struct(
+        haversine(c("lat"), c("lon"), s["_slat"], s["_slon"], 1.0).alias("d"), s["_sid"].alias("s"))))
+    return placed.join(sized(lists), _AXES).select(key, rated.alias("_b")).select(
+        key, c("_b.s").alias("store_id"), c("_b.d").alias("distance_km"))
 
 
 def cell_fully_inside(store_cells: DataFrame, lat: str, lon: str, radius_km: Column, grid: Grid,

@@ -162,10 +162,11 @@ def event_match_counts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_store(spark: SparkSession, root: str) -> DataFrame:
     """For each event with numeric coordinates, the nearest campaign store in km."""
     from voucherlake.operators.geo_join import nearest_points
-    events = read_input(spark, root, "dpi_events").select("event_id", "latitude", "longitude").distinct()
+    events = read_input(spark, root, "dpi_events").select("event_id", "latitude", "longitude")
     located = tg.parse_event_fields(events).filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
-    return nearest_points(located, read_input(spark, root, "campaigns"))
+    # Replayed events are dropped last: their results are alike, and numbers are compared faster than texts.
+    return nearest_points(located, read_input(spark, root, "campaigns")).distinct()
 
 
 def append_vouchers_idempotent(spark: SparkSession, root: str, runs: int = 3, retried: int = 1) -> DataFrame:
