@@ -10,6 +10,7 @@ import pytest
 
 from conftest import norm_rows
 from voucherlake.operators import targeting as tg
+from voucherlake.plans.targeting import append_vouchers_idempotent
 from voucherlake.schemas import CAMPAIGN_DOMAINS, CAMPAIGNS, DPI_EVENTS, SUBSCRIBERS
 from voucherlake.sources.tables import read_input
 
@@ -95,8 +96,7 @@ def test_voucher_fields_blank_to_null(inputs):
 
 
 def test_gender_rule(inputs):
-    from pyspark.sql import functions as F
-    events, subs, campaigns, pairs = inputs
+        events, subs, campaigns, pairs = inputs
     female_store = campaigns.withColumn("target_gender", F.when(F.col("store_id") == 1, F.lit("Female")))
     grants = _grants(tg.assign_vouchers(events, subs, tg.campaign_slots(female_store), pairs, use_gender=True))
     # Subscriber 01 is male: store 1's location and category rules no longer
@@ -115,3 +115,16 @@ def test_cover_lookup_is_kept_for_crowded_cells_only(spark, odd_root, monkeypatc
     compared = granted()
     monkeypatch.setattr(tg, "in_crowded_cells", lambda cells: cells)
     assert compared == granted() and compared
+
+
+@pytest.fixture
+def lookups_built(monkeypatch):
+    """Grows by one each time that the campaign side of targeting is worked out."""
+    built, build = [], tg.covering_lookup
+    monkeypatch.setattr(tg, "covering_lookup", lambda *args: built.append(1) or build(*args))
+    return built
+
+
+def test_separate_commits_share_the_campaign_side(spark, small_root, lookups_built):
+    assert append_vouchers_idempotent(spark, small_root).count() > 0
+    assert len(lookups_built) == 1

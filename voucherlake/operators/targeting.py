@@ -352,11 +352,61 @@ def covering_lookup(store_cells: DataFrame, grid: Grid, divisor: float, age_lo:
     return banded.groupBy("cover_cell", "cover_age").agg(F.min("s_slot").alias("_cover"))
 
 
+@dataclass
+class CampaignTables:
+    """What targeting looks up about campaigns; events play no part in it.
+
+    ``near`` has the stores that may win in each grid cell and ``covers`` the
+    first store that covers the whole cell. ``stored`` are the checkpoints.
+    """
+
+    by_domain: DataFrame
+    by_category: DataFrame
+    near: DataFrame
+    names: DataFrame
+    covers: DataFrame
+    stored: tuple[DataFrame, ...]
+
+    def release(self) -> None:
+        """Delete the checkpoints, once no run needs the tables any more."""
+        for df in self.stored:
+            remove_checkpoint(df)
+
+
+def campaign_tables(slots: DataFrame, pairs: DataFrame, age_range: tuple[int, int], grid: Grid, divisor: float = 100.0,
+                    use_gender: bool = False, reused: bool = False) -> CampaignTables:
+    """Work out the campaign side of targeting for subscribers of ``age_range``.
+
+    With ``reused`` every table is stored, so that several runs of
+    ``assign_vouchers`` read the tables instead of working them out again.
+    """
+    c = F.col
+    doms, cats = slot_lookups(slots, pairs, *age_range, use_gender)
+    st = circle_cells(
+        slots.select(*[c(x).alias(f"s_{x}") for x in
+                       ["slot", "latitude", "longitude", "target_radius", "min_age", "max_age", "target_gender"]]),
+        "s_latitude", "s_longitude", c("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
+    # Small, and read by the cover lookup, the pruning and their counts.
+    checkpoint_root(slots.sparkSession)
+    cells = st.checkpoint()
+    names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
+    covers = covering_lookup(in_crowded_cells(cells), grid, divisor, *age_range, use_gender)
+    stored = (cells,)
+    if reused:
+        covers = covers.checkpoint()
+    near = possible_winners(cells, covers, *age_range)
+    if reused:
+        doms, cats, near, names = (df.checkpoint() for df in (doms, cats, near, names))
+        remove_checkpoint(cells)
+        stored = (doms, cats, near, names, covers)
+    return CampaignTables(*broadcast_small([doms, cats, near, names, covers], max_bytes=LOOKUP_BYTES), stored)
+
+
 def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame, pairs: DataFrame,
                     divisor: float = 100.0, use_gender: bool = False, key: str | list[str] = "event_id",
                     keep_all: bool = False, age_range: tuple[int, int] | None = None,
                     grid: Grid | None = None, hot: list | None = None, salts: int | None = None,
-                    latest_subscribers: bool = False) -> Targeting:
+                    latest_subscribers: bool = False, tables: CampaignTables | None = None) -> Targeting:
     """First-match targeting of ``events`` against campaign ``slots``.
 
     ``slots`` comes from ``campaign_slots`` (or ``shadowed_slots``); ``pairs``
@@ -365,7 +415,8 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     the system's km/100 unit, 1 true kilometres). With ``use_gender`` the
     location and category rules also honour ``target_gender``. Subscribers
     are matched by their first delivered row, or with ``latest_subscribers``
-    by their latest one.
+    by their latest one. Several runs with the same campaigns, ages, grid and
+    rules can share their ``tables`` (see ``campaign_tables``).
 
     Plan: events are joined to the first subscriber row per number, salted
     on hot numbers (``hot``, found from a sample when not given) so that a
@@ -378,10 +429,15 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     shuffled exactly once whether the subscriber side is broadcast or not.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    lo, hi = age_range if age_range is not None else subscriber_age_range(subscribers)
     grid = grid or grid_for_radii(max_radius_km(slots, divisor))
     if hot is None:
         hot = hot_keys(events, "msisdn")
+    own = ()
+    if tables is None:
+        tables = campaign_tables(slots, pairs, age_range if age_range is not None else subscriber_age_range(subscribers),
+                                 grid, divisor, use_gender)
+        own = tables.stored
+    doms, cats, st, names, covers = tables.by_domain, tables.by_category, tables.near, tables.names, tables.covers
 
     one_row = latest_subscriber_rows if latest_subscribers else first_subscriber_rows
     subs = one_row(subscribers).select("msisdn", "age", "gender", F.lit(True).alias("known"))
@@ -392,19 +448,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     ev = parse_event_fields(ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
     elig = F.col("known") & F.col("age").isNotNull() & F.col("reject_reason").isNull()
 
-    doms, cats = slot_lookups(slots, pairs, lo, hi, use_gender)
     c = F.col
-    st = circle_cells(
-        slots.select(*[c(x).alias(f"s_{x}") for x in
-                       ["slot", "latitude", "longitude", "target_radius", "min_age", "max_age", "target_gender"]]),
-        "s_latitude", "s_longitude", c("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
-    # Small, and read by the cover lookup, the pruning and their counts.
-    checkpoint_root(ev.sparkSession)
-    st = cells = st.checkpoint()
-    names = slots.select(c("slot").alias("_win_slot"), "store_id", "store_name")
-    covers = covering_lookup(in_crowded_cells(st), grid, divisor, lo, hi, use_gender)
-    st = possible_winners(st, covers, lo, hi)
-    doms, cats, st, names, covers = broadcast_small([doms, cats, st, names, covers], max_bytes=LOOKUP_BYTES)
     ev = ev.withColumn("_dom", F.when(elig, F.col("domain")))
     ev = ev.join(doms, ev._dom == doms.dom_key, "left").drop("dom_key", "_dom")
     ev = ev.withColumn("_age", F.when(elig, F.col("age")))
@@ -423,6 +467,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     # A reliable checkpoint (in the shared checkpoint folder) computes them
     # once, keeps their partitioning and cuts the lineage, so a lost
     # executor does not recompute the joins.
+    checkpoint_root(ev.sparkSession)
     ev = prepared = ev.checkpoint(eager=True)
 
     ekeys = ["msisdn", SALT, *keys]
@@ -463,7 +508,7 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
 
     vouchers = voucher_rows(scored.filter(c("type_ad").isNotNull()), keys)
     rejected = scored.filter(c("known") & c("age").isNotNull() & c("reject_reason").isNotNull())
-    return Targeting(events=scored, vouchers=vouchers, rejected=rejected, stored=(cells, prepared))
+    return Targeting(events=scored, vouchers=vouchers, rejected=rejected, stored=(*own, prepared))
 
 
 def voucher_rows(matches: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -182,13 +182,15 @@ def append_vouchers_idempotent(spark: SparkSession, root: str, runs: int = 3, re
     age_range = tg.subscriber_age_range(subs)
     grid = tg.grid_for_radii(tg.max_radius_km(slots, 100.0))
     hot = tg.hot_keys(events, "msisdn")
+    tables = tg.campaign_tables(slots, pairs, age_range, grid, reused=True)
     schema = None
     for k in list(range(runs)) + [retried]:
         part = events.filter(F.pmod(F.col("event_id"), F.lit(runs)) == k)
-        result = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range, grid=grid, hot=hot)
+        result = tg.assign_vouchers(part, subs, slots, pairs, age_range=age_range, grid=grid, hot=hot, tables=tables)
         append_once(result.vouchers, log_path, k)
         result.release()
         schema = result.vouchers.schema
+    tables.release()
     return read_voucher_log(spark, log_path, schema)
 
 
