@@ -7,12 +7,14 @@ sensitive domains, the km/100 unit and campaign shadowing.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import norm_rows
 from voucherlake.operators import targeting as tg
 from voucherlake.plans.targeting import append_vouchers_idempotent
 from voucherlake.schemas import CAMPAIGN_DOMAINS, CAMPAIGNS, DPI_EVENTS, SUBSCRIBERS
 from voucherlake.sources.tables import read_input
+from voucherlake.streaming.jobs import VoucherBatch
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +98,8 @@ def test_voucher_fields_blank_to_null(inputs):
 
 
 def test_gender_rule(inputs):
-        events, subs, campaigns, pairs = inputs
+    from pyspark.sql import functions as F
+    events, subs, campaigns, pairs = inputs
     female_store = campaigns.withColumn("target_gender", F.when(F.col("store_id") == 1, F.lit("Female")))
     grants = _grants(tg.assign_vouchers(events, subs, tg.campaign_slots(female_store), pairs, use_gender=True))
     # Subscriber 01 is male: store 1's location and category rules no longer
@@ -128,3 +131,14 @@ def lookups_built(monkeypatch):
 def test_separate_commits_share_the_campaign_side(spark, small_root, lookups_built):
     assert append_vouchers_idempotent(spark, small_root).count() > 0
     assert len(lookups_built) == 1
+
+
+def test_micro_batches_share_the_campaign_side(spark, inputs, lookups_built, tmp_path):
+    events, subs, campaigns, pairs = inputs
+    batch = VoucherBatch(subs, campaigns, pairs, str(tmp_path / "vouchers"), str(tmp_path / "quarantine"))
+    messages = events.withColumns({"topic_partition": F.lit(0), "msg_offset": F.col("event_id"), "status": F.lit("ok")}).drop("event_id")
+    for k in range(2):
+        batch(messages.filter(F.col("msg_offset") % 2 == k), k)
+    logged = spark.read.parquet(str(tmp_path / "vouchers")).collect()
+    assert {r.msg_offset: (r.store_id, r.type_ad) for r in logged} == EXPECTED_DEFAULT and len(logged) == len(EXPECTED_DEFAULT)
+    assert len(lookups_built) == 1

@@ -80,6 +80,9 @@ class VoucherBatch:
         self.quarantine_path = quarantine_path
         self.divisor = divisor
         self.grid = tg.grid_for_radii(tg.max_radius_km(self.slots, divisor))
+        # Subscribers that change may have other ages in each batch, which the tables depend on.
+        self.tables = None if callable(subscribers) else tg.campaign_tables(
+            self.slots, self.pairs, tg.subscriber_age_range(subscribers), self.grid, divisor, reused=True)
 
     def _subs(self) -> DataFrame:
         return self.subscribers() if callable(self.subscribers) else self.subscribers
@@ -91,7 +94,7 @@ class VoucherBatch:
             good = batch.filter(F.col("status") == "ok")
             result = tg.assign_vouchers(good, subs, self.slots, self.pairs, divisor=self.divisor,
                                         key=MESSAGE_KEY, grid=self.grid,
-                                        latest_subscribers=callable(self.subscribers))
+                                        latest_subscribers=callable(self.subscribers), tables=self.tables)
             # The stream's state has removed repeated messages, so the log is not searched for them.
             append_once(result.vouchers, self.vouchers_path, batch_id, MESSAGE_KEY, repeats=False)
             corrupt = batch.filter(F.col("status") != "ok").select(
@@ -115,7 +118,12 @@ def voucher_stream(spark: SparkSession, messages: DataFrame, subscribers, campai
     sink = VoucherBatch(subscribers, campaigns, pairs, os.path.join(out_dir, "vouchers"),
                         os.path.join(out_dir, "quarantine"), divisor)
     writer = decoded_message_stream(messages).writeStream.foreachBatch(sink)
-    return _run(writer, os.path.join(out_dir, "checkpoint"), available_now)
+    try:
+        return _run(writer, os.path.join(out_dir, "checkpoint"), available_now)
+    finally:
+        # A stream that goes on needs its campaign tables until its caller stops it.
+        if available_now and sink.tables is not None:
+            sink.tables.release()
 
 
 def read_stream_vouchers(spark: SparkSession, out_dir: str) -> DataFrame:
