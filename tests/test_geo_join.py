@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from voucherlake.functions.geo import haversine, within_radius
+from voucherlake.operators import geofence_counts
 from voucherlake.operators.geo_join import circle_cells, grid_for_radii, nearest_points, point_cell
 
 
@@ -67,3 +68,25 @@ def test_nearest_compares_points_with_few_sites(spark):
     assert {r.event_id: r.store_id for r in found.collect()} == {r.event_id: r.b.store_id for r in best.collect()}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1 and "Union" not in plan
+
+
+@pytest.mark.parametrize("widest", [0.5, 9.0, 120.0])
+def test_geofence_counts_equal_brute_force(spark, monkeypatch, widest):
+    """Whole cells are counted at once, edges place by place, and crowded cells are dealt over tasks."""
+    monkeypatch.setattr(geofence_counts, "_EVENTS_PER_TASK", 40)
+    monkeypatch.setattr(geofence_counts, "_EVENTS_PER_CELL", 20)
+    rnd = random.Random(11)
+    places = [(la, lo) for _, la, lo in _points(150, 3)] + [(10 + rnd.random() * 3, 105 + rnd.random() * 3) for _ in range(500)]
+    places += [(float("nan"), 5.0), (10.0, float("nan")), (10.0, 105.0), (90.0, 0.0), (-90.0, 7.0)]
+    events = spark.createDataFrame([(i, la, lo, rnd.choice([17, 18, 30, 60, 61])) for i, (la, lo) in enumerate(places)],
+                                   "event_id long, lat double, lon double, age int")
+    stores = [(rnd.uniform(8, 15), rnd.uniform(103, 110), rnd.choice([0.1, 0.6, 1.0]) * widest, *sorted((rnd.randrange(15, 65), rnd.randrange(15, 65))))
+              for _ in range(60)]
+    stores += [(10.0, 105.0, 0.0, 0, 99), (89.9, 0.0, widest, 18, 60), (5.0, 179.95, widest, 18, 60), (200.0, 50.0, widest, 18, 60), (1.0, 1.0, 201.0, 18, 60),
+               (10.0, 105.0, None, 0, 99), (None, 105.0, widest, 0, 99), (10.0, 105.0, float("nan"), 0, 99), (10.0, 105.0, widest, 40, 20), (10.0, 105.0, widest, None, 99)]
+    stores = spark.createDataFrame(stores, "latitude double, longitude double, target_radius double, min_age int, max_age int")
+    near = within_radius(haversine(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude")), F.col("target_radius"))
+    pairs = events.join(stores, near & F.col("age").between(F.col("min_age"), F.col("max_age"))).groupBy("event_id").count()
+    want = {r["event_id"]: r["count"] for r in pairs.collect()}
+    got = {r["event_id"]: r["n_location"] for r in geofence_counts.count_geofences(events, stores).collect()}
+    assert got == {i: want.get(i, 0) for i in range(len(places))} and len(set(got.values())) > 2
