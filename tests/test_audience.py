@@ -28,6 +28,22 @@ def test_job_matches_sql(spark, request, which, job, statement):
     assert got == norm_rows(duck(root).execute(statement).fetchall()) and got
 
 
+def test_busy_numbers_are_not_paired_with_every_domain(spark, small_root, tmp_path):
+    """Six made-up numbers take and visit most; suggestions still count them all."""
+    con = duck(small_root)
+    for table, key in (("dpi_events", "event_id"), ("voucher_log", "id")):
+        con.execute(f"COPY (SELECT * REPLACE (CASE WHEN {key} % 10 < 6 THEN '098800000' || ({key} // 10 % 6) ELSE msisdn END AS msisdn) "
+                    f"FROM {table}) TO '{tmp_path}/{table}.parquet'")
+    for table in ("dpi_messages", "subscribers", "domain_catalog", "campaigns", "campaign_domains"):
+        con.execute(f"COPY (SELECT * FROM {table}) TO '{tmp_path}/{table}.parquet'")
+    got = norm_rows(audience.suggest_target_domains(spark, str(tmp_path)).collect())
+    assert got == norm_rows(duck(str(tmp_path)).execute(sql.SUGGESTED_DOMAINS_SQL).fetchall()) and got
+
+    takers = spark.createDataFrame([(i, "busy", "a") for i in range(30)] + [(1, "calm", "a")], "store_id long, msisdn string, category string")
+    visits = spark.createDataFrame([("busy", "a", f"d{i}") for i in range(40)] + [("calm", "a", "d1")], "msisdn string, category string, domain string")
+    assert audience._busiest(takers, visits, 1) == ["busy"]
+
+
 def test_busy_numbers_are_cut_without_losing_moves(spark):
     rnd = random.Random(4)
     rows = [(i, rnd.choice(["busy", "busy", "busy", f"n{i % 9}"]), T0 + dt.timedelta(seconds=rnd.choice([0, 1, 599, 600, 1800]) * rnd.randrange(9)),

@@ -97,24 +97,57 @@ def suggest_target_domains(spark: SparkSession, root: str, per_store: int = 3) -
 
     Only domains of the campaign's category are considered, ranked by how many
     more takers visited them than the same number of average subscribers would.
+
+    The few busiest numbers take most vouchers and visit most domains, so they
+    are never paired with both. Each is one bit: stores know which of them took
+    a voucher, domains which of them came. Of the domains that the same busy
+    numbers visited only the least popular can be suggested for those alone.
     """
     c = F.col
     events, catalog, log, campaigns = read_inputs(spark, root, "dpi_events", "domain_catalog", "voucher_log", "campaigns")
+    out = job_dir(spark, "target_domains")
     visits = _stored(clean_events(events, catalog).select("msisdn", "category", "domain").dropna(subset=["msisdn", "category"]).distinct(),
-                     os.path.join(job_dir(spark, "target_domains"), "visits"))
+                     os.path.join(out, "visits"))
     visitors = visits.select("msisdn").distinct()
     everyone = F.lit(visitors.count()).cast("decimal(19,0)")
-    takers = (log.select("store_id", clean_phone(c("msisdn")).alias("msisdn")).distinct().join(visitors, "msisdn", "left_semi")
-              .join(campaigns.select("store_id", c("target_category").alias("category")), "store_id"))
-    taken = takers.groupBy("store_id").agg(F.count(F.lit(1)).alias("_takers"))
-    popular = visits.groupBy("category", "domain").agg(F.count(F.lit(1)).alias("_all"))
-    seen = takers.join(visits, ["msisdn", "category"]).groupBy("store_id", "category", "domain").agg(F.count(F.lit(1)).alias("visitors"))
+    takers = _stored(log.select("store_id", clean_phone(c("msisdn")).alias("msisdn")).distinct().join(visitors, "msisdn", "left_semi")
+                     .join(campaigns.select("store_id", c("target_category").alias("category")), "store_id"), os.path.join(out, "takers"))
+
+    busiest = _busiest(takers, visits)
+    bit = sum((F.when(c("msisdn") == number, 1 << i).otherwise(0) for i, number in enumerate(busiest)), F.lit(0))
+    taken = takers.groupBy("store_id", "category").agg(F.count(F.lit(1)).alias("_takers"), F.bit_or(bit).alias("_busy"))
+    popular = visits.groupBy("category", "domain").agg(F.count(F.lit(1)).alias("_all"), F.bit_or(bit).alias("_came"))
+    seen = takers.filter(bit == 0).join(visits.filter(bit == 0), ["msisdn", "category"]).groupBy("store_id", "category", "domain").agg(
+        F.count(F.lit(1)).alias("_others"))
+    least = F.row_number().over(Window.partitionBy("category", "_came").orderBy("_all", "domain"))
+    alone = popular.filter("_came != 0").withColumn("_place", least).filter(c("_place") <= per_store).drop("_place")
+
     # Whole numbers, so that ties are exact: visitors minus expected, times everyone.
     surplus = c("visitors").cast("decimal(19,0)") * everyone - c("_takers").cast("decimal(19,0)") * c("_all")
-    found = seen.join(taken, "store_id").join(popular, ["category", "domain"]).withColumn("_surplus", surplus).filter("_surplus > 0")
     place = F.row_number().over(Window.partitionBy("store_id").orderBy(c("_surplus").desc(), "domain"))
-    return found.withColumn("rank", place).filter(c("rank") <= per_store).select(
-        "store_id", "rank", "domain", "visitors", (c("_takers") * c("_all") / everyone.cast("double")).alias("expected"))
+
+    def rated(pairs: DataFrame, others: Column) -> DataFrame:
+        came = others + F.bit_count(c("_busy").bitwiseAND(c("_came")))
+        return pairs.withColumn("visitors", came.cast("long")).withColumn("_surplus", surplus).filter("visitors > 0 AND _surplus > 0").select(
+            "store_id", "domain", "visitors", "_surplus", "_takers", "_all")
+
+    def first(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", place).filter(c("rank") <= per_store)
+
+    by_others = first(rated(seen.join(taken, ["store_id", "category"]).join(popular, ["category", "domain"]), c("_others"))).drop("rank")
+    by_busy = rated(taken.filter("_busy != 0").join(alone, "category"), F.lit(0))
+    # A domain may come both ways; the greater number counts all its visitors.
+    found = by_others.unionByName(by_busy).groupBy("store_id", "domain", "_takers", "_all").agg(
+        F.max("visitors").alias("visitors"), F.max("_surplus").alias("_surplus"))
+    return first(found).select("store_id", "rank", "domain", "visitors", (c("_takers") * c("_all") / everyone.cast("double")).alias("expected"))
+
+
+def _busiest(takers: DataFrame, visits: DataFrame, most: int = 5) -> list[str]:
+    """The numbers that would bring the most pairs of a store and a domain."""
+    per_number = lambda df, name: df.groupBy("msisdn", "category").agg(F.count(F.lit(1)).alias(name))
+    pairs = per_number(takers, "_stores").join(per_number(visits, "_domains"), ["msisdn", "category"]).groupBy("msisdn").agg(
+        F.sum(F.col("_stores") * F.col("_domains")).alias("_pairs"))
+    return [r["msisdn"] for r in pairs.orderBy(F.col("_pairs").desc(), "msisdn").limit(most).collect()]
 
 
 # ----------------------------------------------------------------- segments
