@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voucherlake.functions.geo import haversine, within_radius
 from voucherlake.operators import geofence_counts
+from voucherlake.operators.targeting import location_matches
 from voucherlake.operators.geo_join import circle_cells, grid_for_radii, nearest_points, point_cell
 
 
@@ -40,6 +41,27 @@ def test_grid_join_equals_brute_force(spark, radius_km):
     assert fast == slow and len(slow) > 0
 
 
+@pytest.mark.parametrize("radius,divisor", [(3.0, 1.0), (4.0, 100.0), (250.0, 100.0)])
+def test_location_matches_equal_brute_force(spark, radius, divisor):
+    """Every pair within a radius, those exactly on its edge too, with the haversine distance."""
+    rnd = random.Random(17)
+    places = [(la, lo) for _, la, lo in _points(60, 5)] + [(10 + rnd.random() / 9, 105 + rnd.random() / 9) for _ in range(300)]
+    places += [(90.0, 12.0), (-170.0, 5.0), (36010.0, 105.0), (1e7, 1e7), (float("inf"), 1.0), (float("nan"), 1.0), (10.0, 105.0), (10.0, 105.01)]
+    events = spark.createDataFrame([(i, la, lo, rnd.choice([17, 18, 40, None])) for i, (la, lo) in enumerate(places)],
+                                   "event_id long, lat double, lon double, age int")
+    on_edge = spark.range(1).select(haversine(F.lit(10.0), F.lit(105.0), F.lit(10.0), F.lit(105.01), divisor)).first()[0]
+    stores = [(10 + rnd.random() / 9, 105 + rnd.random() / 9, rnd.random() * radius, 18, 60) for _ in range(40)]
+    stores += [(10.0, 105.0, on_edge, 0, 99), (10.0, 105.0, 0.0, 0, 99), (89.99, 0.0, radius, 0, 99), (10.0, -75.0, radius, 0, 99), (190.0, 285.0, radius, 0, 99),
+               (10.0, 105.0, float("nan"), 0, 99), (10.0, 105.0, None, 0, 99), (None, 105.0, radius, 0, 99), (10.0, 105.0, radius, 60, 18), (10.0, 105.0, -1.0, 0, 99)]
+    slots = spark.createDataFrame([(j, j, *store) for j, store in enumerate(stores)],
+                                  "slot long, store_id long, latitude double, longitude double, target_radius double, min_age int, max_age int")
+    got = [tuple(r) for r in location_matches(events, slots, divisor, grid_for_radii(radius * divisor)).select("event_id", "store_id", "distance").collect()]
+    d = haversine(F.col("lat"), F.col("lon"), F.col("latitude"), F.col("longitude"), divisor)
+    near = within_radius(d, F.col("target_radius")) & F.col("age").between(F.col("min_age"), F.col("max_age"))
+    want = [tuple(r) for r in events.join(slots, near).select("event_id", "store_id", d).collect()]
+    assert sorted(got) == sorted(want) and len(got) > 50
+
+
 def test_nearest_equals_brute_force(spark):
     rnd = random.Random(5)
     sites = [(j, rnd.uniform(5, 25), rnd.uniform(95, 115)) for j in range(60)] + [(60, 10.0, 100.0), (61, 10.0, 100.0)]

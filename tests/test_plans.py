@@ -1,11 +1,13 @@
 """Plan checks: the jobs stay inside the JVM and never pair every row with
 every other row."""
 
+import re
+
 import pytest
 
 from voucherlake.operators import targeting as tg
 from voucherlake.operators.match_counts import count_matches
-from voucherlake.plans import analytics, dimensions, gold
+from voucherlake.plans import analytics, dimensions, gold, targeting
 from voucherlake.sources.tables import read_input
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -60,3 +62,20 @@ def test_cells_of_geofences_are_not_broadcast(spark, small_root):
     placed = events.selectExpr("try_cast(latitude AS double) AS lat", "try_cast(longitude AS double) AS lon", "30 AS age", "domain", "new_category")
     plan = _plan(count_matches(placed, campaigns, pairs))
     assert "lat_cell" in plan and not any("lat_cell" in part for part in _broadcast_parts(plan))
+
+
+def test_busy_numbers_stay_spread_when_subscribers_are_many(spark, small_root):
+    events, subs = (read_input(spark, small_root, n) for n in ("dpi_events", "subscribers"))
+    plan = _plan(tg.prepare_events(events, subs.hint("merge"), hot=["0988000001"], salts=4))
+    assert "SortMergeJoin" in plan
+    above_scan = plan[:plan.index("FileScan parquet [event_id")]
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*?)\)", above_scan)
+    assert "msisdn" in keys and "_salt" in keys
+
+
+@pytest.mark.parametrize("job", [targeting.match_by_location])
+def test_coordinates_are_not_parsed_in_filters(spark, small_root, job):
+    """Filters on parsed values would repeat the parsing for each of their conditions."""
+    nodes = re.split(r"[+:]- ", job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString())
+    reads = [node for node in nodes if "try_cast" in node]
+    assert reads and not any(node.startswith("Filter") for node in reads)

@@ -19,6 +19,7 @@ WHITE_SPACE = (" \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680"
 _NAN = r"^[+-]?[nN][aA][nN]$"
 # A decimal number with optional sign, fraction and exponent.
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_ONLY = _DECIMAL[:-1] + r"\z"  # with not even a line break behind it
 
 
 def blank_to_null(c: Column, dtype: T.DataType | None = None) -> Column:
@@ -40,6 +41,17 @@ def blank_to_null_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns({c: blank_to_null(F.col(c), types[c]) for c in columns})
 
 
+def worked_out_once(df: DataFrame, *columns: str) -> DataFrame:
+    """``df``, with ``columns`` worked out once per row whatever is filtered on them later.
+
+    The optimizer moves filters down to the scan and repeats there, for every
+    mention of a column, the expression behind it: costly where texts are
+    parsed. It moves none below a generator on whose output they depend.
+    """
+    others = [F.col(c) for c in df.columns if c not in columns]
+    return df.select(*others, F.inline(F.array(F.struct(*columns)))).select(*df.columns)
+
+
 def trimmed(text: Column) -> Column:
     """Text without outer white space (see ``WHITE_SPACE``)."""
     return F.trim(text, F.lit(WHITE_SPACE))
@@ -59,7 +71,8 @@ def parse_coordinate(text: Column) -> Column:
     is read as a number and ``nan`` in any case as NaN. Anything else,
     including null and empty text, gives null.
     """
-    return number_from_trimmed(trimmed(text))
+    # Most texts are plain numbers, and trimming them costs more than reading them.
+    return F.when(text.rlike(_DECIMAL_ONLY), text.try_cast("double")).otherwise(number_from_trimmed(trimmed(text)))
 
 
 def reject_reason_from(lat_t: Column, lon_t: Column, lat: Column, lon: Column) -> Column:

@@ -36,6 +36,12 @@ def within_radius(distance: Column, radius: Column) -> Column:
             & (distance <= radius))
 
 
+def on_sphere(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """The place on the unit sphere; two places' products add up to the cosine of the angle between them."""
+    la, lo = F.radians(lat), F.radians(lon)
+    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
+
+
 def canonical_latitude(lat: Column) -> Column:
     """Latitude of the sphere point that (lat, lon) denotes, in [-90, 90].
 

@@ -23,16 +23,17 @@ measured size allows and shuffles otherwise.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voucherlake.functions.cleaning import (age_in_band, blank_to_null, gender_matches, number_from_trimmed,
-                                            reject_reason_from, trimmed)
-from voucherlake.functions.geo import haversine, within_radius
+from voucherlake.functions.cleaning import (age_in_band, blank_to_null, gender_matches, parse_coordinate,
+                                            reject_reason_from, trimmed, worked_out_once)
+from voucherlake.functions.geo import EARTH_RADIUS_KM, haversine, on_sphere, within_radius
 from voucherlake.operators.geo_join import Grid, cell_fully_inside, circle_cells, grid_for_radii, point_cell
-from voucherlake.operators.skew import SALT, broadcast_small, hot_keys, replicate_hot, salt_rows
+from voucherlake.operators.skew import SALT, broadcast_if_small, broadcast_small, hot_keys, replicate_hot, salt_rows
 from voucherlake.session import checkpoint_root, remove_checkpoint
 
 # Rule priority inside one store, and the voucher type each rule logs.
@@ -125,14 +126,13 @@ def store_domain_sets(pairs: DataFrame) -> DataFrame:
 def parse_event_fields(events: DataFrame) -> DataFrame:
     """Read the coordinate texts as doubles and record why unreadable ones fail.
 
-    Each text is trimmed and matched once; the value and the reason are
-    derived from those intermediate columns.
+    Each text is read once, and looked at again only if that fails.
     """
     c = F.col
-    out = events.withColumns({"_lat_t": trimmed(c("latitude")), "_lon_t": trimmed(c("longitude"))})
-    out = out.withColumns({"lat": number_from_trimmed(c("_lat_t")), "lon": number_from_trimmed(c("_lon_t"))})
-    out = out.withColumn("reject_reason", reject_reason_from(c("_lat_t"), c("_lon_t"), c("lat"), c("lon")))
-    return out.drop("_lat_t", "_lon_t")
+    out = events.withColumns({"lat": parse_coordinate(c("latitude")), "lon": parse_coordinate(c("longitude"))})
+    reason = reject_reason_from(trimmed(c("latitude")), trimmed(c("longitude")), c("lat"), c("lon"))
+    out = out.withColumn("reject_reason", F.when(c("lat").isNull() | c("lon").isNull(), reason))
+    return worked_out_once(out, "lat", "lon", "reject_reason")
 
 
 def prepare_events(events: DataFrame, subscribers: DataFrame, key: str | list[str] = "event_id",
@@ -152,7 +152,9 @@ def prepare_events(events: DataFrame, subscribers: DataFrame, key: str | list[st
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = salts or int(parts)
     ev = salt_rows(events, "msisdn", hot, salts, keys).repartition(parts, "msisdn", SALT)
-    ev = ev.join(replicate_hot(subs, "msisdn", hot, salts), ["msisdn", SALT], "left" if keep_all else "inner")
+    # Left as it is, by number alone, the subscribers' partitioning would be taken for the events too and undo the salting.
+    subs = replicate_hot(subs, "msisdn", hot, salts).repartition(parts, "msisdn", SALT)
+    ev = ev.join(subs, ["msisdn", SALT], "left" if keep_all else "inner")
     ev = ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))).distinct()
     parsed = parse_event_fields(ev)
     return parsed.withColumn("eligible", F.col("known") & F.col("age").isNotNull()
@@ -188,16 +190,26 @@ def location_matches(events: DataFrame, slots: DataFrame, divisor: float, grid:
 
     ``events`` needs ``lat``, ``lon``, ``age`` (and ``gender``); when ``bound``
     names a column, only slots at or before it are considered.
+
+    There can be as many pairs as events times stores, so little is done for
+    each: the cosine of the angle between event and store, three products,
+    settles all but those on an edge, and only pairs that are found get their
+    distance worked out.
     """
     keys = keys or ["event_id"]
     ev_cols = keys + ["lat", "lon", "age"] + (["gender"] if use_gender else []) + ([bound] if bound else [])
-    ev = point_cell(events.select(*ev_cols), "lat", "lon", grid, "_cell").filter(F.col("_cell").isNotNull())
-    st = circle_cells(
-        slots.select(*[F.col(c).alias(f"s_{c}") for c in
-                       ["slot", "store_id", "store_name", "latitude", "longitude", "target_radius",
-                        "min_age", "max_age", "target_gender"]]),
-        "s_latitude", "s_longitude", F.col("s_target_radius") * F.lit(float(divisor)), grid, "_scell")
     c = F.col
+    ev = point_cell(events.select(*ev_cols), "lat", "lon", grid, "_cell")
+    # Angles of many turns lose digits, so those events take the exact test everywhere.
+    usual = (F.abs("lat") <= 1000) & (F.abs("lon") <= 1000)
+    ev = ev.withColumns(dict(zip(("_x", "_y", "_z"), on_sphere(c("lat"), c("lon"))))).withColumn("_doubt", F.when(usual, 1e-14).otherwise(9.0))
+    ev = worked_out_once(ev, "_cell", "_x", "_y", "_z", "_doubt").filter(c("_cell").isNotNull())
+    st = slots.select(*[c(name).alias(f"s_{name}") for name in ["slot", "store_id", "latitude", "longitude", "target_radius", "min_age", "max_age"]
+                        + ["target_gender"] * use_gender])
+    reach = c("s_target_radius") * F.lit(float(divisor))
+    st = st.withColumns(dict(zip(("_sx", "_sy", "_sz"), on_sphere(c("s_latitude"), c("s_longitude"))))).withColumn(
+        "_edge", F.cos(F.least(reach / F.lit(EARTH_RADIUS_KM), F.lit(math.pi))))
+    st = broadcast_if_small(circle_cells(st, "s_latitude", "s_longitude", reach, grid, "_scell"))
     cond = c("_cell") == c("_scell")
     if bound:
         cond = cond & (c(bound).isNull() | (c("s_slot") <= c(bound)))
@@ -205,9 +217,10 @@ def location_matches(events: DataFrame, slots: DataFrame, divisor: float, grid:
     if use_gender:
         cond = cond & gender_matches(c("gender"), c("s_target_gender"))
     dist = haversine(c("lat"), c("lon"), c("s_latitude"), c("s_longitude"), divisor)
-    cond = cond & within_radius(dist, c("s_target_radius"))
-    return ev.join(st, cond, "inner").select(*keys, c("s_slot").alias("slot"), c("s_store_id").alias("store_id"),
-                                             c("s_store_name").alias("store_name"), dist.alias("distance"))
+    cosine = c("_x") * c("_sx") + c("_y") * c("_sy") + c("_z") * c("_sz")
+    surely = cosine.between(c("_edge") + c("_doubt"), F.lit(2.0))  # not-a-number is above every number
+    cond = cond & (surely | ((cosine >= c("_edge") - c("_doubt")) & within_radius(dist, c("s_target_radius"))))
+    return ev.join(st, cond, "inner").select(*keys, c("s_slot").alias("slot"), c("s_store_id").alias("store_id"), dist.alias("distance"))
 
 
 def possible_winners(store_cells: DataFrame, covers: DataFrame, age_lo: int, age_hi: int) -> DataFrame:
@@ -411,7 +424,9 @@ def assign_vouchers(events: DataFrame, subscribers: DataFrame, slots: DataFrame,
     parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = salts or int(parts)
     ev = salt_rows(events, "msisdn", hot, salts, keys).repartition(parts, "msisdn", SALT)
-    ev = ev.join(replicate_hot(subs, "msisdn", hot, salts), ["msisdn", SALT], "left" if keep_all else "inner")
+    # Left as it is, by number alone, the subscribers' partitioning would be taken for the events too and undo the salting.
+    subs = replicate_hot(subs, "msisdn", hot, salts).repartition(parts, "msisdn", SALT)
+    ev = ev.join(subs, ["msisdn", SALT], "left" if keep_all else "inner")
     ev = parse_event_fields(ev.withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
     elig = F.col("known") & F.col("age").isNotNull() & F.col("reject_reason").isNull()
 

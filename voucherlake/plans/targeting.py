@@ -128,7 +128,7 @@ def campaign_reach_by_rule(spark: SparkSession, root: str) -> DataFrame:
 def match_by_location(spark: SparkSession, root: str) -> DataFrame:
     """Every (event, campaign) pair whose true-km geofence and age band hold the event."""
     events, subs, campaigns = read_inputs(spark, root, "dpi_events", "subscribers", "campaigns")
-    prepared = tg.prepare_events(events, subs).filter("eligible")
+    prepared = tg.prepare_events(events.select("event_id", "msisdn", "latitude", "longitude"), subs).filter("eligible")
     slots = tg.campaign_slots(campaigns)
     grid = tg.grid_for_radii(tg.max_radius_km(slots, 1.0))
     pairs = tg.location_matches(prepared, slots, 1.0, grid)
