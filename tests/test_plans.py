@@ -7,7 +7,7 @@ import pytest
 
 from voucherlake.operators import targeting as tg
 from voucherlake.operators.match_counts import count_matches
-from voucherlake.plans import analytics, dimensions, gold, targeting
+from voucherlake.plans import analytics, audience, dimensions, gold, targeting
 from voucherlake.sources.tables import read_input
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -73,7 +73,7 @@ def test_busy_numbers_stay_spread_when_subscribers_are_many(spark, small_root):
     assert "msisdn" in keys and "_salt" in keys
 
 
-@pytest.mark.parametrize("job", [targeting.match_by_location])
+@pytest.mark.parametrize("job", [targeting.match_by_location, audience.impossible_moves])
 def test_coordinates_are_not_parsed_in_filters(spark, small_root, job):
     """Filters on parsed values would repeat the parsing for each of their conditions."""
     nodes = re.split(r"[+:]- ", job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString())

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voucherlake.functions.cleaning import clean_phone
+from voucherlake.functions.cleaning import clean_phone, worked_out_once
 from voucherlake.functions.geo import haversine
 from voucherlake.operators.skew import hot_keys
 from voucherlake.plans.silver import clean_events, clean_fields, subscriber_interests
@@ -50,13 +50,13 @@ def impossible_moves(spark: SparkSession, root: str, km_per_hour: float = 1000.0
     Short distances are left out, since cell positions jump. A replayed event
     stands right after itself and so never moves.
     """
-    positions = clean_fields(read_input(spark, root, "dpi_events")).select(
-        "event_id", "msisdn", "event_time", "latitude", "longitude").dropna()
-    moves = consecutive_positions(positions, hot_keys(positions, "msisdn")).select(
+    seen = clean_fields(read_input(spark, root, "dpi_events")).select("event_id", "msisdn", "event_time", "latitude", "longitude")
+    positions = worked_out_once(seen, "latitude", "longitude").dropna()
+    moves = consecutive_positions(positions, hot_keys(seen, "msisdn")).select(
         "event_id", F.col("previous.event_id").alias("previous_event_id"), "msisdn",
         haversine(F.col("previous.latitude"), F.col("previous.longitude"), F.col("latitude"), F.col("longitude"), 1.0).alias("distance_km"),
         ((F.unix_micros("event_time") - F.unix_micros("previous.event_time")) / 1e6).alias("seconds"))
-    return moves.filter((F.col("distance_km") > least_km) & (F.col("distance_km") > km_per_hour * F.col("seconds") / 3600))
+    return worked_out_once(moves, "distance_km").filter((F.col("distance_km") > least_km) & (F.col("distance_km") > km_per_hour * F.col("seconds") / 3600))
 
 
 # ----------------------------------------------------------------- campaigns
